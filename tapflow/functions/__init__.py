@@ -4,6 +4,7 @@ from tapflow.functions.columns import (
     DEBT_AUTH_REPORT_STAGES,
     DEBT_REPORT_STAGES,
     UNPAID_DEBT_STAGES,
+    as_datetime,
     business_day,
     ci_equals,
     day_of,
@@ -21,6 +22,7 @@ __all__ = [
     "DEBT_AUTH_REPORT_STAGES",
     "DEBT_REPORT_STAGES",
     "UNPAID_DEBT_STAGES",
+    "as_datetime",
     "business_day",
     "ci_equals",
     "day_of",

@@ -47,6 +47,15 @@ def stage_in(c: str | Column, stages: Iterable[str]) -> Column:
     return F.lower(col(c)).isin([s.lower() for s in stages])
 
 
+def as_datetime(value) -> _dt.datetime:
+    """A run parameter (datetime, date or ISO text) as a Python datetime."""
+    if isinstance(value, _dt.datetime):
+        return value
+    if isinstance(value, _dt.date):
+        return _dt.datetime(value.year, value.month, value.day)
+    return _dt.datetime.fromisoformat(str(value))
+
+
 def to_ts(value) -> Column:
     """A timestamp literal without zone (accepts str, date or datetime)."""
     if isinstance(value, Column):
