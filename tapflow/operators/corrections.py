@@ -165,7 +165,7 @@ def clone_tenant_config(table: DataFrame, pairs: DataFrame) -> DataFrame:
     chains do not cascade and a self-pair changes nothing.
     """
     targets = pairs.select(F.col("target").alias("operator_id")).distinct()
-    kept = table.join(targets, "operator_id", "left_anti")
+    kept = table.join(targets, "operator_id", "left_anti").select(*table.columns)
     rekey = pairs.select(F.col("source").alias("operator_id"), F.col("target").alias("__target"))
     copied = table.join(rekey, "operator_id", "inner").withColumn(
         "operator_id", F.col("__target").cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import as_datetime, first_row_by, norm_token, to_date_lit, to_ts
@@ -193,3 +193,31 @@ def monthly_registrations(registration: DataFrame, merchant_code: str, start, en
         (F.lower(F.col("merchant_code")) == F.lit(merchant_code.lower()))
         & F.col("created").between(to_ts(start), to_ts(end))
     ).agg(F.count("reg_id").alias("registrations"))
+
+
+def compare_tenant_params(operator_property: DataFrame, oper_ids: Sequence[int]) -> DataFrame:
+    """Parameters of several tenants side by side, flagging keys whose values differ.
+
+    One row per key any listed tenant has and per listed tenant (the value
+    is NULL when the tenant lacks the key).  The listed tenants are attached
+    to every key with ``explode`` rather than a join; ``differs`` compares
+    NULL-safely within each key, whose rows number the listed tenants.
+    """
+    ids = sorted({int(i) for i in oper_ids})
+    listed = operator_property.filter(F.col("operator_id").isin(ids))
+    values = listed.groupBy("property_key", F.col("operator_id").alias("oper_id")).agg(
+        F.max("value").alias("value")
+    )
+    grid = (
+        listed.select("property_key").distinct()
+        .withColumn("oper_id", F.explode(F.array(*[F.lit(i) for i in ids])))
+    )
+    rows = grid.join(values, ["property_key", "oper_id"], "left")
+    per_key = Window.partitionBy("property_key")
+    texts = F.size(F.collect_set("value").over(per_key))
+    missing = F.count_if(F.col("value").isNull()).over(per_key)
+    differs = (texts > 1) | ((texts == 1) & (missing > 0))
+    return rows.select(
+        "property_key", F.col("oper_id").cast("int").alias("oper_id"), "value",
+        differs.alias("differs"),
+    )
