@@ -27,6 +27,7 @@ def test_no_python_udf_or_cartesian(spark, tables_dir, job):
 
 
 def test_debt_report_pushes_tenant_filter_and_prunes_columns(spark, tables_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     t = Tables(spark, tables_dir)
     plan = _plan(report_ops.debt_report(t.pay_window, t.card_token, t.tap, 11, "2024-04-01 00:00:00"))
     assert "EqualTo(oper_id,11)" in plan and "GreaterThan(open_dttm,2024-04-01T00:00)" in plan
