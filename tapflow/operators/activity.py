@@ -77,10 +77,21 @@ def top_terminals_by_taps(tap: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_cards_approx(tap: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cards (HyperLogLog++) and exact distinct taps per tenant and day."""
-    return tap.groupBy("oper_id", F.to_date("server_dttm").alias("day")).agg(
-        F.approx_count_distinct(norm_token("token"), rsd).cast("double").alias("cards"),
-        F.count_distinct("tapid").alias("taps"),
+    """Approximate distinct cards (HyperLogLog++) and exact distinct taps per tenant and day.
+
+    Copies are removed by ``tapid`` first, so the day's aggregation is a
+    plain count plus one sketch per group, merged map-side (no ``Expand``
+    for two distinct aggregates).  With 1% relative error a tenant-day's
+    sketch is 16K registers, small next to the taps it summarises.
+    """
+    return (
+        tap.select("tapid", "oper_id", "token", "server_dttm")
+        .dropDuplicates(["tapid"])
+        .groupBy("oper_id", F.to_date("server_dttm").alias("day"))
+        .agg(
+            F.approx_count_distinct(norm_token("token"), rsd).cast("double").alias("cards"),
+            F.count("*").alias("taps"),
+        )
     )
 
 

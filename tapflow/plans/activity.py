@@ -63,8 +63,10 @@ def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None =
     t = Tables(spark, tables_dir)
     judged = ops.validate_taps(t.tap, t.transit_operator)
     root = root or snapshot_root(spark)
-    valid = judged.filter(F.col("reason").isNull()).select(*TAP_COLUMNS).withColumn(
-        "server_date", F.to_date("server_dttm")
+    valid = (
+        judged.filter(F.col("reason").isNull()).select(*TAP_COLUMNS)
+        .withColumn("server_date", F.to_date("server_dttm"))
+        .hint("rebalance", "server_date")
     )
     quarantined = judged.filter(F.col("reason").isNotNull())
     paths = {
@@ -72,9 +74,9 @@ def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None =
         "tap_quarantine": write_version(quarantined, root, "tap_quarantine"),
     }
     commit(spark, root, paths)
-    counts = spark.read.parquet(paths["tap_quarantine"]).agg(F.count("*")).first()[0]
-    rows = t.tap.agg(F.count("*").alias("n"), F.count_distinct("tapid").alias("d")).first()
     written = spark.read.parquet(paths["tap_valid"])
+    counts = t.tap.agg(F.count("*").alias("rows"), F.count_distinct("tapid").alias("taps")).first()
+    valid_rows = written.count()
     log.info("tap load: %d valid, %d repeated, %d quarantined",
-             rows["d"] - counts, rows["n"] - rows["d"], counts)
+             valid_rows, counts["rows"] - counts["taps"], counts["taps"] - valid_rows)
     return written.select(*TAP_COLUMNS)

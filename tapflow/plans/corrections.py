@@ -139,13 +139,22 @@ def onboard_tenants(
     ops.check_one_source_per_target(pf)
     root = root or snapshot_root(spark)
     targets = pf.select(F.col("target").alias("operator_id")).distinct()
-    new = {}
+    sources = pf.select(F.col("source").alias("operator_id"))
+    counts = None
     for name in CONFIG_TABLES:
-        table = config[name]
-        removed = table.join(targets, "operator_id", "left_semi").count()
-        added = table.join(pf.select(F.col("source").alias("operator_id")), "operator_id").count()
-        log.info("%s: %d rows removed, %d rows added", name, removed, added)
-        new[name] = ops.clone_tenant_config(table, pf)
+        table = config[name].select("operator_id")
+        part = (
+            table.join(targets.withColumn("__removed", F.lit(1)), "operator_id", "left")
+            .join(sources.groupBy("operator_id").count().withColumnRenamed("count", "__copies"),
+                  "operator_id", "left")
+            .agg(F.count("__removed").alias("removed"),
+                 F.coalesce(F.sum("__copies"), F.lit(0)).alias("added"))
+            .withColumn("table", F.lit(name))
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    for row in counts.collect():
+        log.info("%s: %d rows removed, %d rows added", row["table"], row["removed"], row["added"])
+    new = {name: ops.clone_tenant_config(config[name], pf) for name in CONFIG_TABLES}
     if transit_operator is not None:
         new["transit_operator"] = ops.copy_tenant_type(transit_operator, pf)
     return _publish(spark, root, new)

@@ -75,7 +75,7 @@ def append_once(batch: DataFrame, table_path: str, key: str, partition_col: str)
         parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
         seen = existing.filter(F.col(partition_col).isin(parts)).select(key)
         rows = rows.join(seen, key, "left_anti")
-    rows.write.mode("append").partitionBy(partition_col).parquet(table_path)
+    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table_path)
 
 
 def replace_version(df: DataFrame, batch_id: int, root: str) -> None:
