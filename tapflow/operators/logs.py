@@ -29,14 +29,17 @@ def own_time(line: Column) -> Column:
 
 
 def with_line_times(lines: DataFrame) -> DataFrame:
-    """Lines once each per ``(log_file, line_no)`` with ``line_time``; untimed
-    lines before the first timed line of a file are dropped."""
+    """Lines with ``line_time``; untimed lines before a file's first timed line are dropped.
+
+    Repeated copies of a line are identical, so they get the same time and
+    are removed by the caller after filtering; that dedupe reuses the
+    window's partitioning by file, so the lines are shuffled only once.
+    """
     per_file = (
         Window.partitionBy("log_file").orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    once = lines.dropDuplicates(["log_file", "line_no"])
-    timed = once.withColumn("__own", own_time(F.col("line")))
+    timed = lines.withColumn("__own", own_time(F.col("line")))
     return timed.withColumn("line_time", F.last("__own", ignorenulls=True).over(per_file)).filter(
         F.col("line_time").isNotNull()
     ).drop("__own")
@@ -44,9 +47,12 @@ def with_line_times(lines: DataFrame) -> DataFrame:
 
 def log_time_slice(lines: DataFrame, start, end) -> DataFrame:
     """Lines whose time lies in ``[start, end]``, continuation lines included."""
-    return with_line_times(lines).filter(
-        F.col("line_time").between(to_ts(start), to_ts(end))
-    ).select("log_file", "line_no", "line", "line_time")
+    return (
+        with_line_times(lines)
+        .filter(F.col("line_time").between(to_ts(start), to_ts(end)))
+        .dropDuplicates(["log_file", "line_no"])
+        .select("log_file", "line_no", "line", "line_time")
+    )
 
 
 def log_extract(lines: DataFrame, day: dt.date, start_time: str, end_time: str) -> DataFrame:
@@ -54,6 +60,9 @@ def log_extract(lines: DataFrame, day: dt.date, start_time: str, end_time: str)
     lo = as_datetime(f"{day.isoformat()} {start_time}")
     hi = as_datetime(f"{day.isoformat()} {end_time}")
     todays = lines.filter(F.col("log_file").contains(f"worker-{day.isoformat()}"))
-    return with_line_times(todays).filter(
-        F.date_trunc("second", F.col("line_time")).cast("timestamp_ntz").between(to_ts(lo), to_ts(hi))
-    ).select("log_file", "line_no", "line")
+    return (
+        with_line_times(todays)
+        .filter(F.date_trunc("second", F.col("line_time")).cast("timestamp_ntz").between(to_ts(lo), to_ts(hi)))
+        .dropDuplicates(["log_file", "line_no"])
+        .select("log_file", "line_no", "line")
+    )

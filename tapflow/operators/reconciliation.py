@@ -333,3 +333,26 @@ def unpublished_rows_by_tenant(
             F.col("kafka_send_status").isNull() | (F.col("kafka_send_status") != 1)
         ).alias("unpublished"),
     )
+
+
+def settlement_lag(clearing_item: DataFrame, pay_window: DataFrame) -> DataFrame:
+    """Per tenant and business date: cleared items and days from window opening to clearing.
+
+    Items join their window by ``paywindow_id`` (items of unknown windows are
+    left out; they are reported by ``window_clearing_reconciliation``).
+    """
+    windows = pay_window.select(
+        F.col("pwid").alias("paywindow_id"), "oper_id", F.to_date("open_dttm").alias("opened")
+    )
+    lag = F.datediff(F.col("business_date"), F.col("opened"))
+    return (
+        clearing_item.select("paywindow_id", "business_date")
+        .join(windows, "paywindow_id", "inner")
+        .groupBy("oper_id", "business_date")
+        .agg(
+            F.count("*").alias("items"),
+            F.round(F.avg(lag), 3).alias("avg_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+            F.count_if(lag > 2).alias("late_items"),
+        )
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tapflow.functions.columns import (
     DEBT_AUTH_REPORT_STAGES,
     DEBT_REPORT_STAGES,
+    UNPAID_DEBT_STAGES,
     ci_equals,
     half_up_div,
     norm_token,
@@ -244,3 +245,35 @@ def debt_by_tenant(pay_window: DataFrame, transit_operator: DataFrame, since) ->
 
 def report_order(*cols: tuple[str | Column, str]) -> list[tuple[Column, str]]:
     return [(F.col(c) if isinstance(c, str) else c, d) for c, d in cols]
+
+
+# Age buckets of unpaid debt in days since the window opened: label, lowest age, highest age.
+AGE_BUCKETS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+
+
+def debt_ageing(pay_window: DataFrame, transit_operator: DataFrame, as_of) -> DataFrame:
+    """Unpaid debt per tenant by age bucket at ``as_of``: windows, amount and cards.
+
+    Age is whole days from the window's opening date to ``as_of``'s date.
+    One aggregation per (tenant, bucket), combined map-side.
+    """
+    age = F.datediff(F.to_date(to_ts(as_of)), F.to_date("open_dttm"))
+    bucket = None
+    for label, low, high in AGE_BUCKETS:
+        cond = age >= low if high is None else age.between(low, high)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    debt = pay_window.filter(
+        (F.col("open_dttm") <= to_ts(as_of))
+        & (F.col("amount_to_settle") > 0)
+        & stage_in("stage", UNPAID_DEBT_STAGES)
+    )
+    per_bucket = debt.groupBy("oper_id", bucket.alias("age_bucket")).agg(
+        F.count("*").alias("windows"),
+        F.sum("amount_to_settle").cast("long").alias("amount"),
+        F.count_distinct(norm_token("token")).alias("cards"),
+        F.min("open_dttm").alias("oldest_open"),
+    )
+    tenants = F.broadcast(transit_operator.select("oper_id", "code"))
+    return per_bucket.join(tenants, "oper_id", "left").select(
+        "oper_id", "code", "age_bucket", "windows", "amount", "cards", "oldest_open"
+    )

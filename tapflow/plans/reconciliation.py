@@ -84,3 +84,9 @@ def debt_cards_not_denylisted(spark: SparkSession, tables_dir: str, as_of=d.AS_O
     """Cards owing money that are not on their tenant's denylist."""
     t = Tables(spark, tables_dir)
     return dl.debt_cards_not_denylisted(t.pay_window, t.stoplist_inc, as_of)
+
+
+def settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from window opening to clearing, per tenant and business date."""
+    t = Tables(spark, tables_dir)
+    return ops.settlement_lag(t.clearing_item, t.pay_window)

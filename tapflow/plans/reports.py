@@ -113,8 +113,15 @@ def debt_by_tenant(spark: SparkSession, tables_dir: str, since=d.SINCE) -> DataF
 
 __all__ = [
     "daily_transaction_report",
+    "debt_ageing",
     "debt_auth_report_daily",
     "debt_by_tenant",
     "debt_report_daily",
     "report_csv_readback",
 ]
+
+
+def debt_ageing(spark: SparkSession, tables_dir: str, as_of=d.AS_OF) -> DataFrame:
+    """Unpaid debt per tenant by age bucket, for collections."""
+    t = Tables(spark, tables_dir)
+    return ops.debt_ageing(t.pay_window, t.transit_operator, as_of)

@@ -59,6 +59,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     key = id(spark.sparkContext)
+    if key not in _OWN_WORK_DIRS and spark.sparkContext.getCheckpointDir():
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if key not in _OWN_WORK_DIRS:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
