@@ -2,8 +2,10 @@
 
 All tenants' data sits in the same tables; each report is one lazy plan whose
 tenant and time filters reach the Parquet scans.  Dimension lookups (tenants)
-are broadcast; fact-to-fact joins are left to AQE, which broadcasts the
-filtered side when its run-time size is small and shuffles otherwise.
+are broadcast.  A report's own rows (one tenant, one period) are few, so the
+large tables it looks up (cards, windows, attempts) are first cut down with a
+semi-join on the report's keys: AQE broadcasts that small key set and the
+large table is filtered where it is scanned instead of being shuffled whole.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ def debt_report(
     cards = card_token.select(
         norm_token("token").alias("token"), F.col("id").alias("card_id"), "masked_pan",
         "par_reader",
-    )
+    ).join(windows.select("token"), "token", "left_semi")
     open_taps = _distinct_taps(
         tap, windows.select(F.col("open_tap").alias("tapid")), ["term_dttm"]
     ).select(F.col("tapid").alias("open_tap"), F.to_date("term_dttm").alias("SERV_DAT"))
@@ -158,8 +160,10 @@ def debt_auth_report(
     attempts = auth_tx.select(
         F.col("pay_window_id").alias("pwid"), "operation", "amount", "resp_code",
         "resp_message", F.col("timestmp").alias("timestamp"), "uuid",
+    ).join(windows.select("pwid"), "pwid", "left_semi")
+    cards = card_token.select(F.col("id").alias("token_id"), "masked_pan", "par_reader").join(
+        windows.select("token_id"), "token_id", "left_semi"
     )
-    cards = card_token.select(F.col("id").alias("token_id"), "masked_pan", "par_reader")
     return (
         windows.join(attempts, "pwid", "left")
         .join(cards, "token_id", "left")
@@ -193,10 +197,12 @@ def daily_transaction_report(
         "resp_code", "resp_message", F.col("vs").alias("__vs"), "timestmp", "brand", "rrn",
         "amount",
     )
-    cards = card_token.select(norm_token("token").alias("__tok"), "masked_pan")
+    cards = card_token.select(norm_token("token").alias("__tok"), "masked_pan").join(
+        attempts.select("__tok"), "__tok", "left_semi"
+    )
     windows = pay_window.filter(F.col("vs").isNotNull()).select(
         F.col("vs").alias("__vs"), "vs", "pwid", F.to_date("open_dttm").alias("BusinessDay")
-    )
+    ).join(attempts.select("__vs"), "__vs", "left_semi")
     tenants = F.broadcast(transit_operator.select("oper_id", F.col("code").alias("OperCode")))
     return (
         attempts.join(cards, "__tok", "left")
