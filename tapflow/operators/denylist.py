@@ -59,13 +59,13 @@ def _denylist_change(
         stoplist_inc.filter(F.col("oper_id") == F.lit(oper_id)), as_of
     ).select("oper_id", "token", "listed")
     already = F.col("listed") == F.lit(change_type == ADDED)
-    judged = wanted.join(state, ["oper_id", "token"], "left").withColumn(
+    classified = wanted.join(state, ["oper_id", "token"], "left").withColumn(
         "__skip", F.coalesce(already, F.lit(False))
     )
-    added = judged.filter(~F.col("__skip")).select(
+    added = classified.filter(~F.col("__skip")).select(
         "oper_id", "token", to_ts(as_of).alias("dttm"), F.lit(change_type).cast("int").alias("type")
     )
-    skipped = judged.filter(F.col("__skip")).select("oper_id", "token")
+    skipped = classified.filter(F.col("__skip")).select("oper_id", "token")
     return added, skipped
 
 

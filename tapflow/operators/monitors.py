@@ -118,12 +118,12 @@ def clearing_status(
     )
     stages = leg_stages(clearing_day, as_of, leg_by_id())
     strict = F.col("code").isin(list(strict_codes)) if strict_codes else F.lit(False)
-    judged = (
+    classified = (
         _with_legs(F.broadcast(rules))
         .join(stages, ["oper_id", "leg"], "left")
         .withColumn("o", F.explode(_classify(F.col("stage"), F.col("leg"), strict)))
     )
-    return judged.select(
+    return classified.select(
         "code", "oper_id", "leg", "stage", F.col("o.outcome").alias("outcome"),
         F.col("o.severity").alias("severity"),
     )
@@ -149,8 +149,8 @@ def group_clearing_status(
         .when(stage == "ToSend", _outcome("tosend", 1))
         .otherwise(_outcome("silent", 0))
     )
-    judged = _with_legs(covered).join(stages, ["oper_id", "leg"], "left").withColumn("o", outcome)
-    return judged.select(
+    classified = _with_legs(covered).join(stages, ["oper_id", "leg"], "left").withColumn("o", outcome)
+    return classified.select(
         "section", "code", "oper_id", "leg", "stage", F.col("o.outcome").alias("outcome"),
         F.col("o.severity").alias("severity"),
     )
@@ -167,8 +167,8 @@ def legacy_clearing_status(
     stage, leg, code = F.col("stage"), F.col("leg"), F.col("code")
     escalate = (code.isin(list(escalate_codes)) & (leg == "clearing")) if escalate_codes else F.lit(False)
     prefix = F.concat_ws("_", code, leg)
-    judged = _with_legs(F.broadcast(rules)).join(stages, ["oper_id", "leg"], "left")
-    return judged.select(
+    classified = _with_legs(F.broadcast(rules)).join(stages, ["oper_id", "leg"], "left")
+    return classified.select(
         "code", "oper_id", "leg", "stage",
         F.when(stage.isNull(), "critical")
         .when(stage.isin("InProcess", "Closed"), "ok")

@@ -61,14 +61,14 @@ def silent_terminals(spark: SparkSession, tables_dir: str, as_of=d.AS_OF,
 def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load taps once each; write usable taps by day and quarantined taps with a reason."""
     t = Tables(spark, tables_dir)
-    judged = ops.validate_taps(t.tap, t.transit_operator)
+    classified = ops.validate_taps(t.tap, t.transit_operator)
     root = root or snapshot_root(spark)
     valid = (
-        judged.filter(F.col("reason").isNull()).select(*TAP_COLUMNS)
+        classified.filter(F.col("reason").isNull()).select(*TAP_COLUMNS)
         .withColumn("server_date", F.to_date("server_dttm"))
         .hint("rebalance", "server_date")
     )
-    quarantined = judged.filter(F.col("reason").isNotNull())
+    quarantined = classified.filter(F.col("reason").isNotNull())
     paths = {
         "tap_valid": write_version(valid, root, "tap_valid", partition_by=["server_date"]),
         "tap_quarantine": write_version(quarantined, root, "tap_quarantine"),
