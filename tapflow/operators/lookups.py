@@ -221,3 +221,17 @@ def compare_tenant_params(operator_property: DataFrame, oper_ids: Sequence[int])
         "property_key", F.col("oper_id").cast("int").alias("oper_id"), "value",
         differs.alias("differs"),
     )
+
+
+def tenant_params_side_by_side(operator_property: DataFrame, oper_ids: Sequence[int]) -> DataFrame:
+    """The wide form of ``compare_tenant_params``: one row per key, one column per tenant.
+
+    ``pivot`` is given the tenant ids, so Spark does not scan for them first;
+    the column of tenant ``n`` is ``value_<n>``.
+    """
+    ids = sorted({int(i) for i in oper_ids})
+    long = compare_tenant_params(operator_property, ids)
+    wide = long.groupBy("property_key", "differs").pivot("oper_id", ids).agg(F.max("value"))
+    return wide.select(
+        "property_key", *[F.col(str(i)).alias(f"value_{i}") for i in ids], "differs"
+    )

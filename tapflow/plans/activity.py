@@ -75,8 +75,8 @@ def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None =
     }
     commit(spark, root, paths)
     written = spark.read.parquet(paths["tap_valid"])
-    counts = t.tap.agg(F.count("*").alias("rows"), F.count_distinct("tapid").alias("taps")).first()
     valid_rows = written.count()
-    log.info("tap load: %d valid, %d repeated, %d quarantined",
-             valid_rows, counts["rows"] - counts["taps"], counts["taps"] - valid_rows)
+    quarantined_rows = spark.read.parquet(paths["tap_quarantine"]).count()
+    repeated = t.tap.count() - valid_rows - quarantined_rows
+    log.info("tap load: %d valid, %d repeated, %d quarantined", valid_rows, repeated, quarantined_rows)
     return written.select(*TAP_COLUMNS)

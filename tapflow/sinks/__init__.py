@@ -19,7 +19,22 @@ def log_archive_sink(lines: DataFrame, path: str, order_by: list[str]) -> str:
     return path
 
 
+def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic_prefix: str = "") -> None:
+    """Publish ``(topic, key, value)`` messages with Spark's Kafka writer.
+
+    Needs the Kafka connector on the classpath; without it, write the same
+    DataFrame to files partitioned by topic instead.
+    """
+    (
+        messages.selectExpr(f"concat('{topic_prefix}', topic) AS topic", "key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .save()
+    )
+
+
 __all__ = [
+    "kafka_sink",
     "commit",
     "csv_line",
     "csv_report_sink",

@@ -135,3 +135,10 @@ def test_dangling_references_reports_each_relation(spark):
     out = sorted(tuple(r) for r in rc.dangling_references(tables).collect())
     assert out == [("clearing_item.clearing_day_id", "c", "d"), ("pay_window.last_tap", "1", "t9"),
                    ("pay_window.token_id", "1", "2")]
+
+
+def test_side_by_side_has_one_column_per_tenant(spark):
+    props = spark.createDataFrame([("k1", 1, "a"), ("k1", 2, "b"), ("k2", 2, "c")],
+                                  "property_key string, operator_id int, value string")
+    out = {r["property_key"]: tuple(r)[1:] for r in lk.tenant_params_side_by_side(props, [2, 1]).collect()}
+    assert out == {"k1": ("a", "b", True), "k2": (None, "c", True)}
