@@ -21,14 +21,44 @@ SESSION_DEFAULTS = {
 }
 
 
+# Target bytes per task for scans and shuffles: large enough to amortise task
+# start-up, small enough to stay in an executor core's memory without spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of Parquet on ``total_cores``.
+
+    Shuffle partitions are sized so that each holds about 256 MB (never fewer
+    than two waves of tasks); AQE then coalesces small ones and splits skewed
+    ones at run time.
+    """
+    partitions = max(2 * total_cores, input_bytes // TARGET_PARTITION_BYTES)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tapflow",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    input_bytes: int | None = None,
+    total_cores: int | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    With ``input_bytes`` and ``total_cores`` the partition settings follow
+    ``scale_settings``; an explicit ``shuffle_partitions`` wins.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if input_bytes and total_cores:
+        for key, value in scale_settings(input_bytes, total_cores).items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     for key, value in SESSION_DEFAULTS.items():
