@@ -52,7 +52,9 @@ def upsert_keyed(
     rows = batch.dropDuplicates(keys)
     keep = rows if delete is None else rows.filter(~F.col(delete)).drop(delete)
     old = spark.read.parquet(current_path) if current_path else None
-    new = keep if old is None else old.join(rows.select(*keys), keys, "left_anti").unionByName(keep)
+    new = keep if old is None else (
+        old.join(rows.select(*keys), keys, "left_anti").select(*keep.columns).unionByName(keep)
+    )
     path = write_version(new, root, STATE, version=version)
     commit(spark, root, {STATE: path})
 

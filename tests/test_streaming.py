@@ -66,3 +66,27 @@ def test_denylist_state_matches_batch_whatever_the_order(spark, scratch, tables_
     out = _run_in_two_steps(spark, scratch, tables_dir, "stoplist_inc", streaming.denylist_state_stream)
     log = Tables(spark, tables_dir).stoplist_inc
     assert rows(out) == rows(denylist.denylist_current(log, "2100-01-01 00:00:00"))
+
+
+def test_temp_fail_windows_restart_matches_batch(spark, scratch, tables_dir):
+    out = _run_in_two_steps(spark, scratch, tables_dir, "auth_tx", streaming.temp_fail_stream)
+    t = Tables(spark, tables_dir)
+    operators = t.transit_operator.filter(F.lower("entity_type") == "operator").select("oper_id")
+    batch = (
+        t.auth_tx.filter(F.lower("resp_type") == "temp_fail").join(operators, "oper_id", "left_semi")
+        .groupBy(F.window("timestmp", "2 hours", "10 minutes").alias("w"), "oper_id", "resp_code")
+        .agg(F.count("*").alias("failures"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "oper_id",
+                "resp_code", "failures", (F.col("failures") > 10).alias("flagged"))
+    )
+    assert rows(out) == rows(batch)
+
+
+def test_clearing_stream_restart_matches_batch_check(spark, scratch, tables_dir):
+    from tapflow.operators import monitors
+    from tapflow.plans import defaults
+
+    out = _run_in_two_steps(spark, scratch, tables_dir, "clearing_day", streaming.clearing_status_stream)
+    t = Tables(spark, tables_dir)
+    batch = monitors.clearing_status(t.monitor_rule, t.clearing_day, defaults.AS_OF)
+    assert rows(out) == rows(batch)
