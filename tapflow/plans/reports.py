@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapflow.operators import reports as ops
 from tapflow.plans import defaults as d
-from tapflow.session import new_run_dir
+from tapflow.session import work_root
 from tapflow.sinks import csv_report_sink
 from tapflow.sources import Tables, csv_report_source
 
+def reports_root(spark: SparkSession) -> str:
+    """Stable folder of report files: a rerun for the same tenant and day replaces its file."""
+    return f"{work_root(spark)}/reports"
+
+
 DEBT_REPORT_ORDER = [
     ("open_dttm", "desc"), ("pwid", "desc"), ("masked_pan", "asc_nulls_first"),
     ("PAR", "asc_nulls_first"),
@@ -39,7 +44,7 @@ def debt_report_daily(
     """Daily debt report of one tenant, written as a dated CSV with the total."""
     t = Tables(spark, tables_dir)
     report = _debt_report_rows(t, oper_id, since)
-    write_debt_report(report, out_dir or new_run_dir(spark, "debt_report"), oper_id, report_date)
+    write_debt_report(report, out_dir or f"{reports_root(spark)}/debt", oper_id, report_date)
     return report
 
 
@@ -55,7 +60,7 @@ def report_csv_readback(
     t = Tables(spark, tables_dir)
     report = _debt_report_rows(t, oper_id, since)
     path = write_debt_report(
-        report, out_dir or new_run_dir(spark, "debt_report_readback"), oper_id, report_date
+        report, out_dir or f"{reports_root(spark)}/debt_readback", oper_id, report_date
     )
     return csv_report_source(spark, path)
 
@@ -71,7 +76,7 @@ def debt_auth_report_daily(
     """Debt windows of one tenant with all their attempts, written as a dated CSV."""
     t = Tables(spark, tables_dir)
     rows = ops.debt_auth_report(t.pay_window, t.auth_tx, t.card_token, oper_id, since)
-    out = out_dir or new_run_dir(spark, "debt_auth_report")
+    out = out_dir or f"{reports_root(spark)}/debt_auth"
     order = ops.report_order(
         ("open_dttm", "asc"), ("pwid", "asc"), ("timestamp", "asc_nulls_first"),
         ("uuid", "asc_nulls_first"),
@@ -95,7 +100,7 @@ def daily_transaction_report(
     rows = ops.daily_transaction_report(
         t.auth_tx, t.card_token, t.pay_window, t.transit_operator, oper_id, day
     )
-    out = out_dir or new_run_dir(spark, "daily_transactions")
+    out = out_dir or f"{reports_root(spark)}/daily_transactions"
     csv_report_sink(
         rows,
         f"{out}/{oper_id}/{day}.csv",

@@ -112,3 +112,19 @@ def test_csv_sink_writes_header_only_when_empty(spark, scratch):
     empty = spark.createDataFrame([], "a string, n int")
     path = csv_report_sink(empty, scratch + "/empty.csv", [(F.col("a"), "asc")])
     assert [r["value"] for r in spark.read.text(path).collect()] == ['"a","n"']
+
+
+def test_daily_transaction_file_is_replaced_on_rerun(spark, tables_dir, scratch):
+    import glob
+
+    from tapflow.plans import reports as jobs
+
+    for _ in range(2):
+        rows = jobs.daily_transaction_report(spark, tables_dir, out_dir=scratch).count()
+    files = glob.glob(f"{scratch}/11/2024-04-14.csv/part-*")
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as handle:
+        lines = handle.read().splitlines()
+    assert len(lines) == rows + 1 and lines[0].startswith('"OperCode"')
+    times = [line.split(",")[7] for line in lines[1:]]
+    assert times == sorted(times, reverse=True)
