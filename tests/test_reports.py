@@ -126,5 +126,7 @@ def test_daily_transaction_file_is_replaced_on_rerun(spark, tables_dir, scratch)
     with open(files[0], encoding="utf-8") as handle:
         lines = handle.read().splitlines()
     assert len(lines) == rows + 1 and lines[0].startswith('"OperCode"')
-    times = [line.split(",")[7] for line in lines[1:]]
+    import csv
+
+    times = [row[7] for row in csv.reader(lines[1:])]
     assert times == sorted(times, reverse=True)
