@@ -222,7 +222,8 @@ def tap_backlog(
         .groupBy("section", "oper_id")
         .agg(F.count("*").alias("waiting"))
     )
-    out = rules.join(waiting, ["section", "oper_id"], "left").withColumn(
+    # One count per effective rule: bounded by the rules table, so it is broadcast.
+    out = rules.join(F.broadcast(waiting), ["section", "oper_id"], "left").withColumn(
         "waiting", F.coalesce(F.col("waiting"), F.lit(0)).cast("long")
     )
     return out.select(
