@@ -17,8 +17,8 @@ from tapflow.functions.columns import as_datetime, ci_equals, norm_token, to_ts
 
 
 def delay_micros(later: str, earlier: str) -> Column:
-    """Exact difference of two zone-less timestamps in microseconds."""
-    return F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))
+    """Exact difference of two zone-less timestamps in microseconds (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
 
 
 def tenant_daily_activity(tap: DataFrame, pay_window: DataFrame, auth_tx: DataFrame) -> DataFrame:

@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 
 from tapflow.functions.columns import as_datetime, to_ts
 
-TIMED_LINE = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})(,(\d{3}))?"
+TIMED_LINE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(,(\d{3}))?"
 
 
 def own_time(line: Column) -> Column:
-    """The time a line starts with (milliseconds included), or NULL."""
-    stamp = F.regexp_extract(line, TIMED_LINE, 1)
-    millis = F.regexp_extract(line, TIMED_LINE, 3)
-    text = F.concat(stamp, F.lit("."), F.when(millis == "", F.lit("000")).otherwise(millis))
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
-    return F.when(stamp != "", parsed.cast("timestamp_ntz"))
+    """The time a line starts with (milliseconds included), or NULL.
+
+    Built from its parts as a zone-less timestamp, so no session time zone
+    (and no daylight-saving gap) is involved; impossible dates give NULL.
+    """
+    part = [F.regexp_extract(line, TIMED_LINE, i) for i in range(1, 9)]
+    millis = F.when(part[7] == "", F.lit("000")).otherwise(part[7])
+    seconds = F.concat(part[5], F.lit("."), millis).cast("decimal(8,3)")
+    parsed = F.try_make_timestamp_ntz(
+        part[0].cast("int"), part[1].cast("int"), part[2].cast("int"),
+        part[3].cast("int"), part[4].cast("int"), seconds,
+    )
+    return F.when(part[0] != "", parsed)
 
 
 def with_line_times(lines: DataFrame) -> DataFrame:
@@ -56,13 +63,17 @@ def log_time_slice(lines: DataFrame, start, end) -> DataFrame:
 
 
 def log_extract(lines: DataFrame, day: dt.date, start_time: str, end_time: str) -> DataFrame:
-    """One day's lines between two clock times, compared to the second."""
+    """One day's lines between two clock times, compared to the second.
+
+    A time cut to the second lies in ``[lo, hi]`` exactly when the time lies
+    in ``[lo, hi + 1 s)``; the half-open form needs no truncation.
+    """
     lo = as_datetime(f"{day.isoformat()} {start_time}")
     hi = as_datetime(f"{day.isoformat()} {end_time}")
     todays = lines.filter(F.col("log_file").contains(f"worker-{day.isoformat()}"))
     return (
         with_line_times(todays)
-        .filter(F.date_trunc("second", F.col("line_time")).cast("timestamp_ntz").between(to_ts(lo), to_ts(hi)))
+        .filter((F.col("line_time") >= to_ts(lo)) & (F.col("line_time") < to_ts(hi + dt.timedelta(seconds=1))))
         .dropDuplicates(["log_file", "line_no"])
         .select("log_file", "line_no", "line")
     )

@@ -37,10 +37,11 @@ def csv_line(df: DataFrame, sep: str = ",") -> Column:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, _NUMERIC):
             text = c.cast("string")
-        elif isinstance(field.dataType, (TimestampNTZType, TimestampType)):
+        elif isinstance(field.dataType, (TimestampNTZType, DateType)):
+            # Zone-less values print as they are stored, with no time-zone conversion.
+            text = _quoted(c.cast("string"))
+        elif isinstance(field.dataType, TimestampType):
             text = _quoted(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-        elif isinstance(field.dataType, DateType):
-            text = _quoted(F.date_format(c, "yyyy-MM-dd"))
         else:
             text = _quoted(c.cast("string"))
         fields.append(F.coalesce(text, F.lit("")))

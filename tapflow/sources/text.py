@@ -67,6 +67,5 @@ def csv_report_source(
         .option("escape", '"')
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )

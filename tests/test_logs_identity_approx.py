@@ -138,3 +138,25 @@ def test_replay_messages_round_trip(spark, tables_dir):
     assert set(sample) == set(t.pay_window.columns)
     taps = msgs.filter(F.col("topic") == "tap")
     assert taps.count() == taps.select("key").distinct().count()
+
+
+def test_zone_less_times_ignore_the_session_time_zone(spark, scratch):
+    from tapflow.sinks import csv_report_sink
+    from tapflow.sources import csv_report_source
+
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+    try:
+        # 2024-03-31 02:00-03:00 does not exist in Prague local time; stored times are zone-less.
+        taps = frame(spark, "tap", [{"tapid": "a", "oper_id": 1, "server_dttm": ts("2024-03-31 03:30:00"),
+                                     "term_dttm": ts("2024-03-31 01:30:00")}])
+        late = activity.late_tap_uploads(taps).first()
+        assert late["max_delay_seconds"] == 7200 and late["late_taps"] == 1
+        lines = spark.createDataFrame([("h/worker-2024-03-31.0.log.gz", 1, "2024-03-31 02:30:00,250 INFO x")],
+                                      "log_file string, line_no long, line string")
+        out = lg.log_time_slice(lines, "2024-03-31 02:00:00", "2024-03-31 03:00:00").first()
+        assert out["line_time"] == dt.datetime(2024, 3, 31, 2, 30, 0, 250000)
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 2, 30, 0, 100000),)], "t timestamp_ntz")
+        path = csv_report_sink(df, scratch + "/t.csv", [])
+        assert csv_report_source(spark, path, df.schema).first()["t"] == dt.datetime(2024, 3, 31, 2, 30, 0, 100000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
