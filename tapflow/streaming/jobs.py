@@ -59,6 +59,14 @@ def _run(df: DataFrame, handler: Callable, checkpoint: str, mode: str, trigger:
         query.awaitTermination()
 
 
+def _final(spark: SparkSession, root: str, schema, drop: tuple[str, ...] = ()) -> DataFrame:
+    """The output table after the run; empty with the output schema before any batch."""
+    current = read_keyed(spark, root)
+    if current is None:
+        current = spark.createDataFrame([], schema)
+    return current.drop(*drop) if drop else current
+
+
 def _locations(spark: SparkSession, job: str, checkpoint: str | None, output: str | None):
     run = new_run_dir(spark, job) if checkpoint is None or output is None else None
     return checkpoint or f"{run}/checkpoint", output or f"{run}/output"
@@ -86,7 +94,7 @@ def auth_outcome_stream(spark: SparkSession, tables_dir: str, checkpoint: str |
         upsert_keyed(batch, batch_id, output, ["hour_start", "oper_id"])
 
     _run(counts, handle, checkpoint, "update", trigger, "auth_outcome_stream")
-    return read_keyed(spark, output)
+    return _final(spark, output, counts.schema)
 
 
 def temp_fail_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
@@ -121,7 +129,7 @@ def temp_fail_stream(spark: SparkSession, tables_dir: str, checkpoint: str | Non
                      batch_id, output, ["window_start", "oper_id", "__rc"])
 
     _run(counts, handle, checkpoint, "update", trigger, "temp_fail_stream")
-    return read_keyed(spark, output).drop("__rc")
+    return _final(spark, output, counts.schema, drop=("__rc",))
 
 
 def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
@@ -161,7 +169,10 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
         replace_version(findings, batch_id, findings_root)
 
     _run(changes, handle, checkpoint, "append", trigger, "clearing_status_stream")
-    return read_keyed(spark, findings_root)
+    empty_rules = rules.limit(0)
+    schema = monitors.clearing_status(empty_rules, spark.createDataFrame([], TABLES["clearing_day"]),
+                                      d.AS_OF).schema
+    return _final(spark, findings_root, schema)
 
 
 def tap_stream_dedup(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
@@ -200,10 +211,7 @@ def denylist_state_stream(spark: SparkSession, tables_dir: str, checkpoint: str
         upsert_keyed(batch, batch_id, output, ["oper_id", "token"], delete="__removed")
 
     _run(latest, handle, checkpoint, "update", trigger, "denylist_state_stream")
-    current = read_keyed(spark, output)
-    if current is None:
-        return spark.createDataFrame([], "oper_id int, token string, listed_at timestamp_ntz")
-    return current
+    return _final(spark, output, latest.drop("__removed").schema)
 
 
 __all__ = [

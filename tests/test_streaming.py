@@ -90,3 +90,13 @@ def test_clearing_stream_restart_matches_batch_check(spark, scratch, tables_dir)
     t = Tables(spark, tables_dir)
     batch = monitors.clearing_status(t.monitor_rule, t.clearing_day, defaults.AS_OF)
     assert rows(out) == rows(batch)
+
+
+def test_streams_on_an_empty_folder_return_empty_tables(spark, scratch):
+    src = f"{scratch}/empty"
+    os.makedirs(src)
+    pq.write_table(pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "transit_operator.parquet")),
+                   os.path.join(src, "transit_operator.parquet"))
+    out = streaming.temp_fail_stream(spark, src, checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
+    assert out.count() == 0 and out.columns == ["window_start", "window_end", "oper_id", "resp_code",
+                                                 "failures", "flagged"]
