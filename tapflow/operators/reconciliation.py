@@ -356,3 +356,27 @@ def settlement_lag(clearing_item: DataFrame, pay_window: DataFrame) -> DataFrame
             F.count_if(lag > 2).alias("late_items"),
         )
     )
+
+
+def tenant_settlement_rate(pay_window: DataFrame) -> DataFrame:
+    """Per tenant and week of opening: windows settled in full, in part and not at all.
+
+    Windows still open (case ignored) or with nothing to settle are left out;
+    a NULL ``amount_settled`` counts as nothing settled.  Weeks start on Monday.
+    """
+    settled = F.coalesce(F.col("amount_settled"), F.lit(0))
+    due = F.col("amount_to_settle")
+    windows = pay_window.filter(
+        (due > 0) & ~F.coalesce(ci_equals("stage", "open"), F.lit(False))
+    )
+    counts = windows.groupBy(
+        "oper_id", F.trunc(F.to_date("open_dttm"), "week").alias("week_start")
+    ).agg(
+        F.count("*").alias("windows"),
+        F.count_if(settled >= due).alias("settled_full"),
+        F.count_if((settled > 0) & (settled < due)).alias("settled_part"),
+        F.count_if(settled <= 0).alias("unsettled"),
+    )
+    return counts.withColumn(
+        "full_share", F.round(F.col("settled_full") / F.col("windows"), 4)
+    )

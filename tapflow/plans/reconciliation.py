@@ -90,3 +90,8 @@ def settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from window opening to clearing, per tenant and business date."""
     t = Tables(spark, tables_dir)
     return ops.settlement_lag(t.clearing_item, t.pay_window)
+
+
+def tenant_settlement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of windows settled in full, in part and not at all, per tenant."""
+    return ops.tenant_settlement_rate(Tables(spark, tables_dir).pay_window)
