@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapflow.functions.columns import to_ts
 from tapflow.operators import lookups as ops
 from tapflow.plans import defaults as d
 from tapflow.sources import Tables
@@ -52,8 +53,8 @@ def _report_day_taps(t: Tables, oper_id: int, day) -> DataFrame:
     start = dt.datetime.combine(day, dt.time())
     return t.tap.filter(
         (F.col("oper_id") == F.lit(oper_id))
-        & (F.col("server_dttm") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("server_dttm") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        & (F.col("server_dttm") >= to_ts(start))
+        & (F.col("server_dttm") < to_ts(start + dt.timedelta(days=1)))
     ).select("tapid")
 
 
