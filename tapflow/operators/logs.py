@@ -35,21 +35,41 @@ def own_time(line: Column) -> Column:
     return F.when(part[0] != "", parsed)
 
 
-def with_line_times(lines: DataFrame) -> DataFrame:
+def with_line_times(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     """Lines with ``line_time``; untimed lines before a file's first timed line are dropped.
 
-    Repeated copies of a line are identical, so they get the same time and
-    are removed by the caller after filtering; that dedupe reuses the
-    window's partitioning by file, so the lines are shuffled only once.
+    The time is carried forward in two levels so that no task holds a whole
+    file: lines are cut into blocks of ``block_lines`` line numbers; each
+    block's last own time is aggregated, carried across the blocks of a file
+    (one row per block), and joined back as the block's starting time; inside
+    a block a window over at most ``block_lines`` lines finishes the job.
+    Repeated copies of a line get the same time; callers remove them after
+    filtering.
     """
-    per_file = (
-        Window.partitionBy("log_file").orderBy("line_no")
+    timed = lines.withColumn("__own", own_time(F.col("line"))).withColumn(
+        "__block", F.floor(F.col("line_no") / F.lit(block_lines))
+    )
+    per_block = timed.groupBy("log_file", "__block").agg(
+        F.max_by("__own", F.when(F.col("__own").isNotNull(), F.col("line_no"))).alias("__last")
+    )
+    earlier = (
+        Window.partitionBy("log_file").orderBy("__block")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carry = per_block.select(
+        "log_file", "__block", F.last("__last", ignorenulls=True).over(earlier).alias("__carry")
+    )
+    inside = (
+        Window.partitionBy("log_file", "__block").orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    timed = lines.withColumn("__own", own_time(F.col("line")))
-    return timed.withColumn("line_time", F.last("__own", ignorenulls=True).over(per_file)).filter(
-        F.col("line_time").isNotNull()
-    ).drop("__own")
+    own_or_earlier = F.last("__own", ignorenulls=True).over(inside)
+    return (
+        timed.join(carry, ["log_file", "__block"], "left")
+        .withColumn("line_time", F.coalesce(own_or_earlier, F.col("__carry")))
+        .filter(F.col("line_time").isNotNull())
+        .drop("__own", "__block", "__carry")
+    )
 
 
 def log_time_slice(lines: DataFrame, start, end) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,19 +36,19 @@ def log_source(spark: SparkSession, path_glob: str) -> DataFrame:
 
     ``log_file`` is the last two path components (``host/worker-DAY.N.log.gz``).
     A gzip file is never split, so one task reads each file front to back and
-    ``monotonically_increasing_id`` taken at the scan follows the line order;
-    the 1-based ``line_no`` is then numbered per file.
+    the ids of ``monotonically_increasing_id`` taken at the scan are
+    consecutive within a file.  The 1-based ``line_no`` is the id minus the
+    file's first id: an aggregation and a join, so a very large file is not
+    sorted in one task.
     """
     raw = spark.read.text(path_glob).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("log_file"),
         F.monotonically_increasing_id().alias("__pos"),
         F.col("value").alias("line"),
     )
-    per_file = Window.partitionBy("log_file").orderBy("__pos")
-    return raw.select(
-        "log_file",
-        F.row_number().over(per_file).cast("long").alias("line_no"),
-        "line",
+    firsts = raw.groupBy("log_file").agg(F.min("__pos").alias("__first"))
+    return raw.join(firsts, "log_file").select(
+        "log_file", (F.col("__pos") - F.col("__first") + 1).alias("line_no"), "line"
     )
 
 

@@ -160,3 +160,14 @@ def test_zone_less_times_ignore_the_session_time_zone(spark, scratch):
         assert csv_report_source(spark, path, df.schema).first()["t"] == dt.datetime(2024, 3, 31, 2, 30, 0, 100000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_line_times_carry_across_blocks(spark):
+    # Made-up lines: one timed line, then untimed lines spanning several small blocks.
+    lines = [("f", 1, "2024-04-14 10:00:00 INFO start")] + [("f", i, f"\tat frame{i}") for i in range(2, 12)] \
+        + [("f", 12, "2024-04-14 11:00:00 INFO next"), ("f", 13, "tail"), ("g", 5, "orphan")]
+    df = spark.createDataFrame(lines, "log_file string, line_no long, line string")
+    out = {(r["log_file"], r["line_no"]): r["line_time"] for r in lg.with_line_times(df, block_lines=3).collect()}
+    assert len(out) == 13 and ("g", 5) not in out
+    assert all(out[("f", i)] == dt.datetime(2024, 4, 14, 10) for i in range(1, 12))
+    assert out[("f", 13)] == dt.datetime(2024, 4, 14, 11)
