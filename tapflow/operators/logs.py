@@ -43,8 +43,8 @@ def with_line_times(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     block's last own time is aggregated, carried across the blocks of a file
     (one row per block), and joined back as the block's starting time; inside
     a block a window over at most ``block_lines`` lines finishes the job.
-    Repeated copies of a line get the same time; callers remove them after
-    filtering.
+    Repeated copies of a line are identical and are kept once; the dedupe
+    keys include the block, so it reuses the block partitioning.
     """
     timed = lines.withColumn("__own", own_time(F.col("line"))).withColumn(
         "__block", F.floor(F.col("line_no") / F.lit(block_lines))
@@ -68,6 +68,7 @@ def with_line_times(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
         timed.join(carry, ["log_file", "__block"], "left")
         .withColumn("line_time", F.coalesce(own_or_earlier, F.col("__carry")))
         .filter(F.col("line_time").isNotNull())
+        .dropDuplicates(["log_file", "__block", "line_no"])
         .drop("__own", "__block", "__carry")
     )
 
@@ -77,7 +78,6 @@ def log_time_slice(lines: DataFrame, start, end) -> DataFrame:
     return (
         with_line_times(lines)
         .filter(F.col("line_time").between(to_ts(start), to_ts(end)))
-        .dropDuplicates(["log_file", "line_no"])
         .select("log_file", "line_no", "line", "line_time")
     )
 
@@ -94,6 +94,5 @@ def log_extract(lines: DataFrame, day: dt.date, start_time: str, end_time: str)
     return (
         with_line_times(todays)
         .filter((F.col("line_time") >= to_ts(lo)) & (F.col("line_time") < to_ts(hi + dt.timedelta(seconds=1))))
-        .dropDuplicates(["log_file", "line_no"])
         .select("log_file", "line_no", "line")
     )
