@@ -140,9 +140,12 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
     """Latest stage of every clearing run, and the clearing check re-evaluated per batch.
 
     ``as_of`` may be a callable returning the check time of each batch (the
-    clock of a continuous run).  With ``heartbeat`` a rate source feeds one
-    empty tick per second, so the check also runs when no change arrives.
+    clock of a continuous run).  With ``heartbeat`` (continuous runs only) a
+    rate source feeds one empty tick per second, so the check also runs when
+    no change arrives.
     """
+    if heartbeat and trigger == "availableNow":
+        raise ValueError("a heartbeat needs a processing-time trigger such as '1 minute'")
     checkpoint, output = _locations(spark, "clearing_status_stream", checkpoint, output)
     rules = table_source(spark, "monitor_rule", tables_dir)
     changes = stream_table(spark, "clearing_day", tables_dir, glob)
@@ -188,7 +191,12 @@ def tap_stream_dedup(spark: SparkSession, tables_dir: str, checkpoint: str | Non
         append_once(batch, output, "tapid", "server_date")
 
     _run(taps, handle, checkpoint, "append", trigger, "tap_stream_dedup")
-    return spark.read.parquet(output).select(*TAP_COLUMNS)
+    try:
+        return spark.read.parquet(output).select(*TAP_COLUMNS)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.createDataFrame([], TABLES["tap"])
 
 
 def denylist_state_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,

@@ -9,6 +9,7 @@ from conftest import rows
 from pyspark.sql import functions as F
 
 from tapflow import streaming
+from tapflow.streaming.jobs import TAP_COLUMNS
 from tapflow.operators import denylist
 from tapflow.sources import Tables
 
@@ -100,3 +101,10 @@ def test_streams_on_an_empty_folder_return_empty_tables(spark, scratch):
     out = streaming.temp_fail_stream(spark, src, checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
     assert out.count() == 0 and out.columns == ["window_start", "window_end", "oper_id", "resp_code",
                                                  "failures", "flagged"]
+
+
+def test_tap_dedup_on_an_empty_folder(spark, scratch):
+    src = f"{scratch}/empty-taps"
+    os.makedirs(src)
+    out = streaming.tap_stream_dedup(spark, src, checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
+    assert out.count() == 0 and out.columns == list(TAP_COLUMNS)
