@@ -4,10 +4,12 @@ The graph is bipartite: tokens on one side, account references on the
 other, one edge per distinct ``(token, reference)``.  Groups are connected
 components, found by min-label propagation: every token starts with its own
 label, each round a reference takes the smallest label of its tokens and a
-token the smallest label of its references.  Each round is two joins and two
-aggregations that combine map-side, so a reference shared by a very large
-number of tokens is reduced before its shuffle; rounds stop when no label
-changes.  Each round's labels are written as a reliable checkpoint, which
+token the smallest label of its references, then every token jumps to its
+label's label (pointer jumping), which halves long chains each round so the
+number of rounds grows with the logarithm of a group's diameter rather than
+the diameter.  Each round is joins and aggregations that combine map-side,
+so a reference shared by a very large number of tokens is reduced before its
+shuffle; rounds stop when no label changes.  Each round's labels are written as a reliable checkpoint, which
 cuts the lineage and lets a lost executor resume from the last round.
 """
 
@@ -38,9 +40,16 @@ def connected_tokens(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     for _ in range(max_rounds):
         ref_label = edges.join(labels, "token").groupBy("ref").agg(F.min("label").alias("rl"))
         via_refs = edges.join(ref_label, "ref").groupBy("token").agg(F.min("rl").alias("nl"))
-        nxt = labels.join(via_refs, "token", "left").select(
-            "token", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("__moved"),
+        spread = labels.join(via_refs, "token", "left").select(
+            "token", "label", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("l1"),
+        )
+        hops = spread.select(F.col("token").alias("l1"), F.col("l1").alias("l2"))
+        nxt = spread.join(hops, "l1", "left").select(
+            "token",
+            F.least(F.col("l1"), F.coalesce(F.col("l2"), F.col("l1"))).alias("__new"),
+            "label",
+        ).select(
+            "token", F.col("__new").alias("label"), (F.col("__new") < F.col("label")).alias("__moved")
         )
         nxt = checkpoint_df(nxt)
         moved = nxt.filter(F.col("__moved")).limit(1).count()

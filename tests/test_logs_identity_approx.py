@@ -171,3 +171,13 @@ def test_line_times_carry_across_blocks(spark):
     assert len(out) == 13 and ("g", 5) not in out
     assert all(out[("f", i)] == dt.datetime(2024, 4, 14, 10) for i in range(1, 12))
     assert out[("f", 13)] == dt.datetime(2024, 4, 14, 11)
+
+
+def test_identity_groups_long_chain_converges_quickly(spark):
+    # Made-up chain: card i shares a reference with card i + 1, 64 cards long.
+    cards = [{"id": i, "token": f"c{i:03d}", "oper_id": 1, "par_reader": f"r{i // 2}" if i % 2 == 0 else f"r{(i - 1) // 2}"}
+             for i in range(64)]
+    taps = [{"tapid": f"x{i}", "oper_id": 1, "token": f"c{i:03d}", "par": f"r{i // 2}"} for i in range(1, 64, 2)]
+    taps += [{"tapid": f"y{i}", "oper_id": 1, "token": f"c{i:03d}", "par": f"r{(i + 1) // 2}"} for i in range(1, 63, 2)]
+    out = identity.card_identity_groups(frame(spark, "card_token", cards), frame(spark, "tap", taps)).collect()
+    assert {(r["group_id"], r["group_size"]) for r in out} == {("c000", 64)}
