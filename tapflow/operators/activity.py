@@ -170,3 +170,21 @@ def validate_taps(tap: DataFrame, transit_operator: DataFrame) -> DataFrame:
         "par", "masked_pan", "server_dttm", "term_dttm", "kafka_send_status",
         reason.alias("reason"),
     )
+
+
+def card_tap_pattern(tap: DataFrame) -> DataFrame:
+    """Per tenant, card and hour of day: taps, distinct terminals, first and last tap.
+
+    A card's usual hours and terminals, so that taps far outside them stand
+    out.  Copies count once; the aggregation per (tenant, card, hour) combines
+    map-side, so a card that taps very often is reduced before the shuffle.
+    """
+    once = tap.select("tapid", "oper_id", "token", "term_id", "server_dttm").dropDuplicates(["tapid"])
+    return once.groupBy(
+        "oper_id", norm_token("token").alias("token"), F.hour("server_dttm").alias("hour")
+    ).agg(
+        F.count("*").alias("taps"),
+        F.count_distinct("term_id").alias("terminals"),
+        F.min("server_dttm").alias("first_tap"),
+        F.max("server_dttm").alias("last_tap"),
+    )

@@ -80,3 +80,8 @@ def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None =
     repeated = t.tap.count() - valid_rows - quarantined_rows
     log.info("tap load: %d valid, %d repeated, %d quarantined", valid_rows, repeated, quarantined_rows)
     return written.select(*TAP_COLUMNS)
+
+
+def card_tap_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card and hour of day: taps, terminals, first and last tap."""
+    return ops.card_tap_pattern(Tables(spark, tables_dir).tap)
