@@ -1,6 +1,7 @@
 """Structured Streaming monitors and ingestion jobs."""
 
 from tapflow.streaming.jobs import (
+    active_query,
     auth_outcome_stream,
     clearing_status_stream,
     denylist_state_stream,
@@ -10,6 +11,7 @@ from tapflow.streaming.jobs import (
 )
 
 __all__ = [
+    "active_query",
     "auth_outcome_stream",
     "clearing_status_stream",
     "denylist_state_stream",

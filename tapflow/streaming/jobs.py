@@ -3,8 +3,10 @@
 Each job reads a back-office table as a stream of arriving Parquet files,
 keeps its progress in a checkpoint folder, and maintains an output table.
 With ``trigger="availableNow"`` (the default) it processes what has arrived
-and stops, which suits scheduled runs; with a processing-time trigger it
-runs continuously.  Restarting with the same checkpoint and output resumes
+and stops, which suits scheduled runs; with a processing-time trigger (for
+example ``"1 minute"``) it keeps running and the job returns the output table
+as it stands; ``active_query(spark, job, checkpoint)`` finds the running query
+to watch or stop it.  Restarting with the same checkpoint and output resumes
 where the last run stopped: files already read are not read again, and the
 sinks are idempotent per batch, so nothing is counted twice or lost.
 
@@ -16,9 +18,11 @@ dropping rows older than it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import ci_equals, norm_token
@@ -42,10 +46,21 @@ def stream_table(spark: SparkSession, name: str, source_dir: str, glob: str | No
     return reader.parquet(source_dir)
 
 
+def query_name(job: str, checkpoint: str) -> str:
+    """Stable name of a job's streaming query for one checkpoint folder."""
+    return f"{job}-{hashlib.sha1(checkpoint.encode()).hexdigest()[:10]}"
+
+
+def active_query(spark: SparkSession, job: str, checkpoint: str) -> StreamingQuery | None:
+    """The running query of ``job`` on ``checkpoint`` (continuous runs), if any."""
+    name = query_name(job, checkpoint)
+    return next((q for q in spark.streams.active if q.name == name), None)
+
+
 def _run(df: DataFrame, handler: Callable, checkpoint: str, mode: str, trigger: str,
          name: str) -> None:
     writer = (
-        df.writeStream.queryName(f"{name}-{abs(hash(checkpoint)) % 10**8}")
+        df.writeStream.queryName(query_name(name, checkpoint))
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)

@@ -108,3 +108,33 @@ def test_tap_dedup_on_an_empty_folder(spark, scratch):
     os.makedirs(src)
     out = streaming.tap_stream_dedup(spark, src, checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
     assert out.count() == 0 and out.columns == list(TAP_COLUMNS)
+
+
+def test_clearing_check_reruns_without_new_rows_on_heartbeat(spark, scratch, tables_dir):
+    import time
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for name in ("clearing_day", "monitor_rule"):
+        pq.write_table(pq.read_table(os.path.join(tables_dir, f"{name}.parquet")), os.path.join(src, f"{name}.parquet"))
+    checkpoint = f"{scratch}/ck"
+    streaming.clearing_status_stream(spark, src, checkpoint=checkpoint, output=f"{scratch}/out",
+                                     trigger="1 second", heartbeat=True)
+    query = streaming.active_query(spark, "clearing_status_stream", checkpoint)
+    assert query is not None
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and len([p for p in query.recentProgress if p["numInputRows"] >= 0]) < 4:
+            time.sleep(1)
+        batches = [p["batchId"] for p in query.recentProgress]
+        assert len(set(batches)) >= 3
+    finally:
+        query.stop()
+    from tapflow.streaming.state import read_keyed
+
+    findings = read_keyed(spark, f"{scratch}/out/findings")
+    from tapflow.operators import monitors
+    from tapflow.plans import defaults
+
+    t = Tables(spark, tables_dir)
+    assert rows(findings) == rows(monitors.clearing_status(t.monitor_rule, t.clearing_day, defaults.AS_OF))
