@@ -188,3 +188,45 @@ def card_tap_pattern(tap: DataFrame) -> DataFrame:
         F.min("server_dttm").alias("first_tap"),
         F.max("server_dttm").alias("last_tap"),
     )
+
+
+def terminal_uptime(tap: DataFrame) -> DataFrame:
+    """Per terminal and day: taps, active hours, first and last tap, longest gap between taps.
+
+    Terminal use is heavily skewed, so the longest gap is found in two levels
+    instead of one window over a terminal's whole day: consecutive taps are
+    compared inside minute buckets (a window over one terminal-minute), then
+    each bucket's first tap is compared with the previous bucket's last (a
+    window over at most 1,440 buckets per terminal-day).  Copies count once;
+    a day with a single tap has no gap (NULL).
+    """
+    once = (
+        tap.filter(F.col("term_id").isNotNull())
+        .select("tapid", "term_id", "server_dttm")
+        .dropDuplicates(["tapid"])
+        .withColumn("day", F.to_date("server_dttm"))
+        .withColumn("minute_of_day", F.hour("server_dttm") * 60 + F.minute("server_dttm"))
+    )
+    in_minute = Window.partitionBy("term_id", "day", "minute_of_day").orderBy("server_dttm")
+    buckets = (
+        once.withColumn("__prev", F.lag("server_dttm").over(in_minute))
+        .groupBy("term_id", "day", "minute_of_day")
+        .agg(
+            F.count("*").alias("taps"),
+            F.min("server_dttm").alias("first"),
+            F.max("server_dttm").alias("last"),
+            F.max(F.timestamp_diff("MICROSECOND", F.col("__prev"), F.col("server_dttm"))).alias("inner_gap"),
+        )
+    )
+    across = Window.partitionBy("term_id", "day").orderBy("minute_of_day")
+    gaps = buckets.withColumn(
+        "outer_gap",
+        F.timestamp_diff("MICROSECOND", F.lag("last").over(across), F.col("first")),
+    )
+    return gaps.groupBy("term_id", "day").agg(
+        F.sum("taps").cast("long").alias("taps"),
+        F.count_distinct(F.floor(F.col("minute_of_day") / 60)).alias("active_hours"),
+        F.min("first").alias("first_tap"),
+        F.max("last").alias("last_tap"),
+        (F.greatest(F.max("inner_gap"), F.max("outer_gap")) / F.lit(1e6)).alias("longest_gap_seconds"),
+    )

@@ -85,3 +85,8 @@ def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None =
 def card_tap_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per card and hour of day: taps, terminals, first and last tap."""
     return ops.card_tap_pattern(Tables(spark, tables_dir).tap)
+
+
+def terminal_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminal and day: taps, active hours and the longest gap between taps."""
+    return ops.terminal_uptime(Tables(spark, tables_dir).tap)

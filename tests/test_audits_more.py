@@ -106,3 +106,23 @@ def test_unpublished_rows_count_tap_copies_once(spark):
     out = [tuple(r) for r in reconciliation.unpublished_rows_by_tenant(
         empty["card_token"], taps, empty["pay_window"], empty["auth_tx"]).collect()]
     assert out == [(1, "tap", 3, 2)]
+
+
+def test_terminal_uptime_gaps_inside_and_across_minutes(spark):
+    base = ts("2024-04-14 10:00:00")
+    at = lambda s: base + dt.timedelta(seconds=s)
+    taps = frame(spark, "tap", [
+        {"tapid": "a", "term_id": "T1", "server_dttm": at(0)},
+        {"tapid": "b", "term_id": "T1", "server_dttm": at(50)},     # 50 s inside the first minute
+        {"tapid": "b", "term_id": "T1", "server_dttm": at(50)},     # copy
+        {"tapid": "c", "term_id": "T1", "server_dttm": at(70)},     # 20 s across the minute boundary
+        {"tapid": "d", "term_id": "T1", "server_dttm": at(3700)},   # 3630 s later, next hour
+        {"tapid": "e", "term_id": "T2", "server_dttm": at(10)},
+        {"tapid": "f", "term_id": None, "server_dttm": at(20)},
+    ])
+    out = {r["term_id"]: r for r in activity.terminal_uptime(taps).collect()}
+    assert set(out) == {"T1", "T2"}
+    t1 = out["T1"]
+    assert (t1["taps"], t1["active_hours"], t1["longest_gap_seconds"]) == (4, 2, 3630.0)
+    assert (t1["first_tap"], t1["last_tap"]) == (at(0), at(3700))
+    assert out["T2"]["longest_gap_seconds"] is None and out["T2"]["taps"] == 1
