@@ -25,6 +25,8 @@ from tapflow.functions.columns import (
     to_ts,
 )
 
+# Texts of the debt report file that its readers match on: the two tap-count flags
+# and the header of the total column.
 ONE_TAP = "ONLY ONE TAP FOR PWID"
 MANY_TAPS = "MULTIPLE TAPS FOR PWID"
 TOTAL_HEADER = "Total amount in debt"
