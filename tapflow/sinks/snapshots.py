@@ -45,9 +45,15 @@ def write_version(
 
 
 def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> str:
-    """Make the given table versions current in one step; returns the commit id."""
+    """Make the given table versions current in one step; returns the commit id.
+
+    The commit record names every table of the root: the given versions and,
+    for the other tables, the versions current before.  One writer per root
+    is assumed (a job switches its tables after writing all of them).
+    """
     commit_id = new_version_id()
-    record = json.dumps({"commit": commit_id, "tables": versions}, sort_keys=True)
+    tables = {**_current_or_empty(spark, root), **versions}
+    record = json.dumps({"commit": commit_id, "tables": tables}, sort_keys=True)
     (
         spark.createDataFrame([(record,)], "value string")
         .coalesce(1)
@@ -57,6 +63,15 @@ def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> str:
     return commit_id
 
 
+def _current_or_empty(spark: SparkSession, root: str) -> dict[str, str]:
+    try:
+        return current_versions(spark, root)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return {}
+        raise
+
+
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
     """The table paths named by the latest commit under ``root``."""
     log = spark.read.text(f"{root.rstrip('/')}/_commits/*")

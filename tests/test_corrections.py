@@ -108,3 +108,11 @@ def test_snapshots_keep_the_previous_version(spark, scratch):
     commit(spark, scratch, {"t": v2})
     assert current_versions(spark, scratch) == {"t": v2}
     assert spark.read.parquet(v1).count() == 3
+
+
+def test_a_commit_keeps_other_tables_current(spark, scratch):
+    a = write_version(spark.range(1), scratch, "a")
+    commit(spark, scratch, {"a": a})
+    b = write_version(spark.range(2), scratch, "b")
+    commit(spark, scratch, {"b": b})
+    assert current_versions(spark, scratch) == {"a": a, "b": b}
