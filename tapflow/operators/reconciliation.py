@@ -380,3 +380,40 @@ def tenant_settlement_rate(pay_window: DataFrame) -> DataFrame:
     return counts.withColumn(
         "full_share", F.round(F.col("settled_full") / F.col("windows"), 4)
     )
+
+
+# Window stages of windows that went into debt at some point (settled debt included).
+DEBT_STAGES_EVER = ("debt", "debtfinal", "debtmanual", "authdeclined", "noauthdone", "debtsettled")
+
+
+def debt_recovery_rate(pay_window: DataFrame, auth_tx: DataFrame) -> DataFrame:
+    """Per tenant and Monday-started week of opening: debt windows and how many were recovered.
+
+    A window is recovered when an attempt on it (``pay_window_id``) with
+    operation DEBT_RECOVERY and response type OK (case ignored) exists.  Attempts
+    are first reduced to one row per window (first success, amount recovered),
+    a map-side aggregation, before they meet the windows.
+    """
+    recoveries = (
+        auth_tx.filter(
+            F.col("pay_window_id").isNotNull()
+            & ci_equals("operation", "debt_recovery")
+            & ci_equals("resp_type", "ok")
+        )
+        .groupBy(F.col("pay_window_id").alias("pwid"))
+        .agg(F.min("timestmp").alias("recovered_at"), F.sum("amount").alias("recovered"))
+    )
+    windows = pay_window.filter(stage_in("stage", DEBT_STAGES_EVER)).select(
+        "pwid", "oper_id", "open_dttm", F.trunc(F.to_date("open_dttm"), "week").alias("week_start")
+    )
+    days = F.timestamp_diff("SECOND", F.col("open_dttm"), F.col("recovered_at")) / F.lit(86400.0)
+    return (
+        windows.join(recoveries, "pwid", "left")
+        .groupBy("oper_id", "week_start")
+        .agg(
+            F.count("*").alias("debt_windows"),
+            F.count("recovered_at").alias("recovered_windows"),
+            F.coalesce(F.sum("recovered"), F.lit(0)).cast("long").alias("recovered_amount"),
+            F.round(F.avg(days), 3).alias("avg_days_to_recovery"),
+        )
+    )

@@ -95,3 +95,9 @@ def settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tenant_settlement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly share of windows settled in full, in part and not at all, per tenant."""
     return ops.tenant_settlement_rate(Tables(spark, tables_dir).pay_window)
+
+
+def debt_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Debt windows per tenant and week and how many debt recovery runs recovered."""
+    t = Tables(spark, tables_dir)
+    return ops.debt_recovery_rate(t.pay_window, t.auth_tx)
