@@ -142,7 +142,7 @@ def delivery_audit(
         .unionByName(_published(auth_tx, "auth"))
     )
     if keys is not None:
-        wanted = keys.select("oper_id", norm_token("token").alias("token")).distinct()
+        wanted = keys.select("oper_id", norm_token("token").alias("token"))
         tagged = tagged.join(wanted, ["oper_id", "token"], "left_semi")
 
     def flag(source: str):
@@ -217,7 +217,7 @@ def window_clearing_reconciliation(
     Paid windows get two days of grace before ``as_of``.
     """
     grace = F.date_sub(F.to_date(to_ts(as_of)), 2)
-    items_windows = clearing_item.select(F.col("paywindow_id").alias("pwid")).distinct()
+    items_windows = clearing_item.select(F.col("paywindow_id").alias("pwid"))
     not_cleared = (
         pay_window.filter(
             ci_equals("stage", "closed")
@@ -274,7 +274,8 @@ def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
         by_parent[slot] = refs if slot not in by_parent else by_parent[slot].unionByName(refs)
     out = None
     for (parent, parent_col), refs in by_parent.items():
-        keys = tables[parent].select(F.col(parent_col).cast("string").alias("value")).distinct()
+        # An anti-join needs no distinct parent keys: repeats cannot add rows.
+        keys = tables[parent].select(F.col(parent_col).cast("string").alias("value"))
         missing = refs.join(keys, "value", "left_anti").select("relation", "child_key", "value")
         out = missing if out is None else out.unionByName(missing)
     return out
