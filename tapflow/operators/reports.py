@@ -65,16 +65,17 @@ def debt_report(
     pay_window: DataFrame,
     card_token: DataFrame,
     tap: DataFrame,
-    oper_id: int,
+    oper_id: int | None,
     since,
+    with_tenant: bool = False,
 ) -> DataFrame:
-    """Daily debt report of one tenant, without the total.
+    """Daily debt report of one tenant (all tenants when ``oper_id`` is None), without the total.
 
     One row per debt window times each card row with its token (any tenant).
     ``amount`` is ``amount_to_settle / 100`` rounded half up.  ``SERV_DAT`` is
     the terminal date of the opening tap; ``SUCCESFULL_CLEARING_IN_PAST`` tells
     whether the card ever paid a window of the tenant; ``TAP_PWID`` whether the
-    window holds one tap.
+    window holds one tap.  ``with_tenant`` appends the window's ``oper_id``.
     """
     windows = debt_windows(pay_window, since, oper_id).select(
         "pwid", "oper_id", norm_token("token").alias("token"), "stage", "brand_proc",
@@ -112,22 +113,27 @@ def debt_report(
         "pwid",
         "open_dttm",
         "card_id",
+        *(["oper_id"] if with_tenant else []),
     )
 
 
-def debt_report_total(report: DataFrame) -> DataFrame:
+def debt_report_total(report: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``total_amount_in_debt``: the sum of ``amount`` as text, on one row.
 
     The row is the one of the latest-opened window (ties: highest ``pwid``,
     then highest card id).  The total is a one-row aggregate joined back on
     the chosen row's key, so the report is never gathered into one partition.
-    The helper column ``card_id`` is dropped.
+    With ``by`` (for example ``("oper_id",)``) there is one total per group,
+    an aggregate with one row per group.  The helper column ``card_id`` is
+    dropped.
     """
     tie = [F.col("open_dttm"), F.col("pwid"), F.coalesce(F.col("card_id"), F.lit(-1))]
-    best = report.agg(
+    grouped = report.groupBy(*by) if by else report.groupBy()
+    best = grouped.agg(
         F.sum("amount").cast("long").cast("string").alias("total_amount_in_debt"),
         F.max(F.struct(*[t.alias(f"k{i}") for i, t in enumerate(tie)])).alias("best"),
     ).select(
+        *[F.col(c).alias(f"__g_{c}") for c in by],
         "total_amount_in_debt",
         *[F.col(f"best.k{i}").alias(f"__b{i}") for i in range(len(tie))],
     ).filter(F.col("__b0").isNotNull())
@@ -137,6 +143,9 @@ def debt_report_total(report: DataFrame) -> DataFrame:
         & (F.col("__r1") == F.col("__b1"))
         & (F.col("__r2") == F.col("__b2"))
     )
+    for c in by:
+        cond = cond & (F.col(c) == F.col(f"__g_{c}"))
+    # One row per group (per tenant at most): bounded by the number of tenants.
     out = keyed.join(F.broadcast(best), cond, "left")
     cols = [c for c in report.columns if c != "card_id"]
     at = cols.index("TAP_PWID") + 1

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapflow.operators import reports as ops
 from tapflow.plans import defaults as d
 from tapflow.session import work_root
-from tapflow.sinks import csv_report_sink
+from tapflow.sinks import csv_report_sink, csv_report_sink_by
 from tapflow.sources import Tables, csv_report_source
 
 def reports_root(spark: SparkSession) -> str:
@@ -48,6 +48,31 @@ def debt_report_daily(
     return report
 
 
+def debt_reports_all_tenants(
+    spark: SparkSession,
+    tables_dir: str,
+    since=d.SINCE,
+    report_date=d.REPORT_DATE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The daily debt report of every tenant in one job, one dated CSV per tenant.
+
+    Each tenant's report has its own total row.  Returns all reports with
+    their ``oper_id``.
+    """
+    t = Tables(spark, tables_dir)
+    report = ops.debt_report_total(
+        ops.debt_report(t.pay_window, t.card_token, t.tap, None, since, with_tenant=True),
+        by=("oper_id",),
+    )
+    columns = [c for c in report.columns if c != "oper_id"]
+    header = [ops.TOTAL_HEADER if c == "total_amount_in_debt" else c for c in columns]
+    path = f"{out_dir or reports_root(spark) + '/debt_all'}/debt_report_{report_date}.csv"
+    csv_report_sink_by(report, path, "oper_id", ops.report_order(*DEBT_REPORT_ORDER),
+                       header=header, columns=columns)
+    return report
+
+
 def report_csv_readback(
     spark: SparkSession,
     tables_dir: str,
@@ -118,6 +143,7 @@ def debt_by_tenant(spark: SparkSession, tables_dir: str, since=d.SINCE) -> DataF
 
 __all__ = [
     "daily_transaction_report",
+    "debt_reports_all_tenants",
     "debt_ageing",
     "debt_auth_report_daily",
     "debt_by_tenant",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tapflow.sinks.csv_report import csv_line, csv_report_sink
+from tapflow.sinks.csv_report import csv_line, csv_report_sink, csv_report_sink_by
 from tapflow.sinks.snapshots import commit, current_versions, read_current, write_version
 
 
@@ -38,6 +38,7 @@ __all__ = [
     "commit",
     "csv_line",
     "csv_report_sink",
+    "csv_report_sink_by",
     "current_versions",
     "log_archive_sink",
     "read_current",

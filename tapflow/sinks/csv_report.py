@@ -88,3 +88,46 @@ def csv_report_sink(
         .text(path)
     )
     return path
+
+
+def csv_report_sink_by(
+    df: DataFrame,
+    path: str,
+    partition_col: str,
+    order_by: list[tuple[Column, str]],
+    header: list[str] | None = None,
+    sep: str = ",",
+    columns: list[str] | None = None,
+) -> str:
+    """Write one CSV file per value of ``partition_col`` (folder ``<col>=<value>``).
+
+    Each file starts with the header; rows follow in ``order_by`` order.  All
+    rows of one value meet in one task, which is what one file per value
+    means; different values are written in parallel.
+    """
+    columns = columns or [c for c in df.columns if c != partition_col]
+    names = header or columns
+    header_line = sep.join('"' + n.replace('"', '""') + '"' for n in names)
+    rows = df.select(
+        F.col(partition_col).alias("__p"),
+        F.lit(1).alias("__part"),
+        *[c.alias(f"__o{i}") for i, (c, _) in enumerate(order_by)],
+        csv_line(df.select(*[F.col(f"`{c}`") for c in columns]), sep).alias("line"),
+    )
+    heads = df.select(F.col(partition_col).alias("__p")).distinct().select(
+        "__p", F.lit(0).alias("__part"),
+        *[F.lit(None).cast(rows.schema[f"__o{i}"].dataType).alias(f"__o{i}") for i in range(len(order_by))],
+        F.lit(header_line).alias("line"),
+    )
+    (
+        heads.unionByName(rows)
+        .repartition("__p")
+        .sortWithinPartitions(
+            "__p", "__part", *[getattr(F, direction)(f"__o{i}") for i, (_, direction) in enumerate(order_by)]
+        )
+        .select(F.col("__p").alias(partition_col), "line")
+        .write.mode("overwrite")
+        .partitionBy(partition_col)
+        .text(path)
+    )
+    return path

@@ -130,3 +130,24 @@ def test_daily_transaction_file_is_replaced_on_rerun(spark, tables_dir, scratch)
 
     times = [row[7] for row in csv.reader(lines[1:])]
     assert times == sorted(times, reverse=True)
+
+
+def test_all_tenant_reports_one_file_each_with_its_total(spark, tables_dir, scratch):
+    import csv
+    import glob
+
+    from tapflow.plans import reports as jobs
+
+    report = jobs.debt_reports_all_tenants(spark, tables_dir, out_dir=scratch)
+    tenants = {r["oper_id"] for r in report.select("oper_id").distinct().collect()}
+    folders = glob.glob(f"{scratch}/debt_report_*.csv/oper_id=*")
+    assert {int(f.rsplit("=", 1)[1]) for f in folders} == tenants
+    for folder in folders:
+        files = glob.glob(f"{folder}/part-*")
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as handle:
+            lines = list(csv.reader(handle))
+        assert lines[0][0] == "token" and "Total amount in debt" in lines[0]
+        totals = [row[11] for row in lines[1:] if row[11] != ""]
+        assert len(totals) == 1
+        assert int(totals[0]) == sum(int(row[2]) for row in lines[1:])
