@@ -352,7 +352,7 @@ def clearing_findings(clearing: DataFrame, group_clearing: DataFrame, active: Da
         F.when(F.coalesce("s", F.lit(0)) == 2, "critical").otherwise("ok").alias("outcome"),
         F.coalesce("s", F.lit(0)).cast("int").alias("severity"),
     )
-    return findings.unionByName(status)
+    return findings.unionByName(status).select(*FINDING_COLUMNS)
 
 
 def failing_status(findings: DataFrame, condition: Column) -> DataFrame:
