@@ -67,6 +67,24 @@ def to_ts(value) -> Column:
     return F.to_timestamp_ntz(F.lit(str(value)))
 
 
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_as_instant(c: str | Column) -> Column:
+    """A zone-less time as the instant with the same UTC wall clock (any session zone).
+
+    Streaming watermarks need instants (``TIMESTAMP``); windows over these
+    instants align with the zone-less hours.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col(c)))
+
+
+def instant_as_ntz(c: str | Column) -> Column:
+    """The inverse of ``ntz_as_instant``: an instant back as a zone-less UTC wall clock."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), _epoch_ntz())
+
+
 def to_date_lit(value) -> Column:
     if isinstance(value, Column):
         return value

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from tapflow.functions.columns import ci_equals, norm_token
+from tapflow.functions.columns import ci_equals, instant_as_ntz, norm_token, ntz_as_instant
 from tapflow.operators import monitors
 from tapflow.plans import defaults as d
 from tapflow.schemas import TABLES
@@ -57,6 +57,22 @@ def active_query(spark: SparkSession, job: str, checkpoint: str) -> StreamingQue
     return next((q for q in spark.streams.active if q.name == name), None)
 
 
+def _event_time(df: DataFrame, watermark: str | None) -> tuple[DataFrame, str]:
+    """The column to window on: ``timestmp`` itself, or its instant under a watermark.
+
+    Watermarks need instants, so with one the zone-less time is read as a UTC
+    instant (``__event``) and window bounds are turned back into zone-less
+    times afterwards; without one every row counts and ``timestmp`` is used.
+    """
+    if not watermark:
+        return df, "timestmp"
+    return df.withColumn("__event", ntz_as_instant("timestmp")).withWatermark("__event", watermark), "__event"
+
+
+def _bound(c: str, event: str):
+    return F.col(c) if event == "timestmp" else instant_as_ntz(F.col(c))
+
+
 def _run(df: DataFrame, handler: Callable, checkpoint: str, mode: str, trigger: str,
          name: str) -> None:
     writer = (
@@ -92,18 +108,16 @@ def auth_outcome_stream(spark: SparkSession, tables_dir: str, checkpoint: str |
                         trigger: str = "availableNow", watermark: str | None = None) -> DataFrame:
     """Hourly counts of authorization outcomes per tenant, kept in a keyed table."""
     checkpoint, output = _locations(spark, "auth_outcome_stream", checkpoint, output)
-    attempts = stream_table(spark, "auth_tx", tables_dir, glob)
-    if watermark:
-        attempts = attempts.withWatermark("timestmp", watermark)
+    attempts, event = _event_time(stream_table(spark, "auth_tx", tables_dir, glob), watermark)
     kind = F.upper(F.col("resp_type"))
-    counts = attempts.groupBy(F.window("timestmp", "1 hour").alias("w"), "oper_id").agg(
+    counts = attempts.groupBy(F.window(event, "1 hour").alias("w"), "oper_id").agg(
         F.count("*").alias("attempts"),
         F.count_if(kind == "OK").alias("approved"),
         F.count_if(kind == "DECLINED").alias("declined"),
         F.count_if(kind == "TEMP_FAIL").alias("temp_failed"),
         F.count_if(kind.isNull() | ~kind.isin("OK", "DECLINED", "TEMP_FAIL")).alias("other"),
-    ).select(F.col("w.start").alias("hour_start"), "oper_id", "attempts", "approved", "declined",
-             "temp_failed", "other")
+    ).select(_bound("w.start", event).alias("hour_start"), "oper_id", "attempts", "approved",
+             "declined", "temp_failed", "other")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_keyed(batch, batch_id, output, ["hour_start", "oper_id"])
@@ -130,12 +144,11 @@ def temp_fail_stream(spark: SparkSession, tables_dir: str, checkpoint: str | Non
     attempts = stream_table(spark, "auth_tx", tables_dir, glob).filter(
         ci_equals("resp_type", "temp_fail")
     ).join(tenants, "oper_id", "left_semi")
-    if watermark:
-        attempts = attempts.withWatermark("timestmp", watermark)
+    attempts, event = _event_time(attempts, watermark)
     counts = attempts.groupBy(
-        F.window("timestmp", window, slide).alias("w"), "oper_id", "resp_code"
+        F.window(event, window, slide).alias("w"), "oper_id", "resp_code"
     ).agg(F.count("*").alias("failures")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "oper_id",
+        _bound("w.start", event).alias("window_start"), _bound("w.end", event).alias("window_end"), "oper_id",
         "resp_code", "failures", (F.col("failures") > F.lit(threshold)).alias("flagged"),
     )
 

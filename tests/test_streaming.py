@@ -138,3 +138,41 @@ def test_clearing_check_reruns_without_new_rows_on_heartbeat(spark, scratch, tab
 
     t = Tables(spark, tables_dir)
     assert rows(findings) == rows(monitors.clearing_status(t.monitor_rule, t.clearing_day, defaults.AS_OF))
+
+
+def test_watermark_drops_rows_far_behind_and_default_counts_all(spark, scratch, tables_dir):
+    import datetime as dt
+
+    import pyarrow.compute as pc
+
+    table = pq.read_table(os.path.join(tables_dir, "auth_tx.parquet"))
+    cut = dt.datetime(2024, 4, 20)
+    recent = table.filter(pc.greater_equal(table["timestmp"], cut))
+    old = table.filter(pc.less(table["timestmp"], dt.datetime(2024, 4, 10)))
+    results = {}
+    for label, watermark in (("bounded", "1 hour"), ("all", None)):
+        src = f"{scratch}/{label}"
+        os.makedirs(src)
+        pq.write_table(recent, os.path.join(src, "auth_tx-0.parquet"))
+        kw = dict(checkpoint=f"{scratch}/{label}-ck", output=f"{scratch}/{label}-out", glob="auth_tx-*.parquet",
+                  watermark=watermark)
+        streaming.auth_outcome_stream(spark, src, **kw)
+        pq.write_table(old, os.path.join(src, "auth_tx-1.parquet"))
+        out = streaming.auth_outcome_stream(spark, src, **kw)
+        results[label] = out.agg(F.sum("attempts")).first()[0]
+    assert results["bounded"] == recent.num_rows
+    assert results["all"] == recent.num_rows + old.num_rows
+
+
+def test_generous_watermark_changes_nothing_even_off_utc(spark, scratch, tables_dir):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    pq.write_table(pq.read_table(os.path.join(tables_dir, "auth_tx.parquet")), os.path.join(src, "auth_tx.parquet"))
+    plain = rows(streaming.auth_outcome_stream(spark, src, checkpoint=f"{scratch}/a", output=f"{scratch}/ao"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        marked = rows(streaming.auth_outcome_stream(spark, src, checkpoint=f"{scratch}/b", output=f"{scratch}/bo",
+                                                    watermark="1000 days"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert marked == plain
