@@ -71,13 +71,36 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, from its parts.
+
+    Built from the date and the clock fields, so no session time zone is
+    consulted: a wall-clock time that a daylight-saving change skips in the
+    session's zone keeps its value.
+    """
+    c = col(c)
+    days = F.unix_date(F.to_date(c)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def micros_between(earlier: str | Column, later: str | Column) -> Column:
+    """Exact zone-free difference ``later - earlier`` in microseconds."""
+    return epoch_micros(later) - epoch_micros(earlier)
+
+
 def ntz_as_instant(c: str | Column) -> Column:
     """A zone-less time as the instant with the same UTC wall clock (any session zone).
 
     Streaming watermarks need instants (``TIMESTAMP``); windows over these
     instants align with the zone-less hours.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col(c)))
+    return F.timestamp_micros(epoch_micros(c))
 
 
 def instant_as_ntz(c: str | Column) -> Column:

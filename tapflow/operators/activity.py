@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapflow.functions.columns import as_datetime, ci_equals, norm_token, to_ts
+from tapflow.functions.columns import as_datetime, ci_equals, micros_between, norm_token, to_ts
 
 
 def delay_micros(later: str, earlier: str) -> Column:
     """Exact difference of two zone-less timestamps in microseconds (no time zone involved)."""
-    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later))
+    return micros_between(earlier, later)
 
 
 def tenant_daily_activity(tap: DataFrame, pay_window: DataFrame, auth_tx: DataFrame) -> DataFrame:
@@ -215,13 +215,13 @@ def terminal_uptime(tap: DataFrame) -> DataFrame:
             F.count("*").alias("taps"),
             F.min("server_dttm").alias("first"),
             F.max("server_dttm").alias("last"),
-            F.max(F.timestamp_diff("MICROSECOND", F.col("__prev"), F.col("server_dttm"))).alias("inner_gap"),
+            F.max(micros_between("__prev", "server_dttm")).alias("inner_gap"),
         )
     )
     across = Window.partitionBy("term_id", "day").orderBy("minute_of_day")
     gaps = buckets.withColumn(
         "outer_gap",
-        F.timestamp_diff("MICROSECOND", F.lag("last").over(across), F.col("first")),
+        micros_between(F.lag("last").over(across), F.col("first")),
     )
     return gaps.groupBy("term_id", "day").agg(
         F.sum("taps").cast("long").alias("taps"),

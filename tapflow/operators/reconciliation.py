@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapflow.functions.columns import (
     DEBT_REPORT_STAGES,
+    micros_between,
     ci_equals,
     first_row_by,
     norm_token,
@@ -407,7 +408,7 @@ def debt_recovery_rate(pay_window: DataFrame, auth_tx: DataFrame) -> DataFrame:
     windows = pay_window.filter(stage_in("stage", DEBT_STAGES_EVER)).select(
         "pwid", "oper_id", "open_dttm", F.trunc(F.to_date("open_dttm"), "week").alias("week_start")
     )
-    days = F.timestamp_diff("SECOND", F.col("open_dttm"), F.col("recovered_at")) / F.lit(86400.0)
+    days = (micros_between("open_dttm", "recovered_at") / F.lit(1_000_000)).cast("long") / F.lit(86400.0)
     return (
         windows.join(recoveries, "pwid", "left")
         .groupBy("oper_id", "week_start")

@@ -13,6 +13,6 @@ w AS (
 )
 SELECT w.oper_id, w.week_start, count(*) AS debt_windows, count(r.recovered_at) AS recovered_windows,
        CAST(coalesce(sum(r.recovered), 0) AS BIGINT) AS recovered_amount,
-       round(avg(date_diff('second', w.open_dttm, r.recovered_at) / 86400.0), 3) AS avg_days_to_recovery
+       round(avg(trunc((epoch_us(r.recovered_at) - epoch_us(w.open_dttm)) / 1000000.0) / 86400.0), 3) AS avg_days_to_recovery
 FROM w LEFT JOIN r USING (pwid)
 GROUP BY w.oper_id, w.week_start

@@ -151,6 +151,9 @@ def test_zone_less_times_ignore_the_session_time_zone(spark, scratch):
                                      "term_dttm": ts("2024-03-31 01:30:00")}])
         late = activity.late_tap_uploads(taps).first()
         assert late["max_delay_seconds"] == 7200 and late["late_taps"] == 1
+        in_gap = frame(spark, "tap", [{"tapid": "g", "oper_id": 1, "server_dttm": ts("2024-03-31 03:45:00"),
+                                       "term_dttm": ts("2024-03-31 02:15:00")}])
+        assert activity.late_tap_uploads(in_gap).first()["max_delay_seconds"] == 5400
         lines = spark.createDataFrame([("h/worker-2024-03-31.0.log.gz", 1, "2024-03-31 02:30:00,250 INFO x")],
                                       "log_file string, line_no long, line string")
         out = lg.log_time_slice(lines, "2024-03-31 02:00:00", "2024-03-31 03:00:00").first()
