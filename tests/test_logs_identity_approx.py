@@ -184,3 +184,34 @@ def test_identity_groups_long_chain_converges_quickly(spark):
     taps += [{"tapid": f"y{i}", "oper_id": 1, "token": f"c{i:03d}", "par": f"r{(i + 1) // 2}"} for i in range(1, 63, 2)]
     out = identity.card_identity_groups(frame(spark, "card_token", cards), frame(spark, "tap", taps)).collect()
     assert {(r["group_id"], r["group_size"]) for r in out} == {("c000", 64)}
+
+
+def test_replay_keys_per_topic_match_brute_force(spark, tables_dir):
+    import os
+
+    import duckdb
+
+    from tapflow.plans import logs as log_jobs
+
+    out = log_jobs.replay_export(spark, tables_dir, oper_ids=(11, 13))
+    got = {}
+    for r in out.select("topic", "key").collect():
+        got.setdefault(r["topic"], []).append(r["key"])
+    con = duckdb.connect()
+    for name in ("transit_operator", "card_token", "tap", "pay_window", "auth_tx", "clearing_day", "clearing_item"):
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name + '.parquet')}')")
+    rng = "BETWEEN TIMESTAMP '2024-04-01 00:00:00' AND TIMESTAMP '2024-04-14 23:59:59'"
+    days = "BETWEEN DATE '2024-04-01' AND DATE '2024-04-14'"
+    want_sql = {
+        "operator": "SELECT CAST(oper_id AS VARCHAR) FROM transit_operator WHERE oper_id IN (11, 13)",
+        "token": "SELECT CAST(id AS VARCHAR) FROM card_token WHERE oper_id IN (11, 13)",
+        "terminal": f"SELECT DISTINCT term_id FROM tap WHERE oper_id IN (11, 13) AND server_dttm {rng} AND term_id IS NOT NULL",
+        "tap": f"SELECT DISTINCT tapid FROM tap WHERE oper_id IN (11, 13) AND server_dttm {rng}",
+        "pay_window": f"SELECT CAST(pwid AS VARCHAR) FROM pay_window WHERE oper_id IN (11, 13) AND open_dttm {rng}",
+        "auth_tx": f"SELECT uuid FROM auth_tx WHERE oper_id IN (11, 13) AND timestmp {rng}",
+        "clearing_day": f"SELECT cld_id FROM clearing_day WHERE oper_id IN (11, 13) AND business_date {days}",
+        "clearing_item": f"SELECT cldi_id FROM clearing_item WHERE business_date {days} AND clearing_day_id IN "
+                         "(SELECT cld_id FROM clearing_day WHERE oper_id IN (11, 13))",
+    }
+    for topic, sql in want_sql.items():
+        assert sorted(got.get(topic, [])) == sorted(r[0] for r in con.sql(sql).fetchall()), topic
