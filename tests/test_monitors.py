@@ -151,3 +151,23 @@ def test_alert_summary_lists_and_status(spark):
     assert row["backlog"] == []
     assert row["active_clearing"] == ["S1"] and row["active_payment"] == ["S1"]
     assert row["status"] == 2
+
+
+def test_clearing_monitor_is_its_parts_plus_status(spark, tables_dir):
+    from tapflow.plans import monitors as jobs
+
+    out = jobs.clearing_monitor(spark, tables_dir).collect()
+    by_check = {}
+    for r in out:
+        by_check.setdefault(r["check"], []).append(r)
+    direct = jobs.clearing_status(spark, tables_dir).collect()
+    group = jobs.group_clearing_status(spark, tables_dir).collect()
+    active = jobs.active_clearings(spark, tables_dir).collect()
+    assert sorted((r["code"], r["leg"], r["outcome"]) for r in by_check["clearing"]) == \
+        sorted((r["code"], r["leg"], r["outcome"]) for r in direct)
+    assert sorted((r["section"], r["oper_id"], r["leg"]) for r in by_check["group_clearing"]) == \
+        sorted((r["section"], r["oper_id"], r["leg"]) for r in group)
+    assert len(by_check.get("active_clearing", [])) == len(active)
+    status = by_check["status"]
+    failing = any(r["outcome"] in ("missing", "failed") for r in direct + group)
+    assert len(status) == 1 and status[0]["severity"] == (2 if failing else 0)
