@@ -1,16 +1,7 @@
 """Card identity groups: tokens linked through shared account references.
 
-The graph is bipartite: tokens on one side, account references on the
-other, one edge per distinct ``(token, reference)``.  Groups are connected
-components, found by min-label propagation: every token starts with its own
-label, each round a reference takes the smallest label of its tokens and a
-token the smallest label of its references, then every token jumps to its
-label's label (pointer jumping), which halves long chains each round so the
-number of rounds grows with the logarithm of a group's diameter rather than
-the diameter.  Each round is joins and aggregations that combine map-side,
-so a reference shared by a very large number of tokens is reduced before its
-shuffle; rounds stop when no label changes.  Each round's labels are written as a reliable checkpoint, which
-cuts the lineage and lets a lost executor resume from the last round.
+The graph is bipartite: tokens on one side, account references on the other,
+one edge per distinct ``(token, reference)``.  Groups are its connected components.
 """
 
 from __future__ import annotations
@@ -19,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import norm_token
-from tapflow.session import checkpoint_df
+from tapflow.operators.components import connected_components
 
 
 def reference_edges(card_token: DataFrame, tap: DataFrame) -> DataFrame:
@@ -33,30 +24,19 @@ def reference_edges(card_token: DataFrame, tap: DataFrame) -> DataFrame:
     return edges(card_token, "par_reader").unionByName(edges(tap, "par")).distinct()
 
 
-def connected_tokens(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_tokens(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(token, label)``: the smallest token reachable from each token."""
-    labels = nodes.select("token", F.col("token").alias("label"))
-    edges = checkpoint_df(edges)
-    for _ in range(max_rounds):
-        ref_label = edges.join(labels, "token").groupBy("ref").agg(F.min("label").alias("rl"))
-        via_refs = edges.join(ref_label, "ref").groupBy("token").agg(F.min("rl").alias("nl"))
-        spread = labels.join(via_refs, "token", "left").select(
-            "token", "label", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("l1"),
-        )
-        hops = spread.select(F.col("token").alias("l1"), F.col("l1").alias("l2"))
-        nxt = spread.join(hops, "l1", "left").select(
-            "token",
-            F.least(F.col("l1"), F.coalesce(F.col("l2"), F.col("l1"))).alias("__new"),
-            "label",
-        ).select(
-            "token", F.col("__new").alias("label"), (F.col("__new") < F.col("label")).alias("__moved")
-        )
-        nxt = checkpoint_df(nxt)
-        moved = nxt.filter(F.col("__moved")).limit(1).count()
-        labels = nxt.drop("__moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"identity groups did not converge in {max_rounds} rounds")
+    links = edges.select(
+        F.concat(F.lit("t"), "token").alias("token"), F.concat(F.lit("u"), "ref").alias("ref")
+    )
+    # The prefixes keep both kinds of node apart and let tokens sort first, so
+    # the smallest node of a component is a token.
+    found = (
+        connected_components(links, "token", "ref")
+        .filter(F.col("node").startswith("t"))
+        .select(F.substring("node", 2, 1 << 30).alias("token"), F.substring("component", 2, 1 << 30).alias("found"))
+    )
+    return nodes.join(found, "token", "left").select("token", F.coalesce("found", "token").alias("label"))
 
 
 def card_identity_groups(card_token: DataFrame, tap: DataFrame) -> DataFrame:

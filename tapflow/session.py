@@ -116,3 +116,14 @@ def checkpoint_df(df):
             work_root(df.sparkSession) + "/rdd-checkpoints"
         )
     return df.checkpoint(eager=True)
+
+
+def stored_df(df, job: str):
+    """Write ``df`` once to a new folder of the work root and read it back.
+
+    For intermediate results that several later steps read: they are computed
+    once, the lineage ends at the files, and a lost executor costs only a reread.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
