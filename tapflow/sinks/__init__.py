@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tapflow.sinks.csv_report import csv_line, csv_report_sink, csv_report_sink_by
-from tapflow.sinks.snapshots import commit, current_versions, read_current, write_version
+from tapflow.sinks.snapshots import commit, current_or_empty, current_versions, read_current, write_version
 
 
 def log_archive_sink(lines: DataFrame, path: str, order_by: list[str]) -> str:
@@ -39,6 +39,7 @@ __all__ = [
     "csv_line",
     "csv_report_sink",
     "csv_report_sink_by",
+    "current_or_empty",
     "current_versions",
     "log_archive_sink",
     "read_current",

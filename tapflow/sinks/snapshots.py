@@ -44,15 +44,15 @@ def write_version(
     return path
 
 
-def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> str:
+def commit(spark: SparkSession, root: str, versions: dict[str, str | None]) -> str:
     """Make the given table versions current in one step; returns the commit id.
 
     The commit record names every table of the root: the given versions and,
-    for the other tables, the versions current before.  One writer per root
-    is assumed (a job switches its tables after writing all of them).
+    for the other tables, the versions current before; None takes a table out.
+    One writer per root is assumed (a job switches its tables after writing all of them).
     """
     commit_id = new_version_id()
-    tables = {**_current_or_empty(spark, root), **versions}
+    tables = {k: v for k, v in {**current_or_empty(spark, root), **versions}.items() if v is not None}
     record = json.dumps({"commit": commit_id, "tables": tables}, sort_keys=True)
     (
         spark.createDataFrame([(record,)], "value string")
@@ -63,7 +63,8 @@ def commit(spark: SparkSession, root: str, versions: dict[str, str]) -> str:
     return commit_id
 
 
-def _current_or_empty(spark: SparkSession, root: str) -> dict[str, str]:
+def current_or_empty(spark: SparkSession, root: str) -> dict[str, str]:
+    """The current versions, or none before the first commit."""
     try:
         return current_versions(spark, root)
     except Exception as exc:
@@ -73,14 +74,11 @@ def _current_or_empty(spark: SparkSession, root: str) -> dict[str, str]:
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """The table paths named by the latest commit under ``root``."""
-    log = spark.read.text(f"{root.rstrip('/')}/_commits/*")
-    latest = log.select(
-        F.get_json_object("value", "$.commit").alias("commit"), "value"
-    ).orderBy(F.desc("commit")).first()
-    if latest is None:
-        return {}
-    return json.loads(latest["value"])["tables"]
+    """The table paths named by the latest commit under ``root``; only that commit is read."""
+    # Without its content column this source lists the files and opens none.
+    commits = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/_commits/*")
+    latest = commits.agg(F.max("path")).first()[0]
+    return json.loads(spark.read.text(latest).first()["value"])["tables"] if latest else {}
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:

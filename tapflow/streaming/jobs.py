@@ -31,7 +31,8 @@ from tapflow.plans import defaults as d
 from tapflow.schemas import TABLES
 from tapflow.session import new_run_dir
 from tapflow.sources import table_source
-from tapflow.streaming.state import append_once, read_keyed, replace_version, upsert_keyed
+from tapflow.sinks.snapshots import new_version_id
+from tapflow.streaming.state import append_once, batch_version, read_keyed, replace_version, upsert_keyed
 
 TAP_COLUMNS = ("tapid", "oper_id", "term_id", "token", "par", "masked_pan", "server_dttm",
                "term_dttm", "kafka_send_status")
@@ -39,11 +40,18 @@ TAP_COLUMNS = ("tapid", "oper_id", "term_id", "token", "par", "masked_pan", "ser
 
 def stream_table(spark: SparkSession, name: str, source_dir: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files of table ``name`` arriving in ``source_dir`` as a stream."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", glob or f"{name}.parquet")
+    """Files of table ``name`` arriving in ``source_dir`` as a stream.
+
+    They are the file ``<name>.parquet``, the files in a folder of that name, or with ``glob``
+    the files in ``source_dir`` whose names match it.
+    """
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(source_dir)
+    # As a pattern the path may name a file or a folder, and may not exist yet.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def query_name(job: str, checkpoint: str) -> str:
@@ -167,6 +175,8 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
                            heartbeat: bool = False) -> DataFrame:
     """Latest stage of every clearing run, and the clearing check re-evaluated per batch.
 
+    A run that stops when all has been read ends with one more evaluation, so
+    a leg that is missing at ``as_of`` is reported without any new row.
     ``as_of`` may be a callable returning the check time of each batch (the
     clock of a continuous run).  With ``heartbeat`` (continuous runs only) a
     rate source feeds one empty tick per second, so the check also runs when
@@ -176,30 +186,37 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
         raise ValueError("a heartbeat needs a processing-time trigger such as '1 minute'")
     checkpoint, output = _locations(spark, "clearing_status_stream", checkpoint, output)
     rules = table_source(spark, "monitor_rule", tables_dir)
-    changes = stream_table(spark, "clearing_day", tables_dir, glob)
+    arrival = ("file_modification_time", "file_path", "row_index")
+    changes = stream_table(spark, "clearing_day", tables_dir, glob).select(
+        "*", F.struct(*[F.col(f"_metadata.{a}") for a in arrival]).alias("__arrival")
+    )
     if heartbeat:
         ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in TABLES["clearing_day"].fields],
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in changes.schema.fields],
         )
         changes = changes.unionByName(ticks)
     state_root, findings_root = f"{output}/latest_stage", f"{output}/findings"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Arrival order inside the batch: a later row of a run replaces an earlier one.
-        rows = batch.filter(F.col("cld_id").isNotNull()).withColumn(
-            "__seq", F.monotonically_increasing_id()
-        )
-        latest = rows.groupBy("cld_id").agg(F.max_by(F.struct(*TABLES["clearing_day"].fieldNames()),
-                                                     "__seq").alias("s")).select("s.*")
-        upsert_keyed(latest, batch_id, state_root, ["cld_id"])
-        state = read_keyed(batch.sparkSession, state_root)
+    def evaluate(version: str) -> None:
+        state = read_keyed(spark, state_root)
         if state is None:
-            state = batch.sparkSession.createDataFrame([], TABLES["clearing_day"])
+            state = spark.createDataFrame([], TABLES["clearing_day"])
         check_time = as_of() if callable(as_of) else as_of
         findings = monitors.clearing_status(rules, state, check_time, strict_codes)
-        replace_version(findings, batch_id, findings_root)
+        replace_version(findings, version, findings_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A row that arrived later replaces an earlier one of the same run.
+        latest = batch.filter(F.col("cld_id").isNotNull()).groupBy("cld_id").agg(
+            F.max_by(F.struct(*TABLES["clearing_day"].fieldNames()), "__arrival").alias("s")
+        ).select("s.*")
+        upsert_keyed(latest, batch_id, state_root, ["cld_id"])
+        if trigger != "availableNow":
+            evaluate(batch_version(batch_id))
 
     _run(changes, handle, checkpoint, "append", trigger, "clearing_status_stream")
+    if trigger == "availableNow":
+        evaluate(new_version_id())
     empty_rules = rules.limit(0)
     schema = monitors.clearing_status(empty_rules, spark.createDataFrame([], TABLES["clearing_day"]),
                                       d.AS_OF).schema

@@ -1,12 +1,12 @@
 """Sinks for streaming jobs: keyed tables upserted per micro-batch, append-once tables.
 
-A keyed table is a sequence of snapshot versions (see ``tapflow.sinks``).
-Every micro-batch writes the next version: the previous rows minus the keys
-the batch touches, plus the batch's rows that are not deletions.  The
-version folder is named by the batch id, so a batch replayed after a failure
-rewrites its own folder, and a batch already committed is skipped: the
-upsert of a batch is idempotent and the checkpoint of the query decides
-which batches are replayed.
+A keyed table is dealt over ``BUCKETS`` folders by the hash of its key.  A
+micro-batch rewrites only the buckets of its keys: their previous rows minus the keys
+of the batch, plus the batch's rows that are not deletions.  One commit (see
+``tapflow.sinks``) then names the new folders, which carry the batch id, and the
+untouched ones.  A batch replayed after a failure rewrites its own folder and a batch
+already committed is skipped, so the checkpoint of the query decides which
+batches are replayed.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapflow.sinks import commit, current_versions, write_version
+from tapflow.session import stored_df
+from tapflow.sinks import commit, current_or_empty, write_version
 
 STATE = "state"
+LAST_BATCH = "last-batch"
+BUCKETS = 32
 
 
 def batch_version(batch_id: int) -> str:
@@ -24,15 +27,10 @@ def batch_version(batch_id: int) -> str:
 
 
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
-    """Current rows of a keyed table, or None before its first batch."""
-    try:
-        versions = current_versions(spark, root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    path = versions.get(STATE)
-    return spark.read.parquet(path) if path else None
+    """Current rows of a keyed or replaced table, or None while it has none."""
+    versions = current_or_empty(spark, root)
+    paths = [path for name, path in versions.items() if name.startswith(STATE)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def upsert_keyed(
@@ -41,22 +39,21 @@ def upsert_keyed(
     """Apply one micro-batch of keyed rows; rows with ``delete`` true remove their key."""
     spark = batch.sparkSession
     version = batch_version(batch_id)
-    try:
-        current_path = current_versions(spark, root).get(STATE, "")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        current_path = ""
-    if current_path.endswith("/" + version):
+    versions = current_or_empty(spark, root)
+    if versions.get(LAST_BATCH) == version:
         return
-    rows = batch.dropDuplicates(keys)
-    keep = rows if delete is None else rows.filter(~F.col(delete)).drop(delete)
-    old = spark.read.parquet(current_path) if current_path else None
-    new = keep if old is None else (
-        old.join(rows.select(*keys), keys, "left_anti").select(*keep.columns).unionByName(keep)
-    )
-    path = write_version(new, root, STATE, version=version)
-    commit(spark, root, {STATE: path})
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("__bucket")
+    rows = stored_df(batch.dropDuplicates(keys).select("*", bucket), "stream_batch")
+    new = rows if delete is None else rows.filter(~F.col(delete)).drop(delete)
+    touched = [f"{STATE}-{r[0]}" for r in rows.select("__bucket").distinct().collect()]
+    stored = [versions[name] for name in touched if name in versions]
+    if stored:
+        old = spark.read.parquet(*stored).select("*", bucket)
+        new = old.join(rows.select(*keys), keys, "left_anti").select(*new.columns).unionByName(new)
+    path = write_version(new.repartition("__bucket"), root, STATE, version=version, partition_by=["__bucket"])
+    filled = spark.read.schema(new.schema).parquet(path).select("__bucket").distinct().collect()
+    paths = {f"{STATE}-{r[0]}": f"{path}/__bucket={r[0]}" for r in filled}
+    commit(spark, root, {**dict.fromkeys(touched), **paths, LAST_BATCH: version})
 
 
 def append_once(batch: DataFrame, table_path: str, key: str, partition_col: str) -> None:
@@ -68,7 +65,7 @@ def append_once(batch: DataFrame, table_path: str, key: str, partition_col: str)
     spark = batch.sparkSession
     rows = batch.dropDuplicates([key])
     try:
-        existing = spark.read.parquet(table_path)
+        existing = spark.read.schema(batch.schema).parquet(table_path)  # files may hold no rows yet
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -80,7 +77,7 @@ def append_once(batch: DataFrame, table_path: str, key: str, partition_col: str)
     rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table_path)
 
 
-def replace_version(df: DataFrame, batch_id: int, root: str) -> None:
-    """Write ``df`` as the whole next version of a table, named by the batch."""
-    path = write_version(df, root, STATE, version=batch_version(batch_id))
+def replace_version(df: DataFrame, version: str, root: str) -> None:
+    """Write ``df`` as the whole next version of a table."""
+    path = write_version(df, root, STATE, version=version)
     commit(df.sparkSession, root, {STATE: path})

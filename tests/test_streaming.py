@@ -176,3 +176,85 @@ def test_generous_watermark_changes_nothing_even_off_utc(spark, scratch, tables_
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert marked == plain
+
+
+def _clearing_source(tables_dir, folder):
+    os.makedirs(f"{folder}/clearing_day.parquet")
+    pq.write_table(pq.read_table(os.path.join(tables_dir, "monitor_rule.parquet")), f"{folder}/monitor_rule.parquet")
+    return pq.read_table(os.path.join(tables_dir, "clearing_day.parquet"))
+
+
+def test_table_as_a_folder_streams_like_a_file(spark, scratch, tables_dir):
+    for name, job in (("auth_tx", streaming.auth_outcome_stream), ("tap", streaming.tap_stream_dedup),
+                      ("stoplist_inc", streaming.denylist_state_stream), ("auth_tx", streaming.temp_fail_stream)):
+        src = f"{scratch}/{job.__name__}"
+        os.makedirs(f"{src}/{name}.parquet")
+        table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
+        for i, at in enumerate((0, table.num_rows // 3)):
+            piece = table.slice(at, table.num_rows // 3 if i == 0 else None)
+            pq.write_table(piece, f"{src}/{name}.parquet/part-{i}.parquet")
+        pq.write_table(pq.read_table(os.path.join(tables_dir, "transit_operator.parquet")), f"{src}/transit_operator.parquet")
+        found = rows(job(spark, src))
+        assert found and found == rows(job(spark, tables_dir))
+
+
+def test_clearing_check_follows_the_clock_without_new_rows(spark, scratch, tables_dir):
+    import datetime as dt
+
+    from tapflow.operators import monitors
+
+    src = f"{scratch}/src"
+    table = _clearing_source(tables_dir, src)
+    pq.write_table(table, f"{src}/clearing_day.parquet/a.parquet")
+    t, seen = Tables(spark, tables_dir), []
+    for as_of in (dt.datetime(2024, 4, 15, 12), dt.datetime(2024, 5, 20, 12)):
+        out = rows(streaming.clearing_status_stream(spark, src, checkpoint=f"{scratch}/ck", output=f"{scratch}/out", as_of=as_of))
+        assert out == rows(monitors.clearing_status(t.monitor_rule, t.clearing_day, as_of))
+        seen.append(out)
+    assert seen[0] != seen[1]
+
+
+def test_newer_file_of_one_batch_wins_whatever_its_name(spark, scratch, tables_dir):
+    import pyarrow as pa
+
+    from tapflow.streaming.state import read_keyed
+
+    src = f"{scratch}/src"
+    table = _clearing_source(tables_dir, src).slice(0, 40)
+    stage = table.schema.get_field_index("clearing_stage")
+    for name, text, at in (("z", "Open", 1_000_000_000), ("a", "Closed", 1_000_000_060)):
+        path = f"{src}/clearing_day.parquet/{name}.parquet"
+        pq.write_table(table.set_column(stage, "clearing_stage", pa.array([text] * 40)), path)
+        os.utime(path, (at, at))
+    streaming.clearing_status_stream(spark, src, checkpoint=f"{scratch}/ck", output=f"{scratch}/out")
+    state = read_keyed(spark, f"{scratch}/out/latest_stage").collect()
+    assert len(state) == 40 and {r["clearing_stage"] for r in state} == {"Closed"}
+
+
+def test_only_buckets_of_a_batch_are_rewritten(spark, scratch):
+    from tapflow.sinks import current_versions
+    from tapflow.streaming.state import read_keyed, upsert_keyed
+
+    root = f"{scratch}/keyed"
+    upsert_keyed(spark.createDataFrame([(i, "a", False) for i in range(300)], "k long, v string, gone boolean"), 0, root, ["k"], "gone")
+    before = current_versions(spark, root)
+    change = spark.createDataFrame([(5, "b", False), (6, "b", True)], "k long, v string, gone boolean")
+    upsert_keyed(change, 1, root, ["k"], "gone")
+    upsert_keyed(change, 1, root, ["k"], "gone")
+    after = current_versions(spark, root)
+    assert 1 <= sum(after.get(name) != path for name, path in before.items() if name != "last-batch") <= 2
+    expected = {i: "b" if i == 5 else "a" for i in range(300) if i != 6}
+    assert {r["k"]: r["v"] for r in read_keyed(spark, root).collect()} == expected
+    upsert_keyed(spark.createDataFrame([(i, "", True) for i in range(300)], "k long, v string, gone boolean"), 2, root, ["k"], "gone")
+    assert read_keyed(spark, root) is None
+
+
+def test_tap_dedup_goes_on_after_a_file_without_rows(spark, scratch, tables_dir):
+    src = f"{scratch}/src"
+    os.makedirs(f"{src}/tap.parquet")
+    table = pq.read_table(os.path.join(tables_dir, "tap.parquet")).slice(0, 30)
+    where = {"checkpoint": f"{scratch}/ck", "output": f"{scratch}/out"}
+    pq.write_table(table.slice(0, 0), f"{src}/tap.parquet/0.parquet")
+    assert streaming.tap_stream_dedup(spark, src, **where).count() == 0
+    pq.write_table(table, f"{src}/tap.parquet/1.parquet")
+    assert streaming.tap_stream_dedup(spark, src, **where).count() == len(set(table["tapid"].to_pylist()))
