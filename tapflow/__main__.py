@@ -2,15 +2,16 @@
 
     python -m tapflow JOB TABLES_DIR [name=value ...] [--out PATH] [--show N]
 
-Parameters are passed to the job as keyword arguments; values that look like
-integers stay integers, comma lists become tuples, everything else is text
-(times and dates are accepted as ISO text).  The result is written as Parquet
+Parameters are passed to the job as keyword arguments.  Lists are given with commas,
+also a list of one value; pairs as 1:2,3:4; days and times as ISO text; durations in hours.  The result is written as Parquet
 to ``--out`` or its first rows are printed.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from tapflow import streaming
@@ -29,14 +30,36 @@ def find_job(name: str):
 
 
 def parse_value(text: str):
-    if "," in text:
-        return tuple(parse_value(part) for part in text.split(",") if part != "")
+    """An integer where the text is one, else the text."""
     try:
         return int(text)
     except ValueError:
         return text
 
 
+def parse_parameter(job, name: str, text: str):
+    """The value of a job's parameter: a list, day, time or duration where the job takes one."""
+    parameters = inspect.signature(job).parameters
+    if name not in parameters:
+        raise SystemExit(f"{job.__name__} has no parameter {name}")
+    default, kind = parameters[name].default, str(parameters[name].annotation)
+    if isinstance(default, tuple) and default and isinstance(default[0], tuple):
+        return tuple(tuple(map(parse_value, part.split(":"))) for part in text.split(",") if part)
+    if isinstance(default, tuple) or kind.startswith(("tuple", "list")) or "," in text:
+        return tuple(parse_value(part) for part in text.split(",") if part != "")
+    if isinstance(default, dt.datetime):
+        return dt.datetime.fromisoformat(text)
+    if isinstance(default, dt.date):
+        return dt.date.fromisoformat(text)
+    if isinstance(default, dt.timedelta):
+        return dt.timedelta(hours=float(text))
+    if isinstance(default, bool):
+        return text.lower() in ("1", "true", "yes")
+    if isinstance(default, str) or kind.startswith("str"):
+        return text
+    return parse_value(text)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tapflow")
     parser.add_argument("job")
@@ -46,12 +69,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    kwargs = {}
+    job, kwargs = find_job(args.job), {}
     for item in args.params:
         key, _, value = item.partition("=")
-        kwargs[key] = parse_value(value)
+        kwargs[key] = parse_parameter(job, key, value)
     spark = build_session(args.master)
-    result = find_job(args.job)(spark, args.tables_dir, **kwargs)
+    result = job(spark, args.tables_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import ci_equals, norm_token
+from tapflow.schemas import TABLES
 from tapflow.session import checkpoint_df
 
 log = logging.getLogger(__name__)
 
-ISIN_LIMIT = 1000
-
 
 def clean_tokens(tokens: Iterable[str]) -> list[str]:
     """Listed tokens: white space stripped, lower case, blanks and repeats dropped."""
@@ -38,11 +37,9 @@ def clean_tokens(tokens: Iterable[str]) -> list[str]:
 def mark_listed(df: DataFrame, column: Column, listed: Sequence[str] | DataFrame, flag: str) -> DataFrame:
     """Adds boolean ``flag``: whether ``column`` (already normalised) is listed.
 
-    A short Python list becomes an ``isin``; a long list or a DataFrame of
-    tokens is joined (distinct first, so the join cannot multiply rows).
+    The tokens, a list or a DataFrame, are joined, distinct first so that the
+    join cannot multiply rows.
     """
-    if not isinstance(listed, DataFrame) and len(listed) <= ISIN_LIMIT:
-        return df.withColumn(flag, F.coalesce(column.isin(list(listed)), F.lit(False)))
     if not isinstance(listed, DataFrame):
         listed = df.sparkSession.createDataFrame([(t,) for t in listed], "token string")
     keys = (
@@ -99,7 +96,7 @@ def _reference(salt: str, token: Column, attempt: Column) -> Column:
 
 
 def backfill_payment_refs(
-    clearing_item: DataFrame, cld_ids: Sequence[str], salt: str, max_rounds: int = 8
+    clearing_item: DataFrame, cld_ids: Sequence[str], salt: str
 ) -> DataFrame:
     """Give cards with several missing references in the chosen days one reference each.
 
@@ -107,7 +104,8 @@ def backfill_payment_refs(
     NULL ``vs``; all its NULL items, in any day, get the card's reference.
     References come from ``md5(salt:token:attempt)``; cards whose reference
     collides with another chosen card's or with any stored ``vs`` move to the
-    next attempt, round by round, so the result is the same on every rerun.
+    next attempt, round by round until none collides, so the result is the same on every
+    rerun.
     Only the chosen cards (a small set) are checked each round; the stored
     references are probed with a semi-join.
     """
@@ -118,11 +116,11 @@ def backfill_payment_refs(
         .filter(F.col("count") > 1)
         .select("token")
     )
-    existing = clearing_item.filter(F.col("vs").isNotNull()).select(F.col("vs").alias("ref")).distinct()
+    existing = clearing_item.filter(F.col("vs").isNotNull()).select(F.col("vs").alias("ref"))
     assigned = chosen.withColumn("attempt", F.lit(0)).withColumn(
         "ref", _reference(salt, F.col("token"), F.lit(0))
     )
-    for _ in range(max_rounds):
+    while True:
         clash_existing = assigned.join(existing, "ref", "left_semi").select("token")
         dup_refs = assigned.groupBy("ref").count().filter(F.col("count") > 1).select("ref")
         # Of cards sharing a reference, the smallest token keeps it.
@@ -144,8 +142,6 @@ def backfill_payment_refs(
             F.when(bump, F.col("attempt") + 1).otherwise(F.col("attempt")).alias("attempt"),
         ).withColumn("ref", _reference(salt, F.col("token"), F.col("attempt")))
         assigned = checkpoint_df(assigned)
-    else:
-        raise RuntimeError("generated payment references still collide after retries")
     refs = assigned.select(F.col("token").alias("__tok"), F.col("ref").alias("__ref"))
     out = clearing_item.withColumn("__tok", norm_token("token")).join(refs, "__tok", "left")
     return out.select(
@@ -196,3 +192,56 @@ def check_one_source_per_target(pairs: DataFrame) -> None:
     bad = pairs.groupBy("target").agg(F.count_distinct("source").alias("n")).filter(F.col("n") > 1)
     if bad.limit(1).count():
         raise ValueError("each target tenant takes exactly one source")
+
+
+def classified_pairs(pairs: DataFrame, transit_operator: DataFrame) -> DataFrame:
+    """Distinct ``(source, target, reason)``; ``reason`` tells why a pair is rejected, NULL if it is not."""
+    tenants = F.broadcast(transit_operator.select("oper_id").distinct())
+
+    def known(role: str) -> DataFrame:
+        return tenants.select(F.col("oper_id").alias(role), F.lit(True).alias(f"{role}_known"))
+
+    sources = pairs.groupBy("target").agg(F.count_distinct("source").alias("sources"))
+    return (
+        pairs.distinct()
+        .join(sources, "target").join(known("source"), "source", "left").join(known("target"), "target", "left")
+        .select(
+            "source", "target",
+            F.when(F.col("source_known").isNull(), "unknown source")
+            .when(F.col("target_known").isNull(), "unknown target")
+            .when(F.col("sources") > 1, "several sources").alias("reason"),
+        )
+    )
+
+
+#: Key column of each configuration table.
+CONFIG_KEYS = {"operator_property": "property_key", "operator_brand_params": "brand", "operator_aid_bin": "aid_bin"}
+
+
+def split_config(operator_config: DataFrame) -> dict[str, DataFrame]:
+    """The three configuration tables out of the common one; copies of a row count once."""
+    rows = operator_config.dropDuplicates(["config_table", "operator_id", "record_key"])
+
+    def table(name: str, key: str) -> DataFrame:
+        own = rows.filter(F.col("config_table") == name)
+        return own.select(*[F.col("record_key" if c == key else c).alias(c) for c in TABLES[name].fieldNames()])
+
+    return {name: table(name, key) for name, key in CONFIG_KEYS.items()}
+
+
+def tenant_settings(config: dict[str, DataFrame], transit_operator: DataFrame) -> DataFrame:
+    """Every setting of every tenant as text: one row per table, tenant, key and column."""
+    def rows(df: DataFrame, table: str, tenant: str, key, columns: list[str]) -> DataFrame:
+        cells = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+        ])
+        return df.select(
+            F.lit(table).alias("table_name"), F.col(tenant).alias("operator_id"), key.alias("record_key"),
+            F.inline(cells),
+        )
+
+    out = rows(transit_operator, "transit_operator", "oper_id", F.lit("type"), ["type"])
+    for name, key in CONFIG_KEYS.items():
+        columns = [c for c in config[name].columns if c not in (key, "operator_id")]
+        out = out.unionByName(rows(config[name], name, "operator_id", F.col(key), columns))
+    return out

@@ -1,9 +1,8 @@
 """Lookups over single tables: tenants, terminals, taps, attempts, clearing runs.
 
 These are the support desk's everyday questions.  Each is a filter and a
-projection that Catalyst pushes into the Parquet scan; lists of ids arrive
-either as Python lists (small, turned into ``isin``) or as DataFrames
-(any length, joined with ``left_semi`` so nothing is gathered on the driver).
+projection that Catalyst pushes into the Parquet scan; lists of ids, given as
+Python lists or as DataFrames, are joined with ``left_semi``, which multiplies no rows.
 """
 
 from __future__ import annotations
@@ -16,13 +15,6 @@ from pyspark.sql import functions as F
 
 from tapflow.functions.columns import as_datetime, first_row_by, norm_token, to_date_lit, to_ts
 
-# Up to this many literal ids are filtered with ``isin``; longer lists join.
-ISIN_LIMIT = 1000
-
-
-def _id_frame(spark, ids, column: str) -> DataFrame:
-    return spark.createDataFrame([(i,) for i in ids], f"{column} string")
-
 
 def filter_listed(
     df: DataFrame, column: str, ids: Sequence[str] | DataFrame, ignore_case: bool = False
@@ -40,9 +32,7 @@ def filter_listed(
     values = [v for v in ids if v is not None]
     if ignore_case:
         values = [v.lower() for v in values]
-    if len(values) <= ISIN_LIMIT:
-        return df.filter(target.isin(list(dict.fromkeys(values))))
-    listed = _id_frame(df.sparkSession, sorted(set(values)), "__id")
+    listed = df.sparkSession.createDataFrame([(v,) for v in sorted(set(values))], "__id string")
     return df.join(listed, target == F.col("__id"), "left_semi")
 
 
@@ -108,8 +98,8 @@ def terminal_taps_in_range(
 def failing_resp_code(c: str = "resp_code"):
     """A response code fails unless it is a number equal to zero; NULL is not failing."""
     trimmed = F.trim(F.col(c))
-    as_number = trimmed.try_cast("double")
-    return F.col(c).isNotNull() & (as_number.isNull() | (as_number != F.lit(0.0)))
+    as_number = trimmed.try_cast("decimal(38,10)")  # as a double, "0D" would be a number
+    return F.col(c).isNotNull() & (as_number.isNull() | (as_number != 0))
 
 
 def recent_failed_auths(

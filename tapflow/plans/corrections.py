@@ -5,6 +5,10 @@ fresh folder under the snapshot root and then appends one commit naming it,
 so the previous version stays available as the backup and a failed run
 leaves no half-switched state.  Jobs that change several tables commit them
 together after all are written.
+
+By default a job starts from the tables in ``tables_dir``.  With ``on_current`` it
+starts from the current versions under ``root``, so that corrections made one after
+the other add up.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from tapflow.operators import corrections as ops
 from tapflow.operators.denylist import denylist_current
 from tapflow.plans import defaults as d
 from tapflow.session import work_root
-from tapflow.sinks import commit, write_version
+from tapflow.sinks import commit, current_or_empty, write_version
 from tapflow.sources import Tables
 
 log = logging.getLogger(__name__)
@@ -39,16 +43,23 @@ def _publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> di
     return paths
 
 
+def input_tables(spark: SparkSession, tables_dir: str, root: str | None, on_current: bool) -> Tables:
+    """The tables a correction starts from."""
+    versions = current_or_empty(spark, root or snapshot_root(spark)) if on_current else None
+    return Tables(spark, tables_dir, versions)
+
+
 def pairs_frame(spark: SparkSession, pairs) -> DataFrame:
-    if isinstance(pairs, DataFrame):
-        return pairs.select(F.col("source").cast("int"), F.col("target").cast("int"))
-    return spark.createDataFrame([tuple(p) for p in pairs], "source int, target int")
+    """Distinct pairs as ``(source, target)``."""
+    if not isinstance(pairs, DataFrame):
+        pairs = spark.createDataFrame([tuple(p) for p in pairs], "source int, target int")
+    return pairs.select(F.col("source").cast("int"), F.col("target").cast("int")).distinct()
 
 
 def close_open_windows(spark: SparkSession, tables_dir: str, oper_id: int = d.OPER_ID,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, on_current: bool = False) -> DataFrame:
     """Close a tenant's open windows in a new version of ``pay_window``."""
-    t = Tables(spark, tables_dir)
+    t = input_tables(spark, tables_dir, root, on_current)
     changed = t.pay_window.filter(
         (F.col("oper_id") == F.lit(oper_id)) & ci_equals("stage", "open")
     ).count()
@@ -60,9 +71,9 @@ def close_open_windows(spark: SparkSession, tables_dir: str, oper_id: int = d.OP
 
 def close_token_windows(spark: SparkSession, tables_dir: str, oper_id: int = d.OPER_ID,
                         tokens=None, only_open: bool = False, as_of=d.AS_OF,
-                        root: str | None = None) -> DataFrame:
+                        root: str | None = None, on_current: bool = False) -> DataFrame:
     """Close listed cards' windows; by default the tenant's denylisted cards at ``as_of``."""
-    t = Tables(spark, tables_dir)
+    t = input_tables(spark, tables_dir, root, on_current)
     if tokens is None:
         tokens = denylist_current(t.stoplist_inc, as_of).filter(
             F.col("oper_id") == F.lit(oper_id)
@@ -73,9 +84,9 @@ def close_token_windows(spark: SparkSession, tables_dir: str, oper_id: int = d.O
 
 
 def reset_last_ok_auth(spark: SparkSession, tables_dir: str, tokens=None, as_of=d.AS_OF,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, on_current: bool = False) -> DataFrame:
     """Clear ``last_ok_auth`` of listed cards; by default all cards denylisted at ``as_of``."""
-    t = Tables(spark, tables_dir)
+    t = input_tables(spark, tables_dir, root, on_current)
     if tokens is None:
         tokens = denylist_current(t.stoplist_inc, as_of).select("token")
     out = ops.reset_last_ok_auth(t.card_token, tokens)
@@ -85,9 +96,9 @@ def reset_last_ok_auth(spark: SparkSession, tables_dir: str, tokens=None, as_of=
 
 def backfill_payment_refs(spark: SparkSession, tables_dir: str,
                           cld_ids: tuple[str, ...] = d.BACKFILL_DAY_IDS,
-                          salt: str = d.BACKFILL_SALT, root: str | None = None) -> DataFrame:
+                          salt: str = d.BACKFILL_SALT, root: str | None = None, on_current: bool = False) -> DataFrame:
     """Backfill missing payment references in a new version of ``clearing_item``."""
-    t = Tables(spark, tables_dir)
+    t = input_tables(spark, tables_dir, root, on_current)
     out = ops.backfill_payment_refs(t.clearing_item, list(cld_ids), salt)
     paths = _publish(spark, root or snapshot_root(spark), {"clearing_item": out})
     written = spark.read.parquet(paths["clearing_item"])
@@ -108,21 +119,45 @@ def check_backfill(before: DataFrame, after: DataFrame) -> None:
         raise RuntimeError("generated payment references collide")
 
 
+def config_tables(t: Tables) -> dict[str, DataFrame]:
+    """The three configuration tables: their newer versions if there are any."""
+    if "operator_property" in t.versions:
+        return {name: t.read(name) for name in ops.CONFIG_KEYS}
+    return ops.split_config(t.operator_config)
+
+
 def copy_tenant_type(spark: SparkSession, tables_dir: str, pairs=TYPE_PAIRS,
-                     root: str | None = None) -> DataFrame:
-    """Each target tenant takes its source's type, in a new version of ``transit_operator``."""
-    t = Tables(spark, tables_dir)
-    pf = pairs_frame(spark, pairs)
-    ops.check_one_source_per_target(pf)
-    paths = _publish(spark, root or snapshot_root(spark),
-                     {"transit_operator": ops.copy_tenant_type(t.transit_operator, pf)})
+                     root: str | None = None, on_current: bool = False) -> DataFrame:
+    """Each target tenant takes its source's type and configuration, in one commit.
+
+    Returns the new version of ``transit_operator``.
+    """
+    t = input_tables(spark, tables_dir, root, on_current)
+    paths = clone_tenants(spark, config_tables(t), pairs, t.transit_operator, root)
     return spark.read.parquet(paths["transit_operator"])
 
 
-CONFIG_TABLES = ("operator_property", "operator_brand_params", "operator_aid_bin")
+# Two new tenants set up after an existing one (one pair listed twice), an unknown tenant, and a target with two sources.
+ONBOARD_PAIRS = ((11, 46), (13, 231), (13, 231), (11, 99999), (11, 397), (13, 397))
+
+
+def onboard_tenants(spark: SparkSession, tables_dir: str, pairs=ONBOARD_PAIRS,
+                    root: str | None = None, on_current: bool = False) -> DataFrame:
+    """Set up each target tenant like its source: configuration and type, in one commit.
+
+    Pairs that name an unknown tenant or give a target several sources are
+    logged and change nothing.  Returns all settings of the new versions.
+    """
+    t = input_tables(spark, tables_dir, root, on_current)
+    classified = ops.classified_pairs(pairs_frame(spark, pairs), t.transit_operator)
+    for row in classified.filter(F.col("reason").isNotNull()).collect():
+        log.warning("pair %s -> %s rejected: %s", row["source"], row["target"], row["reason"])
+    paths = clone_tenants(spark, config_tables(t), classified.filter(F.col("reason").isNull()), t.transit_operator, root)
+    new = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return ops.tenant_settings(new, new["transit_operator"])
 
 
-def onboard_tenants(
+def clone_tenants(
     spark: SparkSession,
     config: dict[str, DataFrame],
     pairs,
@@ -141,7 +176,7 @@ def onboard_tenants(
     targets = pf.select(F.col("target").alias("operator_id")).distinct()
     sources = pf.select(F.col("source").alias("operator_id"))
     counts = None
-    for name in CONFIG_TABLES:
+    for name in ops.CONFIG_KEYS:
         table = config[name].select("operator_id")
         part = (
             table.join(targets.withColumn("__removed", F.lit(1)), "operator_id", "left")
@@ -154,7 +189,7 @@ def onboard_tenants(
         counts = part if counts is None else counts.unionByName(part)
     for row in counts.collect():
         log.info("%s: %d rows removed, %d rows added", row["table"], row["removed"], row["added"])
-    new = {name: ops.clone_tenant_config(config[name], pf) for name in CONFIG_TABLES}
+    new = {name: ops.clone_tenant_config(config[name], pf) for name in ops.CONFIG_KEYS}
     if transit_operator is not None:
         new["transit_operator"] = ops.copy_tenant_type(transit_operator, pf)
     return _publish(spark, root, new)

@@ -32,5 +32,5 @@ BACKFILL_DAY_IDS = ("0239-0001-20240414", "0043-0001-20240411", "0011-0001-20240
 BACKFILL_SALT = "backfill-2024-04-15"
 # Terminal of the terminal lookups.
 TERM_ID = "M011B00001"
-# Lookback of the temporary-failure summary; the check's own default is two hours.
-TEMP_FAIL_LOOKBACK_HOURS = 72
+# Clock of the temporary-failure summary: the end of a burst of failures.
+TEMP_FAIL_AS_OF = dt.datetime(2024, 3, 16, 15, 0, 0)

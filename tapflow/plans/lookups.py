@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapflow.functions.columns import to_ts
 from tapflow.operators import lookups as ops
+from tapflow.operators.corrections import split_config
 from tapflow.plans import defaults as d
 from tapflow.sources import Tables
 
@@ -102,3 +103,20 @@ def first_tap_per_token(spark: SparkSession, tables_dir: str, oper_id: int = d.O
 def clearing_item_count(spark: SparkSession, tables_dir: str, since=d.SINCE.date()) -> DataFrame:
     """Clearing items from a date on, and the business days they span."""
     return ops.clearing_item_count(Tables(spark, tables_dir).clearing_item, since)
+
+
+def terminal_last_contact(spark: SparkSession, tables_dir: str, ids: tuple[str, ...] = (d.TERM_ID,)) -> DataFrame:
+    """Last contact of listed terminals."""
+    return ops.terminal_last_contact(Tables(spark, tables_dir).terminal, ids)
+
+
+def monthly_registrations(spark: SparkSession, tables_dir: str, merchant_code: str = "ljbepln",
+                          start=dt.datetime(2024, 4, 1), end=dt.datetime(2024, 4, 30, 23, 59, 59)) -> DataFrame:
+    """Number of registrations with one merchant in a period."""
+    return ops.monthly_registrations(Tables(spark, tables_dir).registration, merchant_code, start, end)
+
+
+def compare_tenant_params(spark: SparkSession, tables_dir: str, oper_ids: tuple[int, ...] = (11, 13, 45)) -> DataFrame:
+    """Settings of several tenants side by side."""
+    settings = split_config(Tables(spark, tables_dir).operator_config)["operator_property"]
+    return ops.compare_tenant_params(settings, oper_ids)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapflow.operators import monitors as ops
 from tapflow.plans import defaults as d
+from tapflow.session import stored_df
 from tapflow.sources import Tables
 
 log = logging.getLogger(__name__)
@@ -48,9 +49,10 @@ def active_clearings(spark: SparkSession, tables_dir: str, as_of=d.AS_OF) -> Dat
 
 
 def tap_backlog_monitor(spark: SparkSession, tables_dir: str, as_of=d.AS_OF) -> DataFrame:
-    """Queued taps per monitored tenant, with alerts above the rule's threshold."""
+    """Queued taps per monitored tenant, with alerts above the rule's threshold; logs the status."""
     t = Tables(spark, tables_dir)
-    rows = ops.tap_backlog(t.monitor_rule, t.transit_operator, t.tap_temp, as_of)
+    rows = stored_df(ops.tap_backlog(t.monitor_rule, t.transit_operator, t.tap_temp, as_of), "tap_backlog")
+    log.info("tap backlog at %s: status %d", as_of, tap_backlog_status(rows).first()[0])
     return rows
 
 
@@ -61,11 +63,14 @@ def tap_backlog_status(rows: DataFrame) -> DataFrame:
 
 def open_items_in_closed_days(spark: SparkSession, tables_dir: str, as_of=d.AS_OF,
                               critical: int = 1) -> DataFrame:
-    """Closed clearing days of the business day still holding open items."""
+    """Closed clearing days of the business day still holding open items; logs the status."""
     t = Tables(spark, tables_dir)
-    return ops.open_items_in_closed_days(
-        t.transit_operator, t.clearing_day, t.clearing_item, as_of, critical
+    rows = stored_df(
+        ops.open_items_in_closed_days(t.transit_operator, t.clearing_day, t.clearing_item, as_of, critical),
+        "open_items",
     )
+    log.info("open items at %s: status %d", as_of, open_items_status(rows).first()[0])
+    return rows
 
 
 def open_items_status(rows: DataFrame) -> DataFrame:
@@ -73,8 +78,8 @@ def open_items_status(rows: DataFrame) -> DataFrame:
     return ops.failing_status(rows, F.col("critical"))
 
 
-def temp_fail_summary(spark: SparkSession, tables_dir: str, as_of=d.AS_OF,
-                      lookback: dt.timedelta = dt.timedelta(hours=d.TEMP_FAIL_LOOKBACK_HOURS),
+def temp_fail_summary(spark: SparkSession, tables_dir: str, as_of=d.TEMP_FAIL_AS_OF,
+                      lookback: dt.timedelta = dt.timedelta(hours=2),
                       threshold: int = 10) -> DataFrame:
     """Recent temporary failures per tenant and response code."""
     t = Tables(spark, tables_dir)

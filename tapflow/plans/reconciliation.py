@@ -101,3 +101,9 @@ def debt_recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debt windows per tenant and week and how many debt recovery runs recovered."""
     t = Tables(spark, tables_dir)
     return ops.debt_recovery_rate(t.pay_window, t.auth_tx)
+
+
+def unsent_transactions(spark: SparkSession, tables_dir: str, status: str = "unknown") -> DataFrame:
+    """Outbound transactions stuck in ``status``, with their tenant's code."""
+    t = Tables(spark, tables_dir)
+    return ops.unsent_transactions(t.tx_to_send, t.transit_operator, status)

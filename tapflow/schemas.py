@@ -71,6 +71,11 @@ TX_TO_SEND = _schema(
     ("tx_transport_data", S), ("status", S), ("status_message", S), ("sent_count", I),
     ("sent_dttm", TS), ("country_code", S),
 )
+# The three configuration tables below in one; ``record_key`` is the key of each.
+OPERATOR_CONFIG = _schema(
+    ("config_table", S), ("operator_id", I), ("record_key", S), ("value", S), ("brand", S), ("engine", S),
+    ("open_amount", L), ("max_amount", L), ("max_days", I), ("limit1", L), ("limit2", L), ("debt_days", I),
+)
 OPERATOR_PROPERTY = _schema(("property_key", S), ("operator_id", I), ("value", S))
 OPERATOR_BRAND_PARAMS = _schema(
     ("brand", S), ("operator_id", I), ("engine", S), ("open_amount", L), ("max_amount", L),
@@ -102,6 +107,7 @@ TABLES: dict[str, StructType] = {
     "registration": REGISTRATION,
     "terminal": TERMINAL,
     "tx_to_send": TX_TO_SEND,
+    "operator_config": OPERATOR_CONFIG,
     "operator_property": OPERATOR_PROPERTY,
     "operator_brand_params": OPERATOR_BRAND_PARAMS,
     "operator_aid_bin": OPERATOR_AID_BIN,

@@ -55,18 +55,26 @@ def jdbc_table_source(
 
 
 class Tables:
-    """Lazy access to all tables of one location: ``Tables(spark, loc).tap``."""
+    """Lazy access to all tables of one location: ``Tables(spark, loc).tap``.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``versions`` names newer versions of tables by path.  A name like ``tap+...`` adds the
+    rows stored there to the table instead of replacing it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, versions: dict[str, str] | None = None):
         self.spark = spark
         self.location = location
+        self.versions = versions or {}
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = table_source(self.spark, name, self.location)
+            reader = self.spark.read.schema(TABLES[name])
+            table = reader.parquet(self.versions.get(name, table_path(self.location, name)))
+            added = [path for key, path in sorted(self.versions.items()) if key.startswith(f"{name}+")]
+            self._cache[name] = table.unionByName(reader.parquet(*added)) if added else table
         return self._cache[name]
 
     def read(self, name: str) -> DataFrame:

@@ -57,14 +57,15 @@ def csv_report_source(
 ) -> DataFrame:
     """Read an exported report back with its declared schema.
 
-    Doubled quotes inside quoted fields are unescaped, empty fields read as
-    NULL, header names are ignored in favour of the schema's.
+    Doubled quotes inside quoted fields are unescaped, fields without
+    quotes and text read as NULL, header names are ignored in favour of the schema's.
     """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\u0000")  # else a quoted empty text would read as NULL, too
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -116,3 +116,50 @@ def test_a_commit_keeps_other_tables_current(spark, scratch):
     b = write_version(spark.range(2), scratch, "b")
     commit(spark, scratch, {"b": b})
     assert current_versions(spark, scratch) == {"a": a, "b": b}
+
+
+def test_corrections_on_current_versions_add_up(spark, tables_dir, scratch):
+    from tapflow.plans import corrections, denylist
+    from tapflow.sources import Tables
+
+    before = {r["pwid"]: r for r in Tables(spark, tables_dir).pay_window.collect()}
+    corrections.close_open_windows(spark, tables_dir, 11, root=scratch, on_current=True)
+    token = next(r["token"] for r in before.values() if r["oper_id"] == 13 and (r["stage"] or "").lower() == "debt")
+    after = corrections.close_token_windows(spark, tables_dir, 13, [token], root=scratch, on_current=True).collect()
+    changed = {r["pwid"] for r in after if r["stage"] != before[r["pwid"]]["stage"]}
+    assert {before[p]["oper_id"] for p in changed} == {11, 13}
+    spark.createDataFrame([("never seen before",)], "value string").write.text(f"{scratch}/tokens")
+    log = Tables(spark, tables_dir).stoplist_inc.count()
+    for _ in range(2):
+        changes = denylist.denylist_add(spark, tables_dir, f"{scratch}/tokens", root=scratch, on_current=True)
+        assert changes.count() == log + 1
+
+
+def test_type_and_configuration_switch_together(spark, tables_dir, scratch):
+    from tapflow.plans import corrections
+
+    corrections.copy_tenant_type(spark, tables_dir, [(11, 46), (11, 46)], root=scratch)
+    versions = current_versions(spark, scratch)
+    assert set(versions) == {"transit_operator", *ops.CONFIG_KEYS}
+    tenants = spark.read.parquet(versions["transit_operator"])
+    assert tenants.count() == tenants.select("oper_id").distinct().count() == 48
+    for name in ops.CONFIG_KEYS:
+        table = spark.read.parquet(versions[name])
+        own = {i: rows(table.filter(F.col("operator_id") == i).drop("operator_id")) for i in (11, 46)}
+        assert own[11] == own[46] and own[11]
+
+
+def test_onboarding_rejects_bad_pairs_and_lists_all_settings(spark, tables_dir, scratch):
+    from tapflow.plans import corrections
+    from tapflow.sources import Tables
+
+    t = Tables(spark, tables_dir)
+    pairs = corrections.pairs_frame(spark, [(11, 46), (11, 46), (1, 46_000), (9999, 13), (11, 397), (13, 397)])
+    reasons = {(r["source"], r["target"]): r["reason"] for r in ops.classified_pairs(pairs, t.transit_operator).collect()}
+    assert reasons == {(11, 46): None, (1, 46_000): "unknown source", (9999, 13): "unknown source",
+                       (11, 397): "several sources", (13, 397): "several sources"}
+    settings = corrections.onboard_tenants(spark, tables_dir, pairs, root=scratch)
+    one = {i: {tuple(r)[2:] + (r["table_name"],) for r in settings.filter(F.col("operator_id") == i).collect()} for i in (11, 46, 397)}
+    assert one[11] == one[46] and len(one[397]) == 1
+    again = corrections.onboard_tenants(spark, tables_dir, [(46, 397)], root=scratch, on_current=True)
+    assert again.filter("operator_id = 397").count() == len(one[11])
