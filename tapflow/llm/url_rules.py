@@ -98,8 +98,11 @@ def judge_urls(
         ).alias("domain"),
     )
     stacks = _rule_stacks(rules)
-    ruled = keys.join(stacks.select("domain").distinct(), "domain", "left_semi")
-    sweeps = ruled.groupBy("domain").agg(F.ceil(F.count("*") / SWEEP_ROWS).cast("int").alias("sweeps"))
+    sweeps = (
+        keys.groupBy("domain")
+        .agg(F.ceil(F.count("*") / SWEEP_ROWS).cast("int").alias("sweeps"))
+        .join(stacks.select("domain").distinct(), "domain", "left_semi")
+    )
     opened = stacks.join(sweeps, "domain").select(
         "domain",
         F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"),
@@ -107,7 +110,7 @@ def judge_urls(
         "stack",
         F.lit(None).cast("string").alias("host"),
     )
-    asked = ruled.join(sweeps, "domain").select(
+    asked = keys.join(sweeps, "domain").select(
         "domain",
         F.pmod(F.xxhash64("host", "path"), F.col("sweeps")).cast("int").alias("sweep"),
         F.col("path").alias("key"),
