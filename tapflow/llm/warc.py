@@ -195,7 +195,7 @@ def write_warc(
     (
         marks.unionByName(records)
         .select(shard.alias("shard"), "*")
-        .repartition(shards, "shard")
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "key", F.col("digest").isNull(), "url", "html")
         .mapInArrow(_writer(temporary, file_bytes, date), _MANIFEST)
         .write.parquet(f"{folder}/_files")
