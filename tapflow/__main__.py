@@ -15,10 +15,10 @@ import inspect
 import sys
 
 from tapflow import streaming
-from tapflow.plans import activity, corrections, denylist, logs, lookups, monitors, reconciliation, reports
+from tapflow.plans import activity, corrections, denylist, logs, lookups, monitors, oversight, reconciliation, reports
 from tapflow.session import build_session
 
-JOB_MODULES = (reports, lookups, reconciliation, monitors, corrections, activity, logs, denylist, streaming)
+JOB_MODULES = (reports, lookups, reconciliation, monitors, corrections, activity, logs, denylist, oversight, streaming)
 
 
 def find_job(name: str):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import as_datetime, to_ts
+from tapflow.session import stored_df
 
 TIMED_LINE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(,(\d{3}))?"
 
@@ -35,48 +36,82 @@ def own_time(line: Column) -> Column:
     return F.when(part[0] != "", parsed)
 
 
-def with_line_times(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
-    """Lines with ``line_time``; untimed lines before a file's first timed line are dropped.
+def with_line_times(lines: DataFrame, block_lines: int = 65536, start=None, end=None) -> DataFrame:
+    """Lines with ``line_time`` and ``entry_line``, the time and number of the timed line they belong to.
 
-    The time is carried forward in two levels so that no task holds a whole
-    file: lines are cut into blocks of ``block_lines`` line numbers; each
-    block's last own time is aggregated, carried across the blocks of a file
-    (one row per block), and joined back as the block's starting time; inside
-    a block a window over at most ``block_lines`` lines finishes the job.
+    Untimed lines before a file's first timed line are dropped.  The time is carried
+    forward in two levels so that no task holds a whole file: lines are cut into blocks of
+    ``block_lines`` line numbers; each block's last own time is aggregated, carried across
+    the blocks of a file (one row per block), and joined back as the block's starting
+    time; inside a block a window over at most ``block_lines`` lines finishes the job.
+    With ``start`` and ``end``, blocks without a time in that range are left out by the
+    join, before their lines are shuffled if the list of blocks is small enough to broadcast.
     Repeated copies of a line are identical and are kept once; the dedupe
     keys include the block, so it reuses the block partitioning.
     """
-    timed = lines.withColumn("__own", own_time(F.col("line"))).withColumn(
+    at = own_time(F.col("line"))
+    timed = lines.withColumn("__own", F.when(at.isNotNull(), F.struct(at.alias("time"), F.col("line_no").alias("entry")))).withColumn(
         "__block", F.floor(F.col("line_no") / F.lit(block_lines))
     )
     per_block = timed.groupBy("log_file", "__block").agg(
-        F.max_by("__own", F.when(F.col("__own").isNotNull(), F.col("line_no"))).alias("__last")
+        F.max_by("__own", F.when(F.col("__own").isNotNull(), F.col("line_no"))).alias("__last"),
+        F.min("__own.time").alias("__from"), F.max("__own.time").alias("__to"),
     )
     earlier = (
         Window.partitionBy("log_file").orderBy("__block")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = per_block.select(
-        "log_file", "__block", F.last("__last", ignorenulls=True).over(earlier).alias("__carry")
-    )
+    carry = per_block.withColumn("__carry", F.last("__last", ignorenulls=True).over(earlier))
+    if start is not None:
+        lo, hi = to_ts(start), to_ts(end)
+        carry = carry.filter(
+            ((F.col("__from") <= hi) & (F.col("__to") >= lo)) | F.col("__carry.time").between(lo, hi)
+        )
+        carry = stored_df(carry, "log_blocks")  # so that its size is known when the join is planned
     inside = (
         Window.partitionBy("log_file", "__block").orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    own_or_earlier = F.last("__own", ignorenulls=True).over(inside)
+    belongs = F.coalesce(F.last("__own", ignorenulls=True).over(inside), F.col("__carry"))
     return (
-        timed.join(carry, ["log_file", "__block"], "left")
-        .withColumn("line_time", F.coalesce(own_or_earlier, F.col("__carry")))
-        .filter(F.col("line_time").isNotNull())
+        timed.join(carry.select("log_file", "__block", "__carry"), ["log_file", "__block"])
+        .withColumn("__entry", belongs)
+        .filter(F.col("__entry").isNotNull())
         .dropDuplicates(["log_file", "__block", "line_no"])
-        .drop("__own", "__block", "__carry")
+        .select(*lines.columns, F.col("__entry.time").alias("line_time"), F.col("__entry.entry").alias("entry_line"))
+    )
+
+
+def worker_error_digest(lines: DataFrame) -> DataFrame:
+    """Errors per day, exception and place in the code, with their number and first and last time.
+
+    An entry is a timed line with the untimed lines after it.  The exception is its
+    second line up to the first colon, the place its first ``at`` line up to the bracket.
+    """
+    text, number = F.col("line"), F.col("line_no")
+    entries = with_line_times(lines).groupBy("log_file", "entry_line", F.col("line_time").alias("time")).agg(
+        F.max(F.when(number == F.col("entry_line"), F.regexp_extract(text, TIMED_LINE + r"\s+(\S+)", 9))).alias("level"),
+        F.min(F.when(number > F.col("entry_line"), F.struct(number, text))).alias("second"),
+        F.min(F.when((number > F.col("entry_line")) & text.rlike(r"^\s*at "), F.struct(number, text))).alias("frame"),
+    )
+    return (
+        entries.filter(F.col("level") == "ERROR")
+        .groupBy(
+            F.to_date("time").alias("day"),
+            F.trim(F.substring_index("second.line", ":", 1)).alias("exception"),
+            F.trim(F.regexp_extract("frame.line", r"^\s*at ([^(]*)", 1)).alias("place"),
+        )
+        .agg(
+            F.count("*").alias("errors"), F.count_distinct("log_file").alias("files"),
+            F.min("time").alias("first_seen"), F.max("time").alias("last_seen"),
+        )
     )
 
 
 def log_time_slice(lines: DataFrame, start, end) -> DataFrame:
     """Lines whose time lies in ``[start, end]``, continuation lines included."""
     return (
-        with_line_times(lines)
+        with_line_times(lines, start=start, end=end)
         .filter(F.col("line_time").between(to_ts(start), to_ts(end)))
         .select("log_file", "line_no", "line", "line_time")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapflow.operators import activity as ops
 from tapflow.plans import defaults as d
 from tapflow.plans.corrections import snapshot_root
+from tapflow.session import stored_df
 from tapflow.sinks import commit, write_version
 from tapflow.sources import Tables
 
@@ -61,7 +62,7 @@ def silent_terminals(spark: SparkSession, tables_dir: str, as_of=d.AS_OF,
 def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load taps once each; write usable taps by day and quarantined taps with a reason."""
     t = Tables(spark, tables_dir)
-    classified = ops.validate_taps(t.tap, t.transit_operator)
+    classified = stored_df(ops.validate_taps(t.tap, t.transit_operator), "tap_load")
     root = root or snapshot_root(spark)
     valid = (
         classified.filter(F.col("reason").isNull()).select(*TAP_COLUMNS)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapflow.operators import reports as ops
 from tapflow.plans import defaults as d
-from tapflow.session import work_root
+from tapflow.session import stored_df, work_root
 from tapflow.sinks import csv_report_sink, csv_report_sink_by
 from tapflow.sources import Tables, csv_report_source
 
+
 def reports_root(spark: SparkSession) -> str:
     """Stable folder of report files: a rerun for the same tenant and day replaces its file."""
     return f"{work_root(spark)}/reports"
@@ -23,7 +24,7 @@ DEBT_REPORT_ORDER = [
 
 def _debt_report_rows(t: Tables, oper_id: int, since) -> DataFrame:
     report = ops.debt_report(t.pay_window, t.card_token, t.tap, oper_id, since)
-    return ops.debt_report_total(report)
+    return stored_df(ops.debt_report_total(report), "debt_report")  # once for file and result
 
 
 def write_debt_report(report: DataFrame, out_dir: str, oper_id: int, report_date) -> str:
@@ -61,9 +62,11 @@ def debt_reports_all_tenants(
     their ``oper_id``.
     """
     t = Tables(spark, tables_dir)
-    report = ops.debt_report_total(
-        ops.debt_report(t.pay_window, t.card_token, t.tap, None, since, with_tenant=True),
-        by=("oper_id",),
+    report = stored_df(
+        ops.debt_report_total(
+            ops.debt_report(t.pay_window, t.card_token, t.tap, None, since, with_tenant=True), by=("oper_id",)
+        ),
+        "debt_reports",
     )
     columns = [c for c in report.columns if c != "oper_id"]
     header = [ops.TOTAL_HEADER if c == "total_amount_in_debt" else c for c in columns]
@@ -100,7 +103,7 @@ def debt_auth_report_daily(
 ) -> DataFrame:
     """Debt windows of one tenant with all their attempts, written as a dated CSV."""
     t = Tables(spark, tables_dir)
-    rows = ops.debt_auth_report(t.pay_window, t.auth_tx, t.card_token, oper_id, since)
+    rows = stored_df(ops.debt_auth_report(t.pay_window, t.auth_tx, t.card_token, oper_id, since), "debt_auth_report")
     out = out_dir or f"{reports_root(spark)}/debt_auth"
     order = ops.report_order(
         ("open_dttm", "asc"), ("pwid", "asc"), ("timestamp", "asc_nulls_first"),
@@ -122,8 +125,9 @@ def daily_transaction_report(
 ) -> DataFrame:
     """One tenant's attempts of one day; the file of that day is replaced on rerun."""
     t = Tables(spark, tables_dir)
-    rows = ops.daily_transaction_report(
-        t.auth_tx, t.card_token, t.pay_window, t.transit_operator, oper_id, day
+    rows = stored_df(
+        ops.daily_transaction_report(t.auth_tx, t.card_token, t.pay_window, t.transit_operator, oper_id, day),
+        "daily_transactions",
     )
     out = out_dir or f"{reports_root(spark)}/daily_transactions"
     csv_report_sink(

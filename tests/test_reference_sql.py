@@ -17,13 +17,14 @@ from tapflow.plans import (
     logs,
     lookups,
     monitors,
+    oversight,
     reconciliation,
     reference_sql,
     reference_sql_names,
     reports,
 )
 
-MODULES = (reports, lookups, reconciliation, monitors, corrections, activity, logs, streaming)
+MODULES = (reports, lookups, reconciliation, monitors, corrections, activity, logs, oversight, streaming)
 
 
 def job(name):
