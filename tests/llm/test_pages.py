@@ -99,7 +99,10 @@ def test_text_language_on_held_out_documents(spark, documents):
 
 def test_context_decides_without_text(spark, documents):
     text = {r.lang: r.text for r in documents.filter("n_chars > 1000").select("lang", "text").collect()}
-    page = lambda host, lang: (f"http://{host}/", f"<html lang={lang}><body><p>{text[lang]}</p></body></html>")
+
+    def page(host, lang):
+        return f"http://{host}/", f"<html lang={lang}><body><p>{text[lang]}</p></body></html>"
+
     rows = [page("a.example.de", "de")] * 20 + [page("b.example.fr", "fr")] * 30 + [("http://a.example.de/x", ""), ("http://c.other.fr/", "<html lang=fr>")]
     found = identify_language(spark.createDataFrame(rows, "url string, html string"), documents).collect()
     assert {r.url: r.language.lang for r in found if len(r.html) < 20} == {"http://a.example.de/x": "de", "http://c.other.fr/": "fr"}

@@ -40,7 +40,10 @@ def test_made_up_scraps_in_any_order(files):
 
 def test_counts_and_budgets(files, odd_documents, no_documents, documents):
     word = Tokenizer.from_file(files[0])
-    length = lambda text: len(word.encode(text or "", add_special_tokens=False).ids)
+
+    def length(text):
+        return len(word.encode(text or "", add_special_tokens=False).ids)
+
     for table in (odd_documents.filter("doc_id != 7 or doc_id is null"), documents.filter("doc_id < 200")):
         counted = token_counts(table, files[0], "counted")
         kept = pieces_within(F.col("counted.tokens_after"), 25)
