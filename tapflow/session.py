@@ -26,14 +26,18 @@ SESSION_DEFAULTS = {
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+# Most jobs shuffle a few columns of the rows that filters leave, about this share of the bytes stored.
+SHUFFLED_SHARE = 0.1
+
+
+def scale_settings(input_bytes: int, total_cores: int, shuffled_share: float = SHUFFLED_SHARE) -> dict[str, str]:
     """Partition settings for a run over ``input_bytes`` of Parquet on ``total_cores``.
 
-    Shuffle partitions are sized so that each holds about 256 MB (never fewer
-    than two waves of tasks); AQE then coalesces small ones and splits skewed
-    ones at run time.
+    Shuffle partitions are sized by the bytes shuffled, not stored, so that each holds about
+    256 MB (never fewer than two waves of tasks): every shuffle keeps a record for each pair of
+    map task and partition.  AQE coalesces small partitions and splits skewed ones at run time.
     """
-    partitions = max(2 * total_cores, input_bytes // TARGET_PARTITION_BYTES)
+    partitions = max(2 * total_cores, int(input_bytes * shuffled_share) // TARGET_PARTITION_BYTES)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
