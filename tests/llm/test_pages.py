@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapflow.llm.block_labeller import BlockLabeller, Features, Vocabulary, extract_article, labelled_blocks, trained_labeller
+from tapflow.llm.block_labeller import (
+    BlockLabeller,
+    Features,
+    Vocabulary,
+    article_texts,
+    extract_article,
+    labelled_blocks,
+    trained_labeller,
+)
 from tapflow.llm.html_blocks import blocks
 from tapflow.llm.language_id import identify_language
 
@@ -57,6 +65,21 @@ def test_unseen_layouts():
     assert right / total > 0.98
 
 
+def test_a_news_page_written_by_hand():
+    """Layout and wording differ from the training pages; the news is made up for the test."""
+    news = "The council met on Tuesday to discuss the new bridge across the river, which will cost more than expected."
+    html = f"""<html><head><title>Bridge</title></head><body class="home">
+      <header class="site-header"><a href="/">Town News</a><p>Daily news from town</p></header>
+      <nav class="main-navigation"><ul><li><a href="/a">Home</a></li><li><a href="/b">Sport</a></li></ul></nav>
+      <div class="cookie-consent"><p>This website uses cookies to improve your experience.</p></div>
+      <div class="content-area"><main><article class="post"><h1>New bridge delayed</h1>
+        <div class="entry-content"><p>{news}</p><p>Short one.</p><p>{news}</p></div></article>
+        <div id="comments"><ol class="comment-list"><li class="comment"><p>{news} I agree.</p></li></ol></div></main></div>
+      <aside class="widget-area"><ul><li><a href="/c">Other story of the day</a></li></ul></aside>
+      <footer class="site-footer"><p>&copy; 2024 Town News</p></footer></body></html>"""
+    assert article_texts([html], trained_labeller()) == [f"New bridge delayed\n{news}\nShort one.\n{news}"]
+
+
 def test_stored_pages(pages):
     same = 0
     rows = extract_article(pages, "main_text").collect()
