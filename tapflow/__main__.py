@@ -4,7 +4,7 @@
 
 Parameters are passed to the job as keyword arguments.  Lists are given with commas,
 also a list of one value; pairs as 1:2,3:4; days and times as ISO text; durations in hours.  The result is written as Parquet
-to ``--out`` or its first rows are printed.
+to ``--out``, which must not exist yet, or its first rows are printed.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("tables_dir")
     parser.add_argument("params", nargs="*", help="name=value")
-    parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = job(spark, args.tables_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -51,7 +51,7 @@ def replay_export(spark: SparkSession, tables_dir: str, oper_ids=(d.OPER_ID, 13)
     t = Tables(spark, tables_dir)
     messages = replay.replay_messages({n: t.read(n) for n in REPLAY_TABLES}, oper_ids, start, end, entities)
     out = out_dir or new_run_dir(spark, "replay")
-    messages.write.mode("overwrite").partitionBy("topic").json(out)
+    messages.write.partitionBy("topic").json(out)
     return messages
 
 

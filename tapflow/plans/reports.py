@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapflow.operators import reports as ops
 from tapflow.plans import defaults as d
 from tapflow.session import stored_df, work_root
-from tapflow.sinks import csv_report_sink, csv_report_sink_by
+from tapflow.sinks import csv_report_sink, csv_report_sink_by, publish_report
 from tapflow.sources import Tables, csv_report_source
 
 
 def reports_root(spark: SparkSession) -> str:
-    """Stable folder of report files: a rerun for the same tenant and day replaces its file."""
+    """Stable folder of report files: a rerun for the same tenant and day makes a new file the current one."""
     return f"{work_root(spark)}/reports"
 
 
@@ -30,8 +30,10 @@ def _debt_report_rows(t: Tables, oper_id: int, since) -> DataFrame:
 def write_debt_report(report: DataFrame, out_dir: str, oper_id: int, report_date) -> str:
     """Write the debt report as one dated CSV file, newest window first."""
     header = [ops.TOTAL_HEADER if c == "total_amount_in_debt" else c for c in report.columns]
-    path = f"{out_dir}/debt_report_{oper_id}_{report_date}.csv"
-    return csv_report_sink(report, path, ops.report_order(*DEBT_REPORT_ORDER), header=header)
+    return publish_report(
+        report.sparkSession, out_dir, f"debt_report_{oper_id}_{report_date}",
+        lambda path: csv_report_sink(report, path, ops.report_order(*DEBT_REPORT_ORDER), header=header),
+    )
 
 
 def debt_report_daily(
@@ -70,9 +72,11 @@ def debt_reports_all_tenants(
     )
     columns = [c for c in report.columns if c != "oper_id"]
     header = [ops.TOTAL_HEADER if c == "total_amount_in_debt" else c for c in columns]
-    path = f"{out_dir or reports_root(spark) + '/debt_all'}/debt_report_{report_date}.csv"
-    csv_report_sink_by(report, path, "oper_id", ops.report_order(*DEBT_REPORT_ORDER),
-                       header=header, columns=columns)
+    publish_report(
+        spark, out_dir or f"{reports_root(spark)}/debt_all", f"debt_report_{report_date}",
+        lambda path: csv_report_sink_by(report, path, "oper_id", ops.report_order(*DEBT_REPORT_ORDER),
+                                        header=header, columns=columns),
+    )
     return report
 
 
@@ -110,9 +114,8 @@ def debt_auth_report_daily(
         ("uuid", "asc_nulls_first"),
     )
     written = [c for c in rows.columns if c != "open_dttm"]
-    csv_report_sink(
-        rows, f"{out}/debt_auth_report_{oper_id}_{report_date}.csv", order, columns=written
-    )
+    publish_report(spark, out, f"debt_auth_report_{oper_id}_{report_date}",
+                   lambda path: csv_report_sink(rows, path, order, columns=written))
     return rows.drop("open_dttm")
 
 
@@ -123,19 +126,16 @@ def daily_transaction_report(
     day=d.REPORT_DAY,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """One tenant's attempts of one day; the file of that day is replaced on rerun."""
+    """One tenant's attempts of one day; a rerun replaces the current file of that day."""
     t = Tables(spark, tables_dir)
     rows = stored_df(
         ops.daily_transaction_report(t.auth_tx, t.card_token, t.pay_window, t.transit_operator, oper_id, day),
         "daily_transactions",
     )
     out = out_dir or f"{reports_root(spark)}/daily_transactions"
-    csv_report_sink(
-        rows,
-        f"{out}/{oper_id}/{day}.csv",
-        ops.report_order(("DateTime", "desc"), ("uuid", "asc"), ("pwid", "asc_nulls_first"),
-                         ("masked_pan", "asc_nulls_first")),
-    )
+    order = ops.report_order(("DateTime", "desc"), ("uuid", "asc"), ("pwid", "asc_nulls_first"),
+                             ("masked_pan", "asc_nulls_first"))
+    publish_report(spark, out, f"{oper_id}/{day}", lambda path: csv_report_sink(rows, path, order))
     return rows
 
 

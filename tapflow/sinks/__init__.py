@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from tapflow.sinks.csv_report import csv_line, csv_report_sink, csv_report_sink_by
+from tapflow.sinks.csv_report import csv_line, csv_report_sink, csv_report_sink_by, publish_report
 from tapflow.sinks.snapshots import commit, current_or_empty, current_versions, read_current, write_version
 
 
 def log_archive_sink(lines: DataFrame, path: str, order_by: list[str]) -> str:
-    """Write log lines as one gzip-compressed text file, in ``order_by`` order."""
+    """Write log lines as one gzip-compressed text file in the new folder ``path``, in ``order_by`` order."""
     (
         lines.repartition(1)
         .sortWithinPartitions(*order_by)
         .select("line")
-        .write.mode("overwrite")
-        .option("compression", "gzip")
+        .write.option("compression", "gzip")
         .text(path)
     )
     return path
@@ -42,6 +41,7 @@ __all__ = [
     "current_or_empty",
     "current_versions",
     "log_archive_sink",
+    "publish_report",
     "read_current",
     "write_version",
 ]

@@ -8,7 +8,9 @@ is written as one file with the header on the first line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -23,6 +25,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tapflow.sinks.snapshots import commit, new_version_id
+
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
 
@@ -56,7 +60,7 @@ def csv_report_sink(
     sep: str = ",",
     columns: list[str] | None = None,
 ) -> str:
-    """Write ``df`` as one CSV file in folder ``path``; returns ``path``.
+    """Write ``df`` as one CSV file in the new folder ``path``; returns ``path``.
 
     ``order_by`` fixes the row order inside the file: pairs of an expression
     and a direction (``asc``, ``desc``, ``asc_nulls_first``, ...).  ``header`` renames
@@ -84,8 +88,7 @@ def csv_report_sink(
             "__part", *[getattr(F, direction)(f"__o{i}") for i, (_, direction) in enumerate(order_by)]
         )
         .select("line")
-        .write.mode("overwrite")
-        .text(path)
+        .write.text(path)
     )
     return path
 
@@ -99,7 +102,7 @@ def csv_report_sink_by(
     sep: str = ",",
     columns: list[str] | None = None,
 ) -> str:
-    """Write one CSV file per value of ``partition_col`` (folder ``<col>=<value>``).
+    """Write one CSV file per value of ``partition_col`` (folder ``<col>=<value>`` of the new folder ``path``).
 
     Each file starts with the header; rows follow in ``order_by`` order.  All
     rows of one value meet in one task, which is what one file per value
@@ -126,8 +129,20 @@ def csv_report_sink_by(
             "__p", "__part", *[getattr(F, direction)(f"__o{i}") for i, (_, direction) in enumerate(order_by)]
         )
         .select(F.col("__p").alias(partition_col), "line")
-        .write.mode("overwrite")
-        .partitionBy(partition_col)
+        .write.partitionBy(partition_col)
         .text(path)
     )
     return path
+
+
+def publish_report(spark: SparkSession, out_dir: str, name: str, write: Callable[[str], str]) -> str:
+    """Let ``write`` put a report into a new folder and make it the current one of its name; returns its path.
+
+    Each report name has a commit log of its own under ``out_dir``, so reports may be written at
+    the same time.  ``current_versions(spark, f"{out_dir}/{name}")[name]`` is the current file;
+    a rerun replaces it there and leaves the earlier one as it is.
+    """
+    root = f"{out_dir.rstrip('/')}/{name}"
+    path = write(f"{root}/{new_version_id()}/{name.rpartition('/')[2]}.csv")
+    commit(spark, root, {name: path})
+    return path

@@ -27,17 +27,15 @@ def write_version(
     df: DataFrame,
     root: str,
     table: str,
-    version: str | None = None,
     partition_by: list[str] | None = None,
 ) -> str:
     """Write ``df`` as a new version of ``table`` under ``root``; returns its path.
 
-    The folder is new for every version, so a retry after a lost executor or a
-    failed job rewrites only its own folder.
+    The folder is new for every version: nothing stored before is touched, and what a
+    failed job leaves is never committed.
     """
-    version = version or new_version_id()
-    path = f"{root.rstrip('/')}/{table}/{version}"
-    writer = df.write.mode("overwrite")
+    path = f"{root.rstrip('/')}/{table}/{new_version_id()}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -57,8 +55,7 @@ def commit(spark: SparkSession, root: str, versions: dict[str, str | None]) -> s
     (
         spark.createDataFrame([(record,)], "value string")
         .coalesce(1)
-        .write.mode("overwrite")
-        .text(f"{root.rstrip('/')}/_commits/{commit_id}")
+        .write.text(f"{root.rstrip('/')}/_commits/{commit_id}")
     )
     return commit_id
 

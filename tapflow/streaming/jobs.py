@@ -31,8 +31,7 @@ from tapflow.plans import defaults as d
 from tapflow.schemas import TABLES
 from tapflow.session import new_run_dir
 from tapflow.sources import table_source
-from tapflow.sinks.snapshots import new_version_id
-from tapflow.streaming.state import append_once, batch_version, read_keyed, replace_version, upsert_keyed
+from tapflow.streaming.state import append_once, read_keyed, replace_version, upsert_keyed
 
 TAP_COLUMNS = ("tapid", "oper_id", "term_id", "token", "par", "masked_pan", "server_dttm",
                "term_dttm", "kafka_send_status")
@@ -197,13 +196,13 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
         changes = changes.unionByName(ticks)
     state_root, findings_root = f"{output}/latest_stage", f"{output}/findings"
 
-    def evaluate(version: str) -> None:
+    def evaluate() -> None:
         state = read_keyed(spark, state_root)
         if state is None:
             state = spark.createDataFrame([], TABLES["clearing_day"])
         check_time = as_of() if callable(as_of) else as_of
         findings = monitors.clearing_status(rules, state, check_time, strict_codes)
-        replace_version(findings, version, findings_root)
+        replace_version(findings, findings_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A row that arrived later replaces an earlier one of the same run.
@@ -212,11 +211,11 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
         ).select("s.*")
         upsert_keyed(latest, batch_id, state_root, ["cld_id"])
         if trigger != "availableNow":
-            evaluate(batch_version(batch_id))
+            evaluate()
 
     _run(changes, handle, checkpoint, "append", trigger, "clearing_status_stream")
     if trigger == "availableNow":
-        evaluate(new_version_id())
+        evaluate()
     empty_rules = rules.limit(0)
     schema = monitors.clearing_status(empty_rules, spark.createDataFrame([], TABLES["clearing_day"]),
                                       d.AS_OF).schema

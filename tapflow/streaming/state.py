@@ -3,10 +3,9 @@
 A keyed table is dealt over ``BUCKETS`` folders by the hash of its key.  A
 micro-batch rewrites only the buckets of its keys: their previous rows minus the keys
 of the batch, plus the batch's rows that are not deletions.  One commit (see
-``tapflow.sinks``) then names the new folders, which carry the batch id, and the
-untouched ones.  A batch replayed after a failure rewrites its own folder and a batch
-already committed is skipped, so the checkpoint of the query decides which
-batches are replayed.
+``tapflow.sinks``) then names the new folders, the untouched ones and the batch.  A
+batch replayed after a failure is written anew and a batch already committed is
+skipped, so the checkpoint of the query decides which batches are replayed.
 """
 
 from __future__ import annotations
@@ -22,10 +21,6 @@ LAST_BATCH = "last-batch"
 BUCKETS = 32
 
 
-def batch_version(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
-
-
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """Current rows of a keyed or replaced table, or None while it has none."""
     versions = current_or_empty(spark, root)
@@ -38,7 +33,7 @@ def upsert_keyed(
 ) -> None:
     """Apply one micro-batch of keyed rows; rows with ``delete`` true remove their key."""
     spark = batch.sparkSession
-    version = batch_version(batch_id)
+    version = f"batch-{batch_id:012d}"
     versions = current_or_empty(spark, root)
     if versions.get(LAST_BATCH) == version:
         return
@@ -50,7 +45,7 @@ def upsert_keyed(
     if stored:
         old = spark.read.parquet(*stored).select("*", bucket)
         new = old.join(rows.select(*keys), keys, "left_anti").select(*new.columns).unionByName(new)
-    path = write_version(new.repartition("__bucket"), root, STATE, version=version, partition_by=["__bucket"])
+    path = write_version(new.repartition("__bucket"), root, STATE, partition_by=["__bucket"])
     filled = spark.read.schema(new.schema).parquet(path).select("__bucket").distinct().collect()
     paths = {f"{STATE}-{r[0]}": f"{path}/__bucket={r[0]}" for r in filled}
     commit(spark, root, {**dict.fromkeys(touched), **paths, LAST_BATCH: version})
@@ -77,7 +72,7 @@ def append_once(batch: DataFrame, table_path: str, key: str, partition_col: str)
     rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table_path)
 
 
-def replace_version(df: DataFrame, version: str, root: str) -> None:
+def replace_version(df: DataFrame, root: str) -> None:
     """Write ``df`` as the whole next version of a table."""
-    path = write_version(df, root, STATE, version=version)
+    path = write_version(df, root, STATE)
     commit(df.sparkSession, root, {STATE: path})

@@ -118,11 +118,15 @@ def test_daily_transaction_file_is_replaced_on_rerun(spark, tables_dir, scratch)
     import glob
 
     from tapflow.plans import reports as jobs
+    from tapflow.sinks import current_versions
 
+    current = []
     for _ in range(2):
         rows = jobs.daily_transaction_report(spark, tables_dir, out_dir=scratch).count()
-    files = glob.glob(f"{scratch}/11/2024-04-14.csv/part-*")
-    assert len(files) == 1
+        current.append(current_versions(spark, f"{scratch}/11/2024-04-14")["11/2024-04-14"])
+    assert current[0] != current[1] and glob.glob(f"{current[0]}/part-*"), "the earlier file stays"
+    files = glob.glob(f"{current[1]}/part-*")
+    assert len(files) == 1 and current[1].endswith("/2024-04-14.csv")
     with open(files[0], encoding="utf-8") as handle:
         lines = handle.read().splitlines()
     assert len(lines) == rows + 1 and lines[0].startswith('"OperCode"')
@@ -140,7 +144,7 @@ def test_all_tenant_reports_one_file_each_with_its_total(spark, tables_dir, scra
 
     report = jobs.debt_reports_all_tenants(spark, tables_dir, out_dir=scratch)
     tenants = {r["oper_id"] for r in report.select("oper_id").distinct().collect()}
-    folders = glob.glob(f"{scratch}/debt_report_*.csv/oper_id=*")
+    folders = glob.glob(f"{scratch}/debt_report_*/*/debt_report_*.csv/oper_id=*")
     assert {int(f.rsplit("=", 1)[1]) for f in folders} == tenants
     for folder in folders:
         files = glob.glob(f"{folder}/part-*")

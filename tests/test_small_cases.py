@@ -23,8 +23,8 @@ def test_codes_that_look_like_numbers_fail(spark):
 
 def test_empty_text_and_null_survive_a_report_file(spark, scratch):
     table = spark.createDataFrame([(1, "", None), (2, None, 'say "x", y\nz')], "n int, a string, b string")
-    csv_report_sink(table, scratch, [(table["n"], "asc")])
-    assert [tuple(r) for r in csv_report_source(spark, scratch, table.schema).collect()] == [tuple(r) for r in table.collect()]
+    csv_report_sink(table, f"{scratch}/t.csv", [(table["n"], "asc")])
+    assert [tuple(r) for r in csv_report_source(spark, f"{scratch}/t.csv", table.schema).collect()] == [tuple(r) for r in table.collect()]
 
 
 def test_tenants(spark):
