@@ -21,6 +21,8 @@ from tapflow.llm.words import unused_name
 
 #: Addresses of one domain in one sweep, about.
 SWEEP_ROWS = 10_000
+#: Parts in which a domain's addresses learn how many sweeps it has.
+PARTS = 64
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -110,9 +112,11 @@ def judge_urls(
         "stack",
         F.lit(None).cast("string").alias("host"),
     )
-    asked = keys.join(sweeps, "domain").select(
+    place = F.xxhash64("host", "path")
+    spread = sweeps.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    asked = keys.withColumn("part", F.pmod(F.shiftright(place, 32), F.lit(PARTS)).cast("int")).join(spread, ["domain", "part"]).select(
         "domain",
-        F.pmod(F.xxhash64("host", "path"), F.col("sweeps")).cast("int").alias("sweep"),
+        F.pmod(place, F.col("sweeps")).cast("int").alias("sweep"),
         F.col("path").alias("key"),
         F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"),
         "host",
