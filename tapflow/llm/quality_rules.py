@@ -1,10 +1,10 @@
 """Quality rules for documents, made stricter for hosts that fail them often.
 
 Every document is measured once.  Documents that break a base rule are rejected.
-The rates at which a host's documents do so are shrunk towards the rate of all hosts with a
-beta prior fitted to the hosts themselves, so that a host with few documents is not
-condemned by one of them.  Documents of hosts above ``HOST_LIMIT`` must also keep the strict
-rules; clean documents of such a host stay.
+The rates at which a host's documents break any rule, base or strict, are shrunk towards the
+rate of all hosts with a beta prior fitted to the hosts themselves, so that a host with few
+documents is not condemned by one of them.  The higher a host's rate, the less its documents may
+exceed the limits of the strict rules; clean documents of any host stay.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from tapflow.session import stored_df
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
-#: Shrunken failure rate above which a host's documents must keep the strict rules.
+#: Shrunken failure rate from which a host's documents must keep the strict rules to the letter.  Below
+#: it their limits widen with the square of the distance: four times as wide at half the rate.
 HOST_LIMIT = 0.2
 #: Strict rules: symbols per 100 words, repeated lines and repeated words in per cent.
 STRICT_SYMBOLS = 10
@@ -80,15 +81,23 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > MOST_REPEATED_PERCENT * m["n_words"])
 
 
-def strict_failed(m: Column) -> Column:
+def strict_failed(m: Column, leeway: Column | None = None) -> Column:
+    """Whether a document exceeds the strict limits ``leeway`` times, once if not given."""
     low, high = STRICT_WORD_CHARS
+    allowed = m["n_words"] * (F.lit(1) if leeway is None else leeway)
     return (
-        (100 * m["n_symbols"] > STRICT_SYMBOLS * m["n_words"])
-        | (100 * m["n_repeat_words"] > STRICT_REPEATED_PERCENT * m["n_words"])
-        | ~m["word_chars"].between(low * m["n_words"], high * m["n_words"])
+        (100 * m["n_symbols"] > STRICT_SYMBOLS * allowed)
+        | (100 * m["n_repeat_words"] > STRICT_REPEATED_PERCENT * allowed)
+        | (m["word_chars"] > high * allowed)
+        | (m["word_chars"] * (F.lit(1) if leeway is None else leeway) < low * m["n_words"])
     )
 
 
+def host_leeway(rate: Column) -> Column:
+    """How many times the strict limits a document of a host with this failure rate may reach."""
+    return F.greatest(F.lit(1.0), F.pow(F.try_divide(F.lit(HOST_LIMIT), rate), F.lit(2.0)))
+
+
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta distribution of failure rates, by moments, from ``n`` and ``failed`` of every host."""
     rate = F.col("failed") / F.col("n")
@@ -125,7 +134,7 @@ def judge_quality(
     )
     failed = base_failed(F.col(measures))
     hosts = stored_df(
-        measured.groupBy(F.col(site).alias("host")).agg(F.count("*").alias("n"), F.count_if(failed).alias("failed")),
+        measured.groupBy(F.col(site).alias("host")).agg(F.count("*").alias("n"), F.count_if(failed | strict_failed(F.col(measures))).alias("failed")),
         "quality_hosts",
     )
     a, b = beta_prior(hosts)
@@ -141,7 +150,7 @@ def judge_quality(
                 *[F.col(measures)[m].alias(m) for m in MEASURES],
                 failed.alias("base_failed"),
                 rate.alias("host_rate"),
-                (~failed & ((rate <= HOST_LIMIT) | ~strict_failed(F.col(measures)))).alias("kept"),
+                (~failed & ~strict_failed(F.col(measures), host_leeway(rate))).alias("kept"),
             ),
         )
         .select(*keep, into)

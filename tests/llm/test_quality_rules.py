@@ -52,6 +52,15 @@ def test_clean_documents_of_a_bad_host_stay(spark):
     assert not kept.pop(101) and all(kept.values())
 
 
+def test_evenly_mixed_hosts_lose_their_worst_documents(spark):
+    clean = " ".join(f"word{i}" for i in range(40))
+    noisy, slightly = " ".join(f"word{i}**" for i in range(40)), f"{clean} *****"
+    texts = [clean] * 17 + [noisy] * 2 + [slightly]
+    rows = [(text, f"host{h}") for h in range(5) for text in texts]
+    judged = judge_quality(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert all(r.quality.kept == (r.text != noisy) for r in judged)
+
+
 def test_prior_shrinks_small_hosts(spark):
     hosts = spark.createDataFrame([("a", 1000, 500), ("b", 1000, 100), ("c", 1000, 0), ("d", 1, 1)], "host string, n long, failed long")
     a, b = beta_prior(hosts)
