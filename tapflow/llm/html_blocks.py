@@ -15,6 +15,8 @@ from html import unescape
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template svg math iframe object textarea select".split())
+#: Those of them that end with their own tag if it closes with a slash; HTML ignores the slash in others.
+SELF_CLOSING = frozenset(("svg", "math"))
 #: Elements that do not start a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span"
@@ -85,8 +87,9 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[tuple[str, ...], ...], str,
                     if closed == name:
                         break
         elif name in RAW:
-            end = _END[name].search(html, at)
-            at = end.end() if end else len(html)
+            if not (name in SELF_CLOSING and tag[3].endswith("/")):
+                end = _END[name].search(html, at)
+                at = end.end() if end else len(html)
         elif name not in VOID:
             closes = () if name in INLINE else CLOSED_BY_NEXT.get(name, ("p",))
             for i in range(len(open_names) - 1, -1, -1) if closes else ():

@@ -35,6 +35,12 @@ def test_blocks_of_broken_markup():
     assert texts("plain") == ["plain"]
 
 
+def test_self_closed_icons_hide_no_text():
+    html = "<svg class='icon' /><article><p>One</p><SVG/><p>Two</p><math display='block'/><p>Three</p><svg><title>no</title></svg><p>Four</p></article>"
+    assert texts(html) == ["One", "Two", "Three", "Four"]
+    assert texts("<p>One</p><script src='a.js'/>var no;</script><p>Two</p>") == ["One", "Two"]
+
+
 def test_gradients_match_differences():
     made = [labelled_blocks(s) for s in range(3)]
     x, y = Features([b for b, _ in made], Vocabulary()), np.concatenate([m for _, m in made])
