@@ -27,7 +27,7 @@ from tapflow.llm.url_rules import url_host
 from tapflow.llm.words import LOWER_WORDS, unused_name, utf8
 from tapflow.session import stored_df
 
-#: Labelled texts that the letter sequences are learned from, about.
+#: Different labelled texts that the letter sequences of each language are learned from, about; all if it has fewer.
 TRAINING_TEXTS = 5000
 BUCKETS = 1 << 15
 #: Weight of the text's evidence: neighbouring letter sequences say partly the same.
@@ -46,7 +46,14 @@ def letter_sequences(text: bytes | None) -> np.ndarray:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages and, per bucket and language, the logarithm of its share."""
     texts = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    every = max(1, texts.count() // TRAINING_TEXTS)
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    sizes = texts.groupBy(F.col("lang").alias("of")).agg(F.count_distinct("hash").alias("size"))
+    chosen = (
+        texts.join(F.broadcast(sizes), F.col("lang") == F.col("of"))
+        .filter(F.pmod("hash", "size") < TRAINING_TEXTS)
+        .dropDuplicates(["lang", "hash"])
+        .select("lang", "text")
+    )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -59,8 +66,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(at), pa.array(n[at])], ["lang", "bucket", "n"])
 
     rows = (
-        texts.filter(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-        .mapInArrow(counted, "lang string, bucket long, n long")
+        chosen.mapInArrow(counted, "lang string, bucket long, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
         .collect()

@@ -19,7 +19,7 @@ from tapflow.llm.block_labeller import (
     trained_labeller,
 )
 from tapflow.llm.html_blocks import blocks
-from tapflow.llm.language_id import identify_language
+from tapflow.llm.language_id import identify_language, learn_languages
 
 PAGE = "page_id long, url string, html string, text string, lang string, host string"
 
@@ -118,6 +118,16 @@ def test_languages(spark, pages, documents, odd_pages):
     assert identify_language(odd_pages.limit(0), documents).count() == 0
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    common = spark.range(60_000).select(F.concat(F.lit("the common text number "), "id").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(f"harvinainen kieli {i}", "fi") for i in range(3)], "text string, lang string")
+    copies = spark.range(20_000).select(F.lit("harvinainen kieli 1").alias("text"), F.lit("fi").alias("lang"))
+    languages, shares = learn_languages(common.union(rare))
+    assert languages == ["en", "fi"]
+    assert np.array_equal(shares, learn_languages(common.union(rare).union(copies))[1])
+    assert np.array_equal(shares[:, 1], learn_languages(rare)[1][:, 0])
+
+
 def test_text_language_on_held_out_documents(spark, documents):
     """Documents as bare pages: neither markup nor address helps."""
     known = documents.filter("lang is not null and n_chars > 200")
