@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapflow.llm.block_labeller import extract_article
+from tapflow.llm.collocations import collocations
 from tapflow.llm.decontamination import benchmark_matches, is_contaminated
 from tapflow.llm.language_id import identify_language
 from tapflow.llm.line_dedup import without_repeated_lines
+from tapflow.llm.mixing import mix_sources
 from tapflow.llm.packing import pack_documents
 from tapflow.llm.quality_rules import MEASURES, judge_quality
 from tapflow.llm.simhash import near_duplicates
@@ -121,3 +123,16 @@ def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier document or place has."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(documents, removed="lines_removed").select("doc_id", "text", "lines_removed")
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of all sources takes every document."""
+    mixed = mix_sources(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    m = F.col("mix")
+    return mixed.select("doc_id", m["size"].alias("size"), m["source_size"].alias("source_size"), m["target"].alias("target"),
+                        (m["size"] * m["repeats"]).alias("taken"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(_table(spark, tables_dir, "documents"))
