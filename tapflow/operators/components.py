@@ -6,8 +6,8 @@ neighbours to the smallest node it knows; the *small* step links the smaller
 neighbours of a node to the smallest of them.  Both keep the components as they
 are, and the number of rounds grows with the logarithm of a component's size
 even for long chains, so there is no limit on rounds.  A step is one combined
-aggregation and one join with at most one match per row: a node with very many
-neighbours is never gathered in one task.  Each round's edges are written to the
+aggregation and one join with at most one match per row, which is split among tasks for a
+node with very many neighbours.  Each round's edges are written to the
 shared work folder, which cuts the lineage and survives lost executors.
 """
 
@@ -20,7 +20,8 @@ from tapflow.session import stored_df
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("hub")).agg(F.min("to").alias("smallest"))
+    """Per node its smallest neighbour; stored, which lets Spark split the joins with it for large hubs."""
+    return stored_df(edges.groupBy(F.col("node").alias("hub")).agg(F.min("to").alias("smallest")), "components")
 
 
 def _star_round(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tapflow.operators.components import connected_components
+from conftest import executed_plan
+
+from tapflow.operators.components import _star_round, connected_components
 
 
 def test_long_shuffled_chain_hub_and_odd_edges(spark):
@@ -23,3 +25,8 @@ def test_long_shuffled_chain_hub_and_odd_edges(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long"), "a", "b").count() == 0
+
+
+def test_a_large_hub_is_split_among_tasks(spark, small_splits):
+    links = spark.range(20_000, numPartitions=8).selectExpr("id + 10 AS node", "if(id % 50 = 0, id, 1L) AS to")
+    assert "skew=true" in executed_plan(_star_round(links))
