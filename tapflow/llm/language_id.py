@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tapflow.llm.html_blocks import blocks
 from tapflow.llm.url_rules import url_host
-from tapflow.llm.words import LOWER_WORDS, unused_name, utf8
+from tapflow.llm.words import LOWER_WORDS, named, unused_name, utf8
 from tapflow.session import stored_df
 
 #: Different labelled texts that the letter sequences of each language are learned from, about; all if it has fewer.
@@ -117,7 +117,7 @@ def identify_language(
     languages, shares = learn_languages(labelled)
     if not languages:
         empty = "named_struct('lang', string(null), 'chance', double(null), 'text_lang', string(null), 'declared', string(null))"
-        return pages.select(*keep, F.expr(empty).alias(into))
+        return pages.select(*named(keep), F.expr(empty).alias(into))
     base = unused_name([*pages.columns, into], "language_evidence")
     e, n = F.col(base), len(languages)
     host = url_host(F.col(url))
@@ -129,12 +129,13 @@ def identify_language(
         F.coalesce(declared_language(F.col(html)), F.lit("")).alias("declared"),
         _text_udf(pages.sparkSession.sparkContext.broadcast(shares))(F.col(html)).alias("text"),
     )
-    rows = stored_df(pages.select(*keep, evidence.alias(base)), "language_evidence")
+    rows = stored_df(pages.select(*named(keep), evidence.alias(base)), "language_evidence")
     guess = F.array_position(e["text"], F.array_max(e["text"])).cast("int") - 1
 
     def counts(*keys: str) -> DataFrame:
         by_language = F.array(*[F.count_if(guess == i).cast("double") for i in range(n)])
-        return rows.groupBy(*[e[k].alias(f"{base}_{k}") for k in keys]).agg(by_language.alias(f"{base}_{keys[-1]}_n"))
+        counted = rows.groupBy(*[e[k].alias(f"{base}_{k}") for k in keys]).agg(by_language.alias(f"{base}_{keys[-1]}_n"))
+        return stored_df(counted, "language_counts")  # so that Spark can split the join for a large host
 
     overall = rows.agg(*[F.count_if(guess == i) for i in range(n)]).first()
     total = F.array(*[F.lit(float(c)) for c in overall])
@@ -174,7 +175,7 @@ def identify_language(
     best = F.array_max(fused)
     names = F.array(*[F.lit(name) for name in languages])
     return found.withColumn(f"{base}_fused", logs).select(
-        *keep,
+        *named(keep),
         F.struct(
             F.get(names, F.array_position(fused, best).cast("int") - 1).alias("lang"),
             (1 / F.aggregate(fused, F.lit(0.0), lambda s, x: s + F.exp(x - best))).alias("chance"),

@@ -66,11 +66,13 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """``(doc, text_hash, gone)``: per document the numbers of the lines that repeat earlier passages."""
     windows = stored_df(_line_windows(documents, doc_id, text), "line_windows")
     place = F.struct("doc", "text_hash", "first")
-    repeated = (
+    # Stored, so that Spark can split the join for a passage that very many documents have.
+    repeated = stored_df(
         windows.groupBy("h1", "h2")
         .agg(F.min(place).alias("kept"), F.count("*").alias("n"))
         .filter(F.col("n") > 1)
-        .drop("n")
+        .drop("n"),
+        "repeated_windows",
     )
     return (
         windows.join(repeated, ["h1", "h2"])

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapflow.llm.words import named
 from tapflow.session import stored_df
 
 WEIGHTS = (1, 2, 3)
@@ -114,7 +115,7 @@ def mix_sources(
     copy = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << _COPY_BITS))
     rows = stored_df(
         documents.select(
-            F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
+            F.struct(*named(keep)).alias("row"),
             F.col(source).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size"),
             content.bitwiseOR(copy).alias("key"),

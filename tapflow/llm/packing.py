@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 BLOCK_DOCUMENTS = 8192
@@ -59,6 +60,22 @@ def byte_level_encoding(path: str) -> Encoding:
     return Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _whole_text_tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of a text by a byte-level BPE file, with special strings in it as their own tokens."""
+    try:
+        return byte_level_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its pattern can't search back through about a million blanks in a row
+        return np.array(_whole_text_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def assign(lengths: np.ndarray, capacity: int, balance: int = BALANCE) -> list[tuple[int, int, int, int, int]]:
     """``(document, start, length, sequence, offset)`` for documents of ``lengths`` tokens."""
     whole = lengths // capacity
@@ -103,14 +120,13 @@ def _packer(path: str, capacity: int, end_id: int):
         return first + used, pa.RecordBatch.from_arrays([keys, *[pa.array(v, pa.int64()) for v in values]], ["doc_id", *_PIECE])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(path)
         number = TaskContext.get().partitionId() << 40
         rows, ids, tokens = [], [], 0
         for batch in batches:
             texts = batch.column(1)
             begin = 0
             for i in range(len(texts)):
-                ids.append(encoding.encode_to_numpy(texts[i].as_py() or "", allowed_special="all").tobytes() + end)
+                ids.append(token_ids(texts[i].as_py() or "", path).tobytes() + end)
                 tokens += len(ids[-1]) // 4
                 if len(ids) >= BLOCK_DOCUMENTS or tokens >= BLOCK_TOKENS:
                     rows.append(batch.column(0).slice(begin, i + 1 - begin))

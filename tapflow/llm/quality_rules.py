@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapflow.llm.words import unused_name
+from tapflow.llm.words import named, unused_name
 from tapflow.session import stored_df
 
 LEAST_WORDS = 20
@@ -128,9 +128,11 @@ def judge_quality(
     ``keep``, only these columns of ``documents`` are returned.  The name ``into`` must be free.
     """
     keep = documents.columns if keep is None else keep
-    site, measures = (unused_name([*documents.columns, into], n) for n in ("quality_host", "quality_measures"))
+    site, measures, of_site, rate_name = (
+        unused_name([*documents.columns, into], f"quality_{n}") for n in ("host", "measures", "of_host", "host_rate")
+    )
     measured = stored_df(
-        with_measures(documents, measures, text).select(*keep, F.col(host).alias(site), measures), "quality_measures"
+        with_measures(documents, measures, text).select(*named(keep), F.col(host).alias(site), measures), "quality_measures"
     )
     failed = base_failed(F.col(measures))
     hosts = stored_df(
@@ -139,11 +141,11 @@ def judge_quality(
     )
     a, b = beta_prior(hosts)
     rates = hosts.select(
-        F.col("host").alias(f"{site}_"), ((F.col("failed") + a) / (F.col("n") + a + b)).alias(f"{site}_rate")
+        F.col("host").alias(of_site), ((F.col("failed") + a) / (F.col("n") + a + b)).alias(rate_name)
     )
-    rate = F.col(f"{site}_rate")
+    rate = F.col(rate_name)
     return (
-        measured.join(rates, F.col(site).eqNullSafe(F.col(f"{site}_")), "left")
+        measured.join(rates, F.col(site).eqNullSafe(F.col(of_site)), "left")
         .withColumn(
             into,
             F.struct(
@@ -153,5 +155,5 @@ def judge_quality(
                 (~failed & ~strict_failed(F.col(measures), host_leeway(rate))).alias("kept"),
             ),
         )
-        .select(*keep, into)
+        .select(*named(keep), into)
     )

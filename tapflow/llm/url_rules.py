@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapflow.llm.words import unused_name
+from tapflow.llm.words import named, unused_name
+from tapflow.session import stored_df
 
 #: Addresses of one domain in one sweep, about.
 SWEEP_ROWS = 10_000
@@ -88,7 +89,9 @@ def judge_urls(
     ``://``, has a null ``rule`` and the verdict ``default``.  Repeated rows each get the
     same.  The name ``into`` must be free.
     """
-    host, path = (unused_name([*pages.columns, into], n) for n in ("url_host", "url_path"))
+    host, path, of_host, of_path, won = (
+        unused_name([*pages.columns, into], f"url_{n}") for n in ("host", "path", "of_host", "of_path", "won")
+    )
     rows = pages.withColumns({host: url_host(F.col(url)), path: url_path(F.col(url))})
     addresses = rows.select(F.col(host).alias("host"), F.col(path).alias("path")).distinct()
     labels = F.split("host", r"\.")
@@ -132,17 +135,18 @@ def judge_urls(
         .groupBy("host", "path")
         .agg(F.max(F.struct("entry.length", "entry.rule", "entry.verdict")).alias("won"))
     )
-    named = decided.select(F.col("host").alias(f"{host}_"), F.col("path").alias(f"{path}_"), F.col("won").alias(f"{into}_"))
+    # Stored, so that Spark can split the join for an address that very many rows share.
+    ruled = stored_df(decided.toDF(of_host, of_path, won), "ruled_addresses")
     return (
-        rows.join(named, (F.col(host) == F.col(f"{host}_")) & (F.col(path) == F.col(f"{path}_")), "left")
+        rows.join(ruled, (F.col(host) == F.col(of_host)) & (F.col(path) == F.col(of_path)), "left")
         .withColumn(
             into,
             F.struct(
                 F.col(host).alias("host"),
                 F.col(path).alias("path"),
-                F.col(f"{into}_.rule").alias("rule"),
-                F.coalesce(f"{into}_.verdict", F.lit(default)).alias("verdict"),
+                F.col(won)["rule"].alias("rule"),
+                F.coalesce(F.col(won)["verdict"], F.lit(default)).alias("verdict"),
             ),
         )
-        .select(*pages.columns, into)
+        .select(*named(pages.columns), into)
     )

@@ -30,6 +30,8 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapflow.session import stored_df
+
 FILE_BYTES = 128 << 20
 #: Payload bytes of one shard, about.
 SHARD_BYTES = 64 << 20
@@ -156,8 +158,9 @@ def _shard_udf(bounds: np.ndarray):
 def _revisits(rows: DataFrame) -> DataFrame:
     """``(key, digest, leader)`` of the payloads that a record with a larger key holds."""
     held = rows.filter(F.octet_length("html") >= REVISIT_BYTES).select("key", F.sha1(F.col("html").cast("binary")).alias("digest"))
-    leaders = (
-        held.groupBy("digest").agg(F.max("key").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Stored, so that Spark can split the join for a payload that very many pages have.
+    leaders = stored_df(
+        held.groupBy("digest").agg(F.max("key").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n"), "payload_leaders"
     )
     return held.join(leaders, "digest").filter("key < leader").select("key", "digest", "leader")
 

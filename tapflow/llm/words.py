@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Lower-cases A-Z and leaves every other byte as it is.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -24,3 +26,8 @@ def unused_name(columns: list[str], base: str) -> str:
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def named(columns: list[str]) -> list[Column]:
+    """Columns by their full names, also where these hold dots or backticks."""
+    return [F.col("`{}`".format(c.replace("`", "``"))) for c in columns]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from tapflow.llm.line_dedup import without_repeated_lines
+from conftest import executed_plan
+
+from tapflow.llm.line_dedup import repeated_lines, without_repeated_lines
 
 
 def sentences(line):
@@ -81,3 +83,9 @@ def test_odd_rows(odd_documents, no_documents):
     assert repeated.count("other text under a repeated id") == 1
     assert len(set(repeated)) == 2 and min(map(len, repeated)) > 0
     assert without_repeated_lines(no_documents).count() == 0
+
+
+def test_a_very_common_passage_is_split_among_tasks(spark, small_splits):
+    text = "concat('first line\\nsecond line\\nthird line\\nown ', id, '\\nmore ', id)"
+    documents = spark.range(4000, numPartitions=8).selectExpr("id AS doc_id", f"{text} AS text")
+    assert "skew=true" in executed_plan(repeated_lines(documents))

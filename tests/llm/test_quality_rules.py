@@ -67,3 +67,9 @@ def test_prior_shrinks_small_hosts(spark):
     assert 0.1 < a / (a + b) < 0.3
     assert (1 + a) / (1 + a + b) < 0.9
     assert beta_prior(hosts.limit(0)) == (1.0, 1.0)
+
+
+def test_any_other_column_names(spark):
+    documents = spark.createDataFrame([("some text", "a", 1, 2, 3)], "text string, source string, quality_host_rate int, `a.b` int, quality_host_ int")
+    out = judge_quality(documents)
+    assert out.columns == [*documents.columns, "quality"] and out.first().quality.n_words == 2

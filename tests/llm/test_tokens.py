@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tapflow.llm.packing import assign, byte_level_encoding, pack_documents
+from tapflow.llm.packing import assign, byte_level_encoding, pack_documents, token_ids
 from tapflow.llm.pieces import Pieces
 from tapflow.llm.token_counts import first_pieces, pieces_within, prefix_counts, token_counts
 
@@ -38,6 +38,12 @@ def test_made_up_scraps_in_any_order(files):
         assert encoding.encode(text, allowed_special="all") == byte.encode(text, add_special_tokens=False).ids
 
 
+def test_millions_of_blanks_in_a_row(files):
+    byte = Tokenizer.from_file(files[1])
+    for text in ("a" + " " * 1_500_000 + "b", "\n" * 3_000_000):
+        assert token_ids(text, files[1]).tolist() == byte.encode(text, add_special_tokens=False).ids
+
+
 def test_counts_and_budgets(files, odd_documents, no_documents, documents):
     word = Tokenizer.from_file(files[0])
 

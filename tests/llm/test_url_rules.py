@@ -55,3 +55,9 @@ def test_null_rules_are_defined(spark):
     pages = spark.createDataFrame([("http://a.net/x",)], "url string")
     rules = spark.createDataFrame([("a.net", None, "block"), ("a.net", "/x", None), (None, None, "allow")], RULE)
     assert judge_urls(pages, rules).first().judged.rule == "a.net"
+
+
+def test_any_other_column_names(spark):
+    pages = spark.createDataFrame([("http://a.net/x", 1, 2, 3, 4)], "url string, judged_ int, url_host_ int, url_won int, `a.b``c` int")
+    out = judge_urls(pages, spark.createDataFrame([("a.net", "/", "block")], RULE))
+    assert out.columns == [*pages.columns, "judged"] and out.first().judged.verdict == "block"
