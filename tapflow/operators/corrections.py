@@ -95,13 +95,10 @@ def _reference(salt: str, token: Column, attempt: Column) -> Column:
     )
 
 
-def backfill_payment_refs(
-    clearing_item: DataFrame, cld_ids: Sequence[str], salt: str
-) -> DataFrame:
-    """Give cards with several missing references in the chosen days one reference each.
+def new_payment_refs(clearing_item: DataFrame, cld_ids: Sequence[str], salt: str) -> DataFrame:
+    """``(token, ref)``: one reference for each card with several missing ones in the chosen days.
 
-    A card is chosen when more than one of its items in ``cld_ids`` has a
-    NULL ``vs``; all its NULL items, in any day, get the card's reference.
+    A card is chosen when more than one of its items in ``cld_ids`` has a NULL ``vs``.
     References come from ``md5(salt:token:attempt)``; cards whose reference
     collides with another chosen card's or with any stored ``vs`` move to the
     next attempt, round by round until none collides, so the result is the same on every
@@ -117,8 +114,8 @@ def backfill_payment_refs(
         .select("token")
     )
     existing = clearing_item.filter(F.col("vs").isNotNull()).select(F.col("vs").alias("ref"))
-    assigned = chosen.withColumn("attempt", F.lit(0)).withColumn(
-        "ref", _reference(salt, F.col("token"), F.lit(0))
+    assigned = checkpoint_df(
+        chosen.withColumn("attempt", F.lit(0)).withColumn("ref", _reference(salt, F.col("token"), F.lit(0)))
     )
     while True:
         clash_existing = assigned.join(existing, "ref", "left_semi").select("token")
@@ -142,7 +139,12 @@ def backfill_payment_refs(
             F.when(bump, F.col("attempt") + 1).otherwise(F.col("attempt")).alias("attempt"),
         ).withColumn("ref", _reference(salt, F.col("token"), F.col("attempt")))
         assigned = checkpoint_df(assigned)
-    refs = assigned.select(F.col("token").alias("__tok"), F.col("ref").alias("__ref"))
+    return assigned.select("token", "ref")
+
+
+def with_payment_refs(clearing_item: DataFrame, refs: DataFrame) -> DataFrame:
+    """All items without a reference, in any day, of the cards in ``refs`` get the card's reference."""
+    refs = refs.select(F.col("token").alias("__tok"), F.col("ref").alias("__ref"))
     out = clearing_item.withColumn("__tok", norm_token("token")).join(refs, "__tok", "left")
     return out.select(
         *[
@@ -153,6 +155,11 @@ def backfill_payment_refs(
     )
 
 
+def backfill_payment_refs(clearing_item: DataFrame, cld_ids: Sequence[str], salt: str) -> DataFrame:
+    """Give cards with several missing references in the chosen days one reference each."""
+    return with_payment_refs(clearing_item, new_payment_refs(clearing_item, cld_ids, salt))
+
+
 def clone_tenant_config(table: DataFrame, pairs: DataFrame) -> DataFrame:
     """Next version of a configuration table keyed by ``operator_id``.
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tapflow.operators import activity as ops
 from tapflow.plans import defaults as d
-from tapflow.plans.corrections import snapshot_root
-from tapflow.session import stored_df
+from tapflow.session import new_run_dir, stored_df
 from tapflow.sinks import commit, write_version
 from tapflow.sources import Tables
 
@@ -63,7 +62,7 @@ def tap_load_validated(spark: SparkSession, tables_dir: str, root: str | None =
     """Load taps once each; write usable taps by day and quarantined taps with a reason."""
     t = Tables(spark, tables_dir)
     classified = stored_df(ops.validate_taps(t.tap, t.transit_operator), "tap_load")
-    root = root or snapshot_root(spark)
+    root = root or new_run_dir(spark, "tap_load")
     valid = (
         classified.filter(F.col("reason").isNull()).select(*TAP_COLUMNS)
         .withColumn("server_date", F.to_date("server_dttm"))

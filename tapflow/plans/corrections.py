@@ -1,14 +1,13 @@
-"""Correction jobs: compute the next version, write it as a new snapshot, commit.
+"""Correction jobs: compute what changes, write it beside the stored tables, commit.
 
-The input tables are only read.  Each job writes its output version into a
-fresh folder under the snapshot root and then appends one commit naming it,
-so the previous version stays available as the backup and a failed run
-leaves no half-switched state.  Jobs that change several tables commit them
+The input tables are only read.  A job writes the rows of the tenants (for clearing items, the
+days) that it changes into a new folder and then appends one commit naming it; other tenants' files stay
+as they are, and so does the previous version as the backup.  Jobs that change several tables commit them
 together after all are written.
 
-By default a job starts from the tables in ``tables_dir``.  With ``on_current`` it
-starts from the current versions under ``root``, so that corrections made one after
-the other add up.
+With ``root`` a job starts from the current versions there, so that corrections made one
+after the other add up; see ``tapflow.plans.versions``.  Without it, the job is a trial whose result is
+returned but current nowhere.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from tapflow.functions.columns import ci_equals, norm_token
 from tapflow.operators import corrections as ops
 from tapflow.operators.denylist import denylist_current
 from tapflow.plans import defaults as d
-from tapflow.session import work_root
-from tapflow.sinks import commit, current_or_empty, write_version
+from tapflow.plans.versions import Change
+from tapflow.session import stored_df
 from tapflow.sources import Tables
 
 log = logging.getLogger(__name__)
@@ -33,22 +32,6 @@ log = logging.getLogger(__name__)
 TYPE_PAIRS = ((11, 13), (43, 88), (999, 45))
 
 
-def snapshot_root(spark: SparkSession) -> str:
-    return f"{work_root(spark)}/tables"
-
-
-def _publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    paths = {name: write_version(df, root, name) for name, df in tables.items()}
-    commit(spark, root, paths)
-    return paths
-
-
-def input_tables(spark: SparkSession, tables_dir: str, root: str | None, on_current: bool) -> Tables:
-    """The tables a correction starts from."""
-    versions = current_or_empty(spark, root or snapshot_root(spark)) if on_current else None
-    return Tables(spark, tables_dir, versions)
-
-
 def pairs_frame(spark: SparkSession, pairs) -> DataFrame:
     """Distinct pairs as ``(source, target)``."""
     if not isinstance(pairs, DataFrame):
@@ -57,53 +40,64 @@ def pairs_frame(spark: SparkSession, pairs) -> DataFrame:
 
 
 def close_open_windows(spark: SparkSession, tables_dir: str, oper_id: int = d.OPER_ID,
-                       root: str | None = None, on_current: bool = False) -> DataFrame:
-    """Close a tenant's open windows in a new version of ``pay_window``."""
-    t = input_tables(spark, tables_dir, root, on_current)
-    changed = t.pay_window.filter(
-        (F.col("oper_id") == F.lit(oper_id)) & ci_equals("stage", "open")
-    ).count()
-    paths = _publish(spark, root or snapshot_root(spark),
-                     {"pay_window": ops.close_open_windows(t.pay_window, oper_id)})
-    log.info("close_open_windows: %d windows closed for tenant %s", changed, oper_id)
-    return spark.read.parquet(paths["pay_window"])
+                       root: str | None = None, on_current: bool = True) -> DataFrame:
+    """Close a tenant's open windows; returns all payment windows."""
+    change = Change(spark, tables_dir, root, on_current)
+    own = change.tables.pay_window.filter(F.col("oper_id") == F.lit(oper_id))
+    log.info("close_open_windows: %d windows to close for tenant %s", own.filter(ci_equals("stage", "open")).count(), oper_id)
+    change.replace_parts("pay_window", ops.close_open_windows(own, oper_id))
+    return change.tables.pay_window
 
 
 def close_token_windows(spark: SparkSession, tables_dir: str, oper_id: int = d.OPER_ID,
                         tokens=None, only_open: bool = False, as_of=d.AS_OF,
-                        root: str | None = None, on_current: bool = False) -> DataFrame:
+                        root: str | None = None, on_current: bool = True) -> DataFrame:
     """Close listed cards' windows; by default the tenant's denylisted cards at ``as_of``."""
-    t = input_tables(spark, tables_dir, root, on_current)
+    change = Change(spark, tables_dir, root, on_current)
     if tokens is None:
-        tokens = denylist_current(t.stoplist_inc, as_of).filter(
-            F.col("oper_id") == F.lit(oper_id)
-        ).select("token")
-    out = ops.close_token_windows(t.pay_window, oper_id, tokens, only_open)
-    paths = _publish(spark, root or snapshot_root(spark), {"pay_window": out})
-    return spark.read.parquet(paths["pay_window"])
+        changes = change.tables.stoplist_inc.filter(F.col("oper_id") == F.lit(oper_id))
+        tokens = denylist_current(changes, as_of).select("token")
+    own = change.tables.pay_window.filter(F.col("oper_id") == F.lit(oper_id))
+    change.replace_parts("pay_window", ops.close_token_windows(own, oper_id, tokens, only_open))
+    return change.tables.pay_window
 
 
 def reset_last_ok_auth(spark: SparkSession, tables_dir: str, tokens=None, as_of=d.AS_OF,
-                       root: str | None = None, on_current: bool = False) -> DataFrame:
-    """Clear ``last_ok_auth`` of listed cards; by default all cards denylisted at ``as_of``."""
-    t = input_tables(spark, tables_dir, root, on_current)
+                       root: str | None = None, on_current: bool = True) -> DataFrame:
+    """Clear ``last_ok_auth`` of listed cards; by default all cards denylisted at ``as_of``.
+
+    Only tenants with such a card get new files.
+    """
+    change = Change(spark, tables_dir, root, on_current)
+    cards = change.tables.card_token
     if tokens is None:
-        tokens = denylist_current(t.stoplist_inc, as_of).select("token")
-    out = ops.reset_last_ok_auth(t.card_token, tokens)
-    paths = _publish(spark, root or snapshot_root(spark), {"card_token": out})
-    return spark.read.parquet(paths["card_token"])
+        tokens = denylist_current(change.tables.stoplist_inc, as_of).select("token")
+    if isinstance(tokens, DataFrame):
+        tokens = stored_df(tokens, "listed_cards")
+    with_time = cards.filter(F.col("last_ok_auth").isNotNull())
+    listed = ops.mark_listed(with_time, norm_token("token"), tokens if isinstance(tokens, DataFrame) else ops.clean_tokens(tokens), "listed")
+    tenants = [r[0] for r in listed.filter("listed").select("oper_id").distinct().collect()]
+    if tenants:
+        change.replace_parts("card_token", ops.reset_last_ok_auth(cards.filter(F.col("oper_id").isin(tenants)), tokens))
+    return change.tables.card_token
 
 
 def backfill_payment_refs(spark: SparkSession, tables_dir: str,
                           cld_ids: tuple[str, ...] = d.BACKFILL_DAY_IDS,
-                          salt: str = d.BACKFILL_SALT, root: str | None = None, on_current: bool = False) -> DataFrame:
-    """Backfill missing payment references in a new version of ``clearing_item``."""
-    t = input_tables(spark, tables_dir, root, on_current)
-    out = ops.backfill_payment_refs(t.clearing_item, list(cld_ids), salt)
-    paths = _publish(spark, root or snapshot_root(spark), {"clearing_item": out})
-    written = spark.read.parquet(paths["clearing_item"])
-    check_backfill(t.clearing_item, written)
-    return written
+                          salt: str = d.BACKFILL_SALT, root: str | None = None, on_current: bool = True) -> DataFrame:
+    """Fill in missing payment references; returns all clearing items.
+
+    Only days with such an item get new files.
+    """
+    change = Change(spark, tables_dir, root, on_current)
+    before = change.tables.clearing_item
+    refs = stored_df(ops.new_payment_refs(before, list(cld_ids), salt), "payment_refs")
+    missing = before.filter(F.col("vs").isNull()).withColumn("token", norm_token("token")).join(refs, "token", "left_semi")
+    days = [r[0] for r in missing.select("business_date").distinct().collect()]
+    if days:
+        change.replace_parts("clearing_item", ops.with_payment_refs(before.filter(F.col("business_date").isin(days)), refs))
+    check_backfill(before, change.tables.clearing_item)
+    return change.tables.clearing_item
 
 
 def check_backfill(before: DataFrame, after: DataFrame) -> None:
@@ -127,14 +121,14 @@ def config_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def copy_tenant_type(spark: SparkSession, tables_dir: str, pairs=TYPE_PAIRS,
-                     root: str | None = None, on_current: bool = False) -> DataFrame:
+                     root: str | None = None, on_current: bool = True) -> DataFrame:
     """Each target tenant takes its source's type and configuration, in one commit.
 
     Returns the new version of ``transit_operator``.
     """
-    t = input_tables(spark, tables_dir, root, on_current)
-    paths = clone_tenants(spark, config_tables(t), pairs, t.transit_operator, root)
-    return spark.read.parquet(paths["transit_operator"])
+    change = Change(spark, tables_dir, root, on_current)
+    change.replace_tables(cloned_tenants(config_tables(change.tables), pairs_frame(spark, pairs), change.tables.transit_operator))
+    return change.tables.transit_operator
 
 
 # Two new tenants set up after an existing one (one pair listed twice), an unknown tenant, and a target with two sources.
@@ -142,39 +136,32 @@ ONBOARD_PAIRS = ((11, 46), (13, 231), (13, 231), (11, 99999), (11, 397), (13, 39
 
 
 def onboard_tenants(spark: SparkSession, tables_dir: str, pairs=ONBOARD_PAIRS,
-                    root: str | None = None, on_current: bool = False) -> DataFrame:
+                    root: str | None = None, on_current: bool = True) -> DataFrame:
     """Set up each target tenant like its source: configuration and type, in one commit.
 
     Pairs that name an unknown tenant or give a target several sources are
     logged and change nothing.  Returns all settings of the new versions.
     """
-    t = input_tables(spark, tables_dir, root, on_current)
-    classified = ops.classified_pairs(pairs_frame(spark, pairs), t.transit_operator)
+    change = Change(spark, tables_dir, root, on_current)
+    tenants = change.tables.transit_operator
+    classified = ops.classified_pairs(pairs_frame(spark, pairs), tenants)
     for row in classified.filter(F.col("reason").isNotNull()).collect():
         log.warning("pair %s -> %s rejected: %s", row["source"], row["target"], row["reason"])
-    paths = clone_tenants(spark, config_tables(t), classified.filter(F.col("reason").isNull()), t.transit_operator, root)
-    new = {name: spark.read.parquet(path) for name, path in paths.items()}
-    return ops.tenant_settings(new, new["transit_operator"])
-
-
-def clone_tenants(
-    spark: SparkSession,
-    config: dict[str, DataFrame],
-    pairs,
-    transit_operator: DataFrame | None = None,
-    root: str | None = None,
-) -> dict[str, str]:
-    """Clone source tenants' configuration (and type) onto targets as one commit.
-
-    ``config`` holds the three configuration tables.  All new versions are
-    written first; one commit then switches them together.  Row counts removed
-    and added per table are logged.  Returns the new version paths.
+    accepted = classified.filter(F.col("reason").isNull()).select("source", "target")
+    change.replace_tables(cloned_tenants(config_tables(change.tables), accepted, tenants))
+    return ops.tenant_settings(config_tables(change.tables), change.tables.transit_operator)
+
+
+def cloned_tenants(
+    config: dict[str, DataFrame], pairs: DataFrame, transit_operator: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """New versions of the three ``config`` tables, and of the tenants if given, with sources cloned onto targets.
+
+    Row counts removed and added per table are logged.
     """
-    pf = pairs_frame(spark, pairs)
-    ops.check_one_source_per_target(pf)
-    root = root or snapshot_root(spark)
-    targets = pf.select(F.col("target").alias("operator_id")).distinct()
-    sources = pf.select(F.col("source").alias("operator_id"))
+    ops.check_one_source_per_target(pairs)
+    targets = pairs.select(F.col("target").alias("operator_id")).distinct()
+    sources = pairs.select(F.col("source").alias("operator_id"))
     counts = None
     for name in ops.CONFIG_KEYS:
         table = config[name].select("operator_id")
@@ -189,7 +176,7 @@ def clone_tenants(
         counts = part if counts is None else counts.unionByName(part)
     for row in counts.collect():
         log.info("%s: %d rows removed, %d rows added", row["table"], row["removed"], row["added"])
-    new = {name: ops.clone_tenant_config(config[name], pf) for name in ops.CONFIG_KEYS}
+    new = {name: ops.clone_tenant_config(config[name], pairs) for name in ops.CONFIG_KEYS}
     if transit_operator is not None:
-        new["transit_operator"] = ops.copy_tenant_type(transit_operator, pf)
-    return _publish(spark, root, new)
+        new["transit_operator"] = ops.copy_tenant_type(transit_operator, pairs)
+    return new

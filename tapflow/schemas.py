@@ -112,3 +112,6 @@ TABLES: dict[str, StructType] = {
     "operator_brand_params": OPERATOR_BRAND_PARAMS,
     "operator_aid_bin": OPERATOR_AID_BIN,
 }
+
+#: Columns whose values divide a table into parts that corrections replace one by one.
+PART_COLUMNS = {"pay_window": "oper_id", "card_token": "oper_id", "clearing_item": "business_date"}

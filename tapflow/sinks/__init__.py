@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tapflow.sinks.csv_report import csv_line, csv_report_sink, csv_report_sink_by, publish_report
-from tapflow.sinks.snapshots import commit, current_or_empty, current_versions, read_current, write_version
+from tapflow.sinks.snapshots import StaleVersionError, commit, current_versions, names_in, read_current, write_version
 
 
 def log_archive_sink(lines: DataFrame, path: str, order_by: list[str]) -> str:
@@ -33,14 +33,15 @@ def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic_prefix: str =
 
 
 __all__ = [
+    "StaleVersionError",
     "kafka_sink",
     "commit",
     "csv_line",
     "csv_report_sink",
     "csv_report_sink_by",
-    "current_or_empty",
     "current_versions",
     "log_archive_sink",
+    "names_in",
     "publish_report",
     "read_current",
     "write_version",

@@ -1,21 +1,31 @@
 """Versioned table snapshots for bulk corrections and keyed state tables.
 
-Parquet files cannot be updated in place, so a correction writes the next
-version of a table into a new folder and never touches the version it read;
-the older version stays as the backup.  Which versions are current is kept
-in an append-only commit log: one small JSON file per commit naming the
-version of every table it switches.  Several tables written by one job are
+Parquet files cannot be updated in place, so a correction writes what it changes
+into a new folder and never touches the version it read; the older version stays as the
+backup.  Which versions are current is kept in an append-only commit log: one small
+numbered JSON file per commit, naming the version of every table.  Several tables written by one job are
 switched together by a single commit written after all of them.
+
+A name of the log is a table, ``table@part`` for a newer version of the rows of one part (a tenant or a
+day, see ``tapflow.schemas.PART_COLUMNS``), or ``table+id`` for rows added to it.
+
+Writers may work at the same time.  A commit names the versions it was computed from and is refused if another one
+has replaced them since; of two commits with one number only one gets it.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+
+class StaleVersionError(RuntimeError):
+    """What a change was computed from is no longer current."""
 
 
 def new_version_id() -> str:
@@ -42,40 +52,74 @@ def write_version(
     return path
 
 
-def commit(spark: SparkSession, root: str, versions: dict[str, str | None]) -> str:
-    """Make the given table versions current in one step; returns the commit id.
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
-    The commit record names every table of the root: the given versions and,
-    for the other tables, the versions current before; None takes a table out.
-    One writer per root is assumed (a job switches its tables after writing all of them).
-    """
-    commit_id = new_version_id()
-    tables = {k: v for k, v in {**current_or_empty(spark, root), **versions}.items() if v is not None}
-    record = json.dumps({"commit": commit_id, "tables": tables}, sort_keys=True)
-    (
-        spark.createDataFrame([(record,)], "value string")
-        .coalesce(1)
-        .write.text(f"{root.rstrip('/')}/_commits/{commit_id}")
-    )
-    return commit_id
-
-
-def current_or_empty(spark: SparkSession, root: str) -> dict[str, str]:
-    """The current versions, or none before the first commit."""
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, none if it doesn't exist."""
+    path = _hadoop_path(spark, folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def _create(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Write a file that appears with its whole text; False if the name is taken."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = (_hadoop_path(spark, f"{folder}/{n}") for n in (f"_{uuid.uuid4().hex}", name))
+    out = source.getFileSystem(conf).create(source, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
+    no_options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
-        return current_versions(spark, root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return {}
-        raise
+        files.rename(source, target, no_options)
+    except Py4JJavaError as exc:
+        if "FileAlreadyExistsException" not in str(exc.java_exception.getClass()):
+            raise
+        return False
+    return True
+
+
+def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """Number and versions of the last commit."""
+    log = f"{root.rstrip('/')}/_commits"
+    number = max((int(name) for name in names_in(spark, log) if name.isdigit()), default=0)
+    record = spark.read.text(f"{log}/{number:012d}").first()["value"] if number else '{"tables": {}}'
+    return number, json.loads(record)["tables"]
+
+
+def _depends(name: str, other: str) -> bool:
+    """Whether a new version of ``name`` depends on the version of ``other``: not on other parts of its table."""
+    (table, part), (other_table, other_part) = (re.match(r"([^@+]*)(.*)", n).groups() for n in (name, other))
+    return table == other_table and (part == other_part or not part[:1] == other_part[:1] == "@")
+
+
+def commit(
+    spark: SparkSession, root: str, versions: dict[str, str | None], based_on: dict[str, str] | None = None
+) -> dict[str, str]:
+    """Make the given versions current in one step; returns all current versions.
+
+    Other names keep their versions; None takes a name out, and a new version of a whole
+    table takes out its parts and added rows.  ``based_on`` are the versions that the new ones were computed from:
+    if one that matters has changed, nothing is committed and ``StaleVersionError`` raised.
+    """
+    while True:
+        number, current = _latest(spark, root)
+        if based_on is not None:
+            for name in {*current, *based_on}:
+                if current.get(name) != based_on.get(name) and any(_depends(new, name) for new in versions):
+                    raise StaleVersionError(f"{name} has a newer version under {root}; start again from that")
+        kept = {k: v for k, v in current.items() if re.split("[@+]", k)[0] not in versions}
+        tables = {k: v for k, v in {**kept, **versions}.items() if v is not None}
+        record = json.dumps({"commit": new_version_id(), "tables": tables}, sort_keys=True)
+        if _create(spark, f"{root.rstrip('/')}/_commits", f"{number + 1:012d}", record):
+            return tables
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """The table paths named by the latest commit under ``root``; only that commit is read."""
-    # Without its content column this source lists the files and opens none.
-    commits = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/_commits/*")
-    latest = commits.agg(F.max("path")).first()[0]
-    return json.loads(spark.read.text(latest).first()["value"])["tables"] if latest else {}
+    """The versions named by the latest commit under ``root``, none before the first."""
+    return _latest(spark, root)[1]
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:

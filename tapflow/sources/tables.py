@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapflow.schemas import TABLES
+from tapflow.schemas import PART_COLUMNS, TABLES
 
 
 def table_path(location: str, name: str) -> str:
@@ -58,7 +59,8 @@ class Tables:
     """Lazy access to all tables of one location: ``Tables(spark, loc).tap``.
 
     ``versions`` names newer versions of tables by path.  A name like ``tap+...`` adds the
-    rows stored there to the table instead of replacing it.
+    rows stored there to the table instead of replacing it; one like ``pay_window@11`` replaces
+    the rows of one part, here of tenant 11.
     """
 
     def __init__(self, spark: SparkSession, location: str, versions: dict[str, str] | None = None):
@@ -73,8 +75,12 @@ class Tables:
         if name not in self._cache:
             reader = self.spark.read.schema(TABLES[name])
             table = reader.parquet(self.versions.get(name, table_path(self.location, name)))
-            added = [path for key, path in sorted(self.versions.items()) if key.startswith(f"{name}+")]
-            self._cache[name] = table.unionByName(reader.parquet(*added)) if added else table
+            newer = {key: path for key, path in sorted(self.versions.items()) if key.startswith((f"{name}@", f"{name}+"))}
+            if parts := [key.partition("@")[2] for key in newer if "@" in key]:
+                column = PART_COLUMNS[name]
+                replaced = F.col(column).isin([F.lit(part).cast(TABLES[name][column].dataType) for part in parts])
+                table = table.filter(~F.coalesce(replaced, F.lit(False)))
+            self._cache[name] = table.unionByName(reader.parquet(*newer.values())) if newer else table
         return self._cache[name]
 
     def read(self, name: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import frame, rows, ts
 from pyspark.sql import functions as F
 
 from tapflow.operators import corrections as ops
-from tapflow.sinks import commit, current_versions, write_version
+from tapflow.sinks import StaleVersionError, commit, current_versions, write_version
 
 T1, T2 = "a" * 66, "b" * 66
 
@@ -135,6 +136,62 @@ def test_corrections_on_current_versions_add_up(spark, tables_dir, scratch):
         assert changes.count() == log + 1
 
 
+def test_reruns_and_trials_leave_the_denylist_log_as_one_run_does(spark, tables_dir, scratch):
+    from tapflow.plans.denylist import denylist_add
+    from tapflow.plans.versions import Change
+
+    spark.createDataFrame([(f"card {i}",) for i in range(4)], "value string").write.text(f"{scratch}/tokens")
+    before = Change(spark, tables_dir, scratch).tables.stoplist_inc.count()
+    assert denylist_add(spark, tables_dir, f"{scratch}/tokens").count() == before + 4
+    assert current_versions(spark, scratch) == {}
+    for _ in range(2):
+        assert denylist_add(spark, tables_dir, f"{scratch}/tokens", root=scratch).count() == before + 4
+        assert Change(spark, tables_dir, scratch).tables.stoplist_inc.count() == before + 4
+
+
+def test_a_correction_writes_one_tenant_and_keeps_the_others(spark, tables_dir, scratch):
+    from tapflow.plans.corrections import close_open_windows
+    from tapflow.sources import Tables
+
+    before = Tables(spark, tables_dir).pay_window
+    close_open_windows(spark, tables_dir, 11, root=scratch)
+    first = current_versions(spark, scratch)
+    after = close_open_windows(spark, tables_dir, 13, root=scratch)
+    second = current_versions(spark, scratch)
+    assert set(second) == {"pay_window@11", "pay_window@13"} and second["pay_window@11"] == first["pay_window@11"]
+    written = spark.read.parquet(second["pay_window@13"])
+    assert {r[0] for r in written.select("oper_id").distinct().collect()} == {13}
+    assert after.count() == before.count() and after.select("pwid").distinct().count() == before.count()
+    still_open = after.filter("lower(stage) = 'open'")
+    assert still_open.filter("oper_id in (11, 13)").count() == 0
+    assert rows(still_open) == rows(before.filter("lower(stage) = 'open' and oper_id not in (11, 13)"))
+
+
+def test_a_change_of_replaced_rows_is_refused(spark, tables_dir, scratch):
+    from tapflow.plans.corrections import close_open_windows
+    from tapflow.plans.versions import Change
+
+    ours, theirs, other = (Change(spark, tables_dir, scratch) for _ in range(3))
+    windows = ours.tables.pay_window
+    theirs.replace_parts("pay_window", windows.filter("oper_id = 11"))
+    other.replace_parts("pay_window", windows.filter("oper_id = 13"))
+    with pytest.raises(StaleVersionError):
+        ours.replace_parts("pay_window", windows.filter("oper_id = 11"))
+    with pytest.raises(StaleVersionError):
+        close_open_windows(spark, tables_dir, 11, root=scratch, on_current=False)
+    with pytest.raises(StaleVersionError):
+        ours.replace_tables({"pay_window": windows})
+    assert set(current_versions(spark, scratch)) == {"pay_window@11", "pay_window@13"}
+
+
+def test_one_of_two_writers_gets_a_commit_number(spark, scratch):
+    from tapflow.sinks.snapshots import _create
+
+    assert [_create(spark, f"{scratch}/_commits", "000000000001", '{"tables": {"t": "%s"}}' % w) for w in "ab"] == [True, False]
+    assert current_versions(spark, scratch) == {"t": "a"}
+    assert commit(spark, scratch, {"u": "c"}) == {"t": "a", "u": "c"}
+
+
 def test_type_and_configuration_switch_together(spark, tables_dir, scratch):
     from tapflow.plans import corrections
 
