@@ -36,48 +36,71 @@ def own_time(line: Column) -> Column:
     return F.when(part[0] != "", parsed)
 
 
-def with_line_times(lines: DataFrame, block_lines: int = 65536, start=None, end=None) -> DataFrame:
+BLOCK_LINES = 65536
+
+
+def _block(block_lines: int) -> Column:
+    return F.floor(F.col("line_no") / F.lit(block_lines)).alias("block")
+
+
+def _own(line: str = "line") -> Column:
+    """The time and number of a timed line, NULL for others."""
+    at = own_time(F.col(line))
+    return F.when(at.isNotNull(), F.struct(at.alias("time"), F.col("line_no").alias("entry")))
+
+
+def line_blocks(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """An index of log files: per block of ``block_lines`` line numbers the times in it.
+
+    ``first_time`` and ``last_time`` are those of its timed lines, ``carry`` is the last timed line before the
+    block, which its first lines may belong to, ``file_lines`` the number of the file's last line.
+    """
+    own = F.col("own")
+    per_block = lines.select("log_file", "line_no", _block(block_lines), _own().alias("own")).groupBy("log_file", "block").agg(
+        F.max_by(own, F.when(own.isNotNull(), F.col("line_no"))).alias("last"),
+        F.min("own.time").alias("first_time"), F.max("own.time").alias("last_time"), F.max("line_no").alias("lines"),
+    )
+    of_file = Window.partitionBy("log_file")
+    earlier = of_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return per_block.select(
+        "log_file", "block", "first_time", "last_time",
+        F.last("last", ignorenulls=True).over(earlier).alias("carry"), F.max("lines").over(of_file).alias("file_lines"),
+    )
+
+
+def with_line_times(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, start=None, end=None, blocks: DataFrame | None = None
+) -> DataFrame:
     """Lines with ``line_time`` and ``entry_line``, the time and number of the timed line they belong to.
 
     Untimed lines before a file's first timed line are dropped.  The time is carried
-    forward in two levels so that no task holds a whole file: lines are cut into blocks of
-    ``block_lines`` line numbers; each block's last own time is aggregated, carried across
-    the blocks of a file (one row per block), and joined back as the block's starting
-    time; inside a block a window over at most ``block_lines`` lines finishes the job.
+    forward in two levels so that no task holds a whole file: ``line_blocks`` carries it
+    across the blocks of a file, and inside a block a window over at most ``block_lines`` lines finishes the job.
     With ``start`` and ``end``, blocks without a time in that range are left out by the
-    join, before their lines are shuffled if the list of blocks is small enough to broadcast.
+    join, before their lines are parsed.  A stored index can be given as ``blocks``; then only
+    the lines of overlapping blocks are parsed at all.
     Repeated copies of a line are identical and are kept once; the dedupe
     keys include the block, so it reuses the block partitioning.
     """
-    at = own_time(F.col("line"))
-    timed = lines.withColumn("__own", F.when(at.isNotNull(), F.struct(at.alias("time"), F.col("line_no").alias("entry")))).withColumn(
-        "__block", F.floor(F.col("line_no") / F.lit(block_lines))
-    )
-    per_block = timed.groupBy("log_file", "__block").agg(
-        F.max_by("__own", F.when(F.col("__own").isNotNull(), F.col("line_no"))).alias("__last"),
-        F.min("__own.time").alias("__from"), F.max("__own.time").alias("__to"),
-    )
-    earlier = (
-        Window.partitionBy("log_file").orderBy("__block")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = per_block.withColumn("__carry", F.last("__last", ignorenulls=True).over(earlier))
+    blocks = line_blocks(lines, block_lines) if blocks is None else blocks
     if start is not None:
         lo, hi = to_ts(start), to_ts(end)
-        carry = carry.filter(
-            ((F.col("__from") <= hi) & (F.col("__to") >= lo)) | F.col("__carry.time").between(lo, hi)
+        blocks = blocks.filter(
+            ((F.col("first_time") <= hi) & (F.col("last_time") >= lo)) | F.col("carry.time").between(lo, hi)
         )
-        carry = stored_df(carry, "log_blocks")  # so that its size is known when the join is planned
+        blocks = stored_df(blocks, "log_blocks")  # so that its size is known when the join is planned
     inside = (
-        Window.partitionBy("log_file", "__block").orderBy("line_no")
+        Window.partitionBy("log_file", "block").orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    belongs = F.coalesce(F.last("__own", ignorenulls=True).over(inside), F.col("__carry"))
+    belongs = F.coalesce(F.last("__own", ignorenulls=True).over(inside), F.col("carry"))
     return (
-        timed.join(carry.select("log_file", "__block", "__carry"), ["log_file", "__block"])
+        lines.select("*", _block(block_lines))
+        .join(blocks.select("log_file", "block", "carry"), ["log_file", "block"])
+        .withColumn("__own", _own())
         .withColumn("__entry", belongs)
         .filter(F.col("__entry").isNotNull())
-        .dropDuplicates(["log_file", "__block", "line_no"])
+        .dropDuplicates(["log_file", "block", "line_no"])
         .select(*lines.columns, F.col("__entry.time").alias("line_time"), F.col("__entry.entry").alias("entry_line"))
     )
 
@@ -108,10 +131,10 @@ def worker_error_digest(lines: DataFrame) -> DataFrame:
     )
 
 
-def log_time_slice(lines: DataFrame, start, end) -> DataFrame:
-    """Lines whose time lies in ``[start, end]``, continuation lines included."""
+def log_time_slice(lines: DataFrame, start, end, blocks: DataFrame | None = None) -> DataFrame:
+    """Lines whose time lies in ``[start, end]``, continuation lines included; see ``with_line_times``."""
     return (
-        with_line_times(lines, start=start, end=end)
+        with_line_times(lines, start=start, end=end, blocks=blocks)
         .filter(F.col("line_time").between(to_ts(start), to_ts(end)))
         .select("log_file", "line_no", "line", "line_time")
     )

@@ -123,14 +123,10 @@ def _published(df: DataFrame, source: str) -> DataFrame:
     )
 
 
-def delivery_audit(
-    transit_operator: DataFrame,
-    card_token: DataFrame,
-    tap: DataFrame,
-    pay_window: DataFrame,
-    auth_tx: DataFrame,
-    keys: DataFrame | None = None,
-) -> DataFrame:
+PUBLISHED_FLAGS = ("token_published", "tap_published", "window_published", "auth_published")
+
+
+def published_flags(card_token: DataFrame, tap: DataFrame, pay_window: DataFrame, auth_tx: DataFrame) -> DataFrame:
     """Per tenant and card: has each table published at least one of its rows?
 
     The four card tables are tagged and unioned, then one aggregation per
@@ -142,37 +138,47 @@ def delivery_audit(
         .unionByName(_published(pay_window, "window"))
         .unionByName(_published(auth_tx, "auth"))
     )
-    if keys is not None:
-        wanted = keys.select("oper_id", norm_token("token").alias("token"))
-        tagged = tagged.join(wanted, ["oper_id", "token"], "left_semi")
+    return tagged.groupBy("oper_id", "token").agg(
+        *[(F.count_if((F.col("source") == flag.removesuffix("_published")) & F.col("ok")) > 0).alias(flag) for flag in PUBLISHED_FLAGS]
+    )
 
-    def flag(source: str):
-        return F.count_if((F.col("source") == source) & F.col("ok")) > 0
 
-    per_key = tagged.groupBy("oper_id", "token").agg(
-        flag("token").alias("token_published"),
-        flag("tap").alias("tap_published"),
-        flag("window").alias("window_published"),
-        flag("auth").alias("auth_published"),
-    )
+def merged_flags(flags: DataFrame) -> DataFrame:
+    """One row per tenant and card: what was published once stays published."""
+    return flags.groupBy("oper_id", "token").agg(*[F.bool_or(flag).alias(flag) for flag in PUBLISHED_FLAGS])
+
+
+def audited_cards(flags: DataFrame, transit_operator: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """``flags`` of the cards in ``keys`` (default: all), with their tenant's own and whether all are true."""
+    if keys is not None:
+        flags = flags.join(keys.select("oper_id", norm_token("token").alias("token")), ["oper_id", "token"], "left_semi")
     tenants = F.broadcast(
         transit_operator.select(
             "oper_id", F.coalesce(F.col("kafka_send_status") == 1, F.lit(False)).alias("__op")
         )
     )
-    out = per_key.join(tenants, "oper_id", "left").withColumn(
-        "operator_published", F.coalesce(F.col("__op"), F.lit(False))
-    )
-    return out.select(
-        "oper_id", "token", "token_published", "tap_published", "window_published",
-        "auth_published", "operator_published",
-        (
-            F.col("token_published") & F.col("tap_published") & F.col("window_published")
-            & F.col("auth_published") & F.col("operator_published")
-        ).alias("all_published"),
+    every = F.col("operator_published")
+    for flag in PUBLISHED_FLAGS:
+        every = every & F.col(flag)
+    return (
+        flags.join(tenants, "oper_id", "left")
+        .withColumn("operator_published", F.coalesce(F.col("__op"), F.lit(False)))
+        .select("oper_id", "token", *PUBLISHED_FLAGS, "operator_published", every.alias("all_published"))
     )
 
 
+def delivery_audit(
+    transit_operator: DataFrame,
+    card_token: DataFrame,
+    tap: DataFrame,
+    pay_window: DataFrame,
+    auth_tx: DataFrame,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """Per tenant and card: has each table published at least one of its rows?"""
+    return audited_cards(published_flags(card_token, tap, pay_window, auth_tx), transit_operator, keys)
+
+
 def ticket_delivery_audit(tap: DataFrame, ticket_result: DataFrame) -> DataFrame:
     """Per tenant and card: the earliest tap and whether its ticket result was published."""
     first = first_row_by(

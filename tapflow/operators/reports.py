@@ -152,6 +152,15 @@ def debt_report_total(report: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return out.select(*cols[:at], "total_amount_in_debt", *cols[at:])
 
 
+def debt_auth_windows(pay_window: DataFrame, since, oper_id: int) -> DataFrame:
+    """The windows of one tenant whose attempts are reported."""
+    return pay_window.filter(
+        (F.col("oper_id") == F.lit(oper_id))
+        & (F.col("open_dttm") > to_ts(since))
+        & stage_in("stage", DEBT_AUTH_REPORT_STAGES)
+    )
+
+
 def debt_auth_report(
     pay_window: DataFrame,
     auth_tx: DataFrame,
@@ -163,11 +172,9 @@ def debt_auth_report(
 
     A window without attempts keeps one row with NULL attempt fields.
     """
-    windows = pay_window.filter(
-        (F.col("oper_id") == F.lit(oper_id))
-        & (F.col("open_dttm") > to_ts(since))
-        & stage_in("stage", DEBT_AUTH_REPORT_STAGES)
-    ).select("pwid", "vs", "token", "brand_proc", "token_id", "open_dttm")
+    windows = debt_auth_windows(pay_window, since, oper_id).select(
+        "pwid", "vs", "token", "brand_proc", "token_id", "open_dttm"
+    )
     attempts = auth_tx.select(
         F.col("pay_window_id").alias("pwid"), "operation", "amount", "resp_code",
         "resp_message", F.col("timestmp").alias("timestamp"), "uuid",

@@ -5,22 +5,49 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapflow.operators import identity
 from tapflow.operators import logs as ops
 from tapflow.operators import replay
 from tapflow.plans import defaults as d
-from tapflow.session import new_run_dir
-from tapflow.sinks import log_archive_sink
+from tapflow.session import new_run_dir, stored_df
+from tapflow.sinks import commit, current_versions, log_archive_sink, write_version
 from tapflow.sources import Tables, log_source
 
 SLICE_START = dt.datetime(2024, 4, 14, 0, 0, 0)
 SLICE_END = dt.datetime(2024, 4, 15, 12, 0, 0)
 
 
-def log_time_slice(spark: SparkSession, tables_dir: str, start=SLICE_START, end=SLICE_END) -> DataFrame:
-    """Worker log lines between two times, stack traces kept with their line."""
-    return ops.log_time_slice(Tables(spark, tables_dir).worker_log, start, end)
+def log_index(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """The stored index of log files under ``root``, after adding files that are new or have grown."""
+    def stored() -> DataFrame | None:
+        paths = [path for name, path in current_versions(spark, root).items() if name.startswith("log_blocks+")]
+        if not paths:
+            return None
+        blocks = spark.read.parquet(*paths)
+        newest = blocks.groupBy("log_file").agg(F.max("file_lines").alias("file_lines"))
+        return blocks.join(newest, ["log_file", "file_lines"], "left_semi")
+
+    known = stored()
+    files = lines.groupBy("log_file").agg(F.max("line_no").alias("file_lines"))
+    if known is not None:
+        files = files.join(known.select("log_file", "file_lines"), ["log_file", "file_lines"], "left_anti")
+    files = stored_df(files, "new_log_files")
+    if known is None or not files.isEmpty():
+        path = write_version(ops.line_blocks(lines.join(files, "log_file", "left_semi")), root, "log_blocks")
+        commit(spark, root, {f"log_blocks+{path.rpartition('/')[2]}": path})
+    return stored()
+
+
+def log_time_slice(spark: SparkSession, tables_dir: str, start=SLICE_START, end=SLICE_END, root: str | None = None) -> DataFrame:
+    """Worker log lines between two times, stack traces kept with their line.
+
+    With ``root``, an index of the log files is kept there: the first slice parses all
+    lines, later ones those of new files and of blocks that overlap the time range.
+    """
+    lines = Tables(spark, tables_dir).worker_log
+    return ops.log_time_slice(lines, start, end, log_index(spark, lines, root) if root else None)
 
 
 def log_extract(spark: SparkSession, logs_dir: str, day: dt.date = d.REPORT_DAY,

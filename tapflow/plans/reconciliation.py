@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapflow.operators import denylist as dl
 from tapflow.operators import reconciliation as ops
 from tapflow.plans import defaults as d
-from tapflow.sources import Tables
+from tapflow.schemas import TABLES
+from tapflow.session import stored_df
+from tapflow.sinks import commit, current_versions, write_version
+from tapflow.sources import Tables, table_source
 
 
 def zero_settled_tokens(spark: SparkSession, tables_dir: str, cld_id: str = d.CLEARING_DAY_ID,
@@ -38,9 +44,44 @@ def first_tap_debts(spark: SparkSession, tables_dir: str, oper_id: int = d.OPER_
     return ops.first_tap_debts(t.tap, t.pay_window, t.auth_tx, oper_id, start, end)
 
 
-def delivery_audit(spark: SparkSession, tables_dir: str, keys: DataFrame | None = None) -> DataFrame:
-    """Per tenant and card, whether each source table published at least one row."""
+AUDITED = ("card_token", "tap", "pay_window", "auth_tx")
+
+
+def carried_flags(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """The flags of the delivery audit stored under ``root``, brought up to date from files not read before."""
+    versions = current_versions(spark, root)
+    files = reduce(DataFrame.unionByName, [
+        table_source(spark, name, tables_dir).select(
+            F.lit(name).alias("table"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("time")
+        ).distinct()
+        for name in AUDITED
+    ])
+    if "audited_files" in versions:
+        files = files.join(spark.read.parquet(versions["audited_files"]), ["table", "path", "time"], "left_anti")
+    files = stored_df(files, "new_files")
+    new = {name: [] for name in AUDITED}
+    for row in files.collect():
+        new[row["table"]].append(row["path"])
+    if any(new.values()):
+        empty = {name: spark.createDataFrame([], TABLES[name]) for name in AUDITED}
+        read = {name: spark.read.schema(TABLES[name]).parquet(*paths) if paths else empty[name] for name, paths in new.items()}
+        flags = ops.published_flags(**read)
+        if "delivery_flags" in versions:
+            flags = ops.merged_flags(flags.unionByName(spark.read.parquet(versions["delivery_flags"])))
+            files = files.unionByName(spark.read.parquet(versions["audited_files"]))
+        new_versions = {"delivery_flags": write_version(flags, root, "delivery_flags"), "audited_files": write_version(files, root, "audited_files")}
+        versions = commit(spark, root, new_versions, based_on=versions)
+    return spark.read.parquet(versions["delivery_flags"])
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str, keys: DataFrame | None = None, root: str | None = None) -> DataFrame:
+    """Per tenant and card, whether each source table published at least one row.
+
+    With ``root``, the flags are kept there, and a run reads only files that have come since the last one.
+    """
     t = Tables(spark, tables_dir)
+    if root:
+        return ops.audited_cards(carried_flags(spark, tables_dir, root), t.transit_operator, keys)
     return ops.delivery_audit(t.transit_operator, t.card_token, t.tap, t.pay_window, t.auth_tx, keys)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapflow.operators import reports as ops
 from tapflow.plans import defaults as d
 from tapflow.session import stored_df, work_root
-from tapflow.sinks import csv_report_sink, csv_report_sink_by, publish_report
-from tapflow.sources import Tables, csv_report_source
+from tapflow.sinks import commit, csv_report_sink, csv_report_sink_by, current_versions, publish_report, write_for_lookups
+from tapflow.sources import Tables, csv_report_source, with_few_keys
 
 
 def reports_root(spark: SparkSession) -> str:
@@ -22,8 +23,30 @@ DEBT_REPORT_ORDER = [
 ]
 
 
+def _tables(spark: SparkSession, tables_dir: str, root: str | None) -> Tables:
+    """The stored tables, with their current versions under ``root`` if given."""
+    return Tables(spark, tables_dir, current_versions(spark, root) if root else None)
+
+
+def arrange_for_reports(spark: SparkSession, tables_dir: str, root: str, files: int | None = None) -> DataFrame:
+    """Store taps and authorization attempts so that one tenant's reports read little of them.
+
+    The new versions become current under ``root``; the debt reports use them when given the same
+    ``root``.  Returns the number of rows of each table.
+    """
+    t = _tables(spark, tables_dir, root)
+    versions = {
+        "tap": write_for_lookups(t.tap, root, "tap", "tapid", ["oper_id", "server_dttm"], files),
+        "auth_tx": write_for_lookups(t.auth_tx, root, "auth_tx", "pay_window_id", ["oper_id", "timestmp"], files),
+    }
+    commit(spark, root, versions, based_on=t.versions)
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("n")) for name, path in versions.items()]
+    return counts[0].unionByName(counts[1])
+
+
 def _debt_report_rows(t: Tables, oper_id: int, since) -> DataFrame:
-    report = ops.debt_report(t.pay_window, t.card_token, t.tap, oper_id, since)
+    taps = with_few_keys(t.tap, "tapid", ops.debt_windows(t.pay_window, since, oper_id).select("open_tap"))
+    report = ops.debt_report(t.pay_window, t.card_token, taps, oper_id, since)
     return stored_df(ops.debt_report_total(report), "debt_report")  # once for file and result
 
 
@@ -43,9 +66,10 @@ def debt_report_daily(
     since=d.SINCE,
     report_date=d.REPORT_DATE,
     out_dir: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Daily debt report of one tenant, written as a dated CSV with the total."""
-    t = Tables(spark, tables_dir)
+    t = _tables(spark, tables_dir, root)
     report = _debt_report_rows(t, oper_id, since)
     write_debt_report(report, out_dir or f"{reports_root(spark)}/debt", oper_id, report_date)
     return report
@@ -87,9 +111,10 @@ def report_csv_readback(
     since=d.SINCE,
     report_date=d.REPORT_DATE,
     out_dir: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Write the debt report CSV and read it back with the report's schema."""
-    t = Tables(spark, tables_dir)
+    t = _tables(spark, tables_dir, root)
     report = _debt_report_rows(t, oper_id, since)
     path = write_debt_report(
         report, out_dir or f"{reports_root(spark)}/debt_readback", oper_id, report_date
@@ -104,10 +129,12 @@ def debt_auth_report_daily(
     since=d.SINCE,
     report_date=d.REPORT_DATE,
     out_dir: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """Debt windows of one tenant with all their attempts, written as a dated CSV."""
-    t = Tables(spark, tables_dir)
-    rows = stored_df(ops.debt_auth_report(t.pay_window, t.auth_tx, t.card_token, oper_id, since), "debt_auth_report")
+    t = _tables(spark, tables_dir, root)
+    attempts = with_few_keys(t.auth_tx, "pay_window_id", ops.debt_auth_windows(t.pay_window, since, oper_id).select("pwid"))
+    rows = stored_df(ops.debt_auth_report(t.pay_window, attempts, t.card_token, oper_id, since), "debt_auth_report")
     out = out_dir or f"{reports_root(spark)}/debt_auth"
     order = ops.report_order(
         ("open_dttm", "asc"), ("pwid", "asc"), ("timestamp", "asc_nulls_first"),
@@ -146,6 +173,7 @@ def debt_by_tenant(spark: SparkSession, tables_dir: str, since=d.SINCE) -> DataF
 
 
 __all__ = [
+    "arrange_for_reports",
     "daily_transaction_report",
     "debt_reports_all_tenants",
     "debt_ageing",

@@ -8,8 +8,9 @@ is written as one file with the header on the first line.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -102,39 +103,54 @@ def csv_report_sink_by(
     sep: str = ",",
     columns: list[str] | None = None,
 ) -> str:
-    """Write one CSV file per value of ``partition_col`` (folder ``<col>=<value>`` of the new folder ``path``).
+    """Write the rows of each value of ``partition_col`` to a folder ``<col>=<value>`` of the new folder ``path``.
 
-    Each file starts with the header; rows follow in ``order_by`` order.  All
-    rows of one value meet in one task, which is what one file per value
-    means; different values are written in parallel.
+    Rows are in ``order_by`` order.  A value with many rows gets several files, each with the
+    header, that continue each other in the order of their names; no task writes more than its share.
     """
     columns = columns or [c for c in df.columns if c != partition_col]
     names = header or columns
     header_line = sep.join('"' + n.replace('"', '""') + '"' for n in names)
     rows = df.select(
-        F.col(partition_col).alias("__p"),
-        F.lit(1).alias("__part"),
+        F.col(partition_col).alias("value"),
         *[c.alias(f"__o{i}") for i, (c, _) in enumerate(order_by)],
         csv_line(df.select(*[F.col(f"`{c}`") for c in columns]), sep).alias("line"),
     )
-    heads = df.select(F.col(partition_col).alias("__p")).distinct().select(
-        "__p", F.lit(0).alias("__part"),
-        *[F.lit(None).cast(rows.schema[f"__o{i}"].dataType).alias(f"__o{i}") for i in range(len(order_by))],
-        F.lit(header_line).alias("line"),
-    )
+    order = [F.col("value"), *[getattr(F, direction)(f"__o{i}") for i, (_, direction) in enumerate(order_by)]]
+    kind = rows.schema["value"].dataType.simpleString()
     (
-        heads.unionByName(rows)
-        .repartition("__p")
-        .sortWithinPartitions(
-            "__p", "__part", *[getattr(F, direction)(f"__o{i}") for i, (_, direction) in enumerate(order_by)]
-        )
-        .select(F.col("__p").alias(partition_col), "line")
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("value", "line")
+        .mapInArrow(_with_headers(header_line), f"value {kind}, line string, place long")
+        .sortWithinPartitions("value", "place")  # the writer would sort by value alone
+        .drop("place")
+        .withColumnRenamed("value", partition_col)
         .write.partitionBy(partition_col)
         .text(path)
     )
     return path
 
 
+def _with_headers(header_line: str):
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A header before the first line of each value in a partition."""
+        last, place = object(), 0
+        for batch in batches:
+            values, text = batch.column(0), batch.column(1)
+            found = [last, *values.to_pylist()]
+            first = [i for i in range(len(batch)) if found[i + 1] != found[i]]
+            order = sorted([*range(len(batch)), *first])  # twice where a header comes before the line
+            lines = text.take(pa.array(order, pa.int64())).to_pylist()
+            for n, i in enumerate(first):
+                lines[i + n] = header_line
+            places = pa.array(range(place, place + len(order)), pa.int64())
+            yield pa.RecordBatch.from_arrays([values.take(pa.array(order, pa.int64())), pa.array(lines, text.type), places], ["value", "line", "place"])
+            last, place = found[-1], place + len(order)
+
+    return with_headers
+
+
 def publish_report(spark: SparkSession, out_dir: str, name: str, write: Callable[[str], str]) -> str:
     """Let ``write`` put a report into a new folder and make it the current one of its name; returns its path.
 

@@ -52,6 +52,28 @@ def write_version(
     return path
 
 
+#: Rows that a lookup reads at least; a Bloom filter of a row group of this size tells most keys apart.
+ROW_GROUP_BYTES = 32 << 20
+
+
+def write_for_lookups(df: DataFrame, root: str, table: str, key: str, near: list[str], files: int | None = None) -> str:
+    """Write ``df`` as a new version that is fast to look up by ``key``; returns its path.
+
+    Rows close in ``near`` are stored together, and every row group has a Bloom filter of its keys, so
+    a scan for a few keys skips most row groups.  ``files`` sets the number of files.
+    """
+    path = f"{root.rstrip('/')}/{table}/{new_version_id()}"
+    ranged = df.repartitionByRange(*([files] if files else []), *near)
+    (
+        ranged.sortWithinPartitions(*near)
+        .write.option(f"parquet.bloom.filter.enabled#{key}", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
+        .option("parquet.block.size", str(ROW_GROUP_BYTES))
+        .parquet(path)
+    )
+    return path
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 

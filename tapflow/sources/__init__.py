@@ -1,6 +1,6 @@
 """Sources: tables, token lists, logs and exported reports."""
 
-from tapflow.sources.tables import Tables, jdbc_table_source, table_path, table_source
+from tapflow.sources.tables import Tables, jdbc_table_source, table_path, table_source, with_few_keys
 from tapflow.sources.text import clean_token_lines, csv_report_source, log_source, token_list_source
 
 __all__ = [
@@ -12,4 +12,5 @@ __all__ = [
     "table_path",
     "table_source",
     "token_list_source",
+    "with_few_keys",
 ]

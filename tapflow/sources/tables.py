@@ -85,3 +85,17 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+#: Keys that a scan is told; a longer list is left to a join.
+MOST_KEYS = 10_000
+
+
+def with_few_keys(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``table`` with the rows whose ``column`` is among ``keys`` only, if these are few.
+
+    The keys become a filter of the scan, which then skips row groups without any of them.  With
+    more than ``MOST_KEYS`` keys all rows are returned, for a join to choose from.
+    """
+    found = [r[0] for r in keys.dropna().distinct().limit(MOST_KEYS + 1).collect()]
+    return table.filter(F.col(column).isin(found)) if len(found) <= MOST_KEYS else table

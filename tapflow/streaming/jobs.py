@@ -8,7 +8,8 @@ example ``"1 minute"``) it keeps running and the job returns the output table
 as it stands; ``active_query(spark, job, checkpoint)`` finds the running query
 to watch or stop it.  Restarting with the same checkpoint and output resumes
 where the last run stopped: files already read are not read again, and the
-sinks are idempotent per batch, so nothing is counted twice or lost.
+sinks are idempotent per batch, so nothing is counted twice or lost.  A batch takes up to
+``batch_files`` files, so even the first run over a long history is done in steps.
 
 Aggregations run without a watermark by default because every row must
 count whatever its delay; their state holds one row per time bucket and
@@ -37,16 +38,18 @@ TAP_COLUMNS = ("tapid", "oper_id", "term_id", "token", "par", "masked_pan", "ser
                "term_dttm", "kafka_send_status")
 
 
+#: Files that one batch takes at most; a run that is stopped loses no more than its last batch.
+BATCH_FILES = 1000
+
+
 def stream_table(spark: SparkSession, name: str, source_dir: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 batch_files: int = BATCH_FILES) -> DataFrame:
     """Files of table ``name`` arriving in ``source_dir`` as a stream.
 
     They are the file ``<name>.parquet``, the files in a folder of that name, or with ``glob``
     the files in ``source_dir`` whose names match it.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", str(batch_files))
     if glob:
         return reader.option("pathGlobFilter", glob).parquet(source_dir)
     # As a pattern the path may name a file or a folder, and may not exist yet.
@@ -111,11 +114,11 @@ def _locations(spark: SparkSession, job: str, checkpoint: str | None, output: st
 
 
 def auth_outcome_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
-                        output: str | None = None, glob: str | None = None,
+                        output: str | None = None, glob: str | None = None, batch_files: int = BATCH_FILES,
                         trigger: str = "availableNow", watermark: str | None = None) -> DataFrame:
     """Hourly counts of authorization outcomes per tenant, kept in a keyed table."""
     checkpoint, output = _locations(spark, "auth_outcome_stream", checkpoint, output)
-    attempts, event = _event_time(stream_table(spark, "auth_tx", tables_dir, glob), watermark)
+    attempts, event = _event_time(stream_table(spark, "auth_tx", tables_dir, glob, batch_files), watermark)
     kind = F.upper(F.col("resp_type"))
     counts = attempts.groupBy(F.window(event, "1 hour").alias("w"), "oper_id").agg(
         F.count("*").alias("attempts"),
@@ -134,7 +137,7 @@ def auth_outcome_stream(spark: SparkSession, tables_dir: str, checkpoint: str |
 
 
 def temp_fail_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
-                     output: str | None = None, glob: str | None = None,
+                     output: str | None = None, glob: str | None = None, batch_files: int = BATCH_FILES,
                      trigger: str = "availableNow", window: str = "2 hours",
                      slide: str = "10 minutes", threshold: int = 10,
                      watermark: str | None = None) -> DataFrame:
@@ -148,7 +151,7 @@ def temp_fail_stream(spark: SparkSession, tables_dir: str, checkpoint: str | Non
         table_source(spark, "transit_operator", tables_dir)
         .filter(ci_equals("entity_type", "operator")).select("oper_id")
     )
-    attempts = stream_table(spark, "auth_tx", tables_dir, glob).filter(
+    attempts = stream_table(spark, "auth_tx", tables_dir, glob, batch_files).filter(
         ci_equals("resp_type", "temp_fail")
     ).join(tenants, "oper_id", "left_semi")
     attempts, event = _event_time(attempts, watermark)
@@ -168,25 +171,27 @@ def temp_fail_stream(spark: SparkSession, tables_dir: str, checkpoint: str | Non
 
 
 def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
-                           output: str | None = None, glob: str | None = None,
+                           output: str | None = None, glob: str | None = None, batch_files: int = BATCH_FILES,
                            trigger: str = "availableNow", as_of=d.AS_OF,
                            strict_codes: tuple[str, ...] = (),
-                           heartbeat: bool = False) -> DataFrame:
+                           heartbeat: bool | None = None) -> DataFrame:
     """Latest stage of every clearing run, and the clearing check re-evaluated per batch.
 
     A run that stops when all has been read ends with one more evaluation, so
     a leg that is missing at ``as_of`` is reported without any new row.
     ``as_of`` may be a callable returning the check time of each batch (the
-    clock of a continuous run).  With ``heartbeat`` (continuous runs only) a
-    rate source feeds one empty tick per second, so the check also runs when
-    no change arrives.
+    clock of a continuous run).  A continuous run gets an empty tick per second from a
+    rate source, so the check also runs when no change arrives: a missing leg has no row
+    that could set a timer.  ``heartbeat=False`` turns the ticks off.
     """
+    if heartbeat is None:
+        heartbeat = trigger != "availableNow"
     if heartbeat and trigger == "availableNow":
         raise ValueError("a heartbeat needs a processing-time trigger such as '1 minute'")
     checkpoint, output = _locations(spark, "clearing_status_stream", checkpoint, output)
     rules = table_source(spark, "monitor_rule", tables_dir)
     arrival = ("file_modification_time", "file_path", "row_index")
-    changes = stream_table(spark, "clearing_day", tables_dir, glob).select(
+    changes = stream_table(spark, "clearing_day", tables_dir, glob, batch_files).select(
         "*", F.struct(*[F.col(f"_metadata.{a}") for a in arrival]).alias("__arrival")
     )
     if heartbeat:
@@ -223,11 +228,11 @@ def clearing_status_stream(spark: SparkSession, tables_dir: str, checkpoint: str
 
 
 def tap_stream_dedup(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
-                     output: str | None = None, glob: str | None = None,
+                     output: str | None = None, glob: str | None = None, batch_files: int = BATCH_FILES,
                      trigger: str = "availableNow") -> DataFrame:
     """Ingest taps exactly once into a table partitioned by day, whatever the replays."""
     checkpoint, output = _locations(spark, "tap_stream_dedup", checkpoint, output)
-    taps = stream_table(spark, "tap", tables_dir, glob).withColumn(
+    taps = stream_table(spark, "tap", tables_dir, glob, batch_files).withColumn(
         "server_date", F.to_date("server_dttm")
     )
 
@@ -244,7 +249,7 @@ def tap_stream_dedup(spark: SparkSession, tables_dir: str, checkpoint: str | Non
 
 
 def denylist_state_stream(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
-                          output: str | None = None, glob: str | None = None,
+                          output: str | None = None, glob: str | None = None, batch_files: int = BATCH_FILES,
                           trigger: str = "availableNow") -> DataFrame:
     """The current denylist as a keyed table, maintained from the change stream.
 
@@ -253,7 +258,7 @@ def denylist_state_stream(spark: SparkSession, tables_dir: str, checkpoint: str
     the keyed table holds only pairs whose latest change is an addition.
     """
     checkpoint, output = _locations(spark, "denylist_state_stream", checkpoint, output)
-    changes = stream_table(spark, "stoplist_inc", tables_dir, glob).filter(F.col("type").isin(1, 2))
+    changes = stream_table(spark, "stoplist_inc", tables_dir, glob, batch_files).filter(F.col("type").isin(1, 2))
     latest = changes.groupBy("oper_id", norm_token("token").alias("token")).agg(
         F.max(F.struct(F.col("dttm"), (F.col("type") == 2).alias("removal"))).alias("s")
     ).select("oper_id", "token", F.col("s.dttm").alias("listed_at"),

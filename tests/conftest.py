@@ -69,6 +69,7 @@ def small_splits(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
         "spark.sql.shuffle.partitions": "12",
@@ -85,3 +86,17 @@ def executed_plan(df) -> str:
     """The plan that ran, after all re-planning."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_rows(df) -> int:
+    """How many rows the scans of ``df`` have read from row groups that they could not skip."""
+    df.collect()
+    plans, read = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        if "Scan" in plan.nodeName():
+            read += plan.metrics().get("numOutputRows").get().value()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return read

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from conftest import frame, ts
+from conftest import frame, rows, ts
 from pyspark.sql import functions as F
 
 from tapflow.operators import activity, identity, replay
@@ -215,3 +215,28 @@ def test_replay_keys_per_topic_match_brute_force(spark, tables_dir):
     }
     for topic, sql in want_sql.items():
         assert sorted(got.get(topic, [])) == sorted(r[0] for r in con.sql(sql).fetchall()), topic
+
+
+def test_a_stored_index_is_extended_for_new_and_grown_files_only(spark, scratch):
+    from tapflow.plans.logs import log_index
+    from tapflow.sinks import current_versions
+
+    def lines(*files):
+        """Made-up log files: a timed line every third, ten minutes apart."""
+        return spark.createDataFrame(
+            [(f, i, f"2024-04-0{day} {i // 18:02d}:{i // 3 % 6}0:00,000 INFO x" if i % 3 == 0 else "\tat y") for f, day, n in files for i in range(1, n)],
+            "log_file string, line_no long, line string",
+        )
+
+    old, grown = [("a", 1, 300), ("b", 2, 100)], [("a", 1, 300), ("b", 2, 300), ("c", 3, 300)]
+    log_index(spark, lines(*old), scratch)
+    first = set(current_versions(spark, scratch).items())
+    log_index(spark, lines(*old), scratch)
+    assert set(current_versions(spark, scratch).items()) == first
+    blocks = log_index(spark, lines(*grown), scratch)
+    added = spark.read.parquet(*[path for _, path in set(current_versions(spark, scratch).items()) - first])
+    assert {r["log_file"] for r in added.collect()} == {"b", "c"} and blocks.count() == 3
+    for span in (("2024-04-02 03:00:00", "2024-04-02 09:15:00"), ("2024-04-01 00:00:00", "2024-04-04 00:00:00")):
+        assert rows(lg.log_time_slice(lines(*grown), *span, blocks=blocks)) == rows(lg.log_time_slice(lines(*grown), *span))
+    broken = lines(*grown).withColumn("line", F.when(F.col("log_file") == "b", F.col("line")).otherwise(F.raise_error(F.lit("parsed"))))
+    assert lg.log_time_slice(broken, "2024-04-02 03:00:00", "2024-04-02 09:15:00", blocks=blocks).count() > 50

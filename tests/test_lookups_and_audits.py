@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import frame, ts
+from conftest import frame, rows, ts
 
 from tapflow.operators import denylist as dl
 from tapflow.operators import lookups as lk
@@ -142,3 +142,28 @@ def test_side_by_side_has_one_column_per_tenant(spark):
                                   "property_key string, operator_id int, value string")
     out = {r["property_key"]: tuple(r)[1:] for r in lk.tenant_params_side_by_side(props, [2, 1]).collect()}
     assert out == {"k1": ("a", "b", True), "k2": (None, "c", True)}
+
+
+def test_delivery_audit_goes_on_from_new_files(spark, scratch):
+    from tapflow.plans.reconciliation import carried_flags, delivery_audit
+    from tapflow.sinks import current_versions
+
+    def add(table, *records):
+        frame(spark, table, [dict(r, oper_id=1) for r in records]).coalesce(1).write.mode("append").parquet(f"{scratch}/t/{table}.parquet")
+
+    add("transit_operator", {"code": "A", "kafka_send_status": 1})
+    add("card_token", {"id": 1, "token": "a", "kafka_send_status": 1}, {"id": 2, "token": "b", "kafka_send_status": 0})
+    add("tap", {"tapid": "1", "token": "A", "kafka_send_status": 1})
+    add("pay_window", {"pwid": 1, "token": "a", "kafka_send_status": None})
+    add("auth_tx", {"uuid": "1", "token": "c", "kafka_send_status": 1})
+    root = f"{scratch}/audit"
+    assert rows(delivery_audit(spark, f"{scratch}/t", root=root)) == rows(delivery_audit(spark, f"{scratch}/t"))
+    before = current_versions(spark, root)
+    carried_flags(spark, f"{scratch}/t", root)
+    assert current_versions(spark, root) == before
+    add("tap", {"tapid": "2", "token": "a", "kafka_send_status": 0}, {"tapid": "3", "token": "d", "kafka_send_status": 1})
+    add("pay_window", {"pwid": 2, "token": "A", "kafka_send_status": 1})
+    out = delivery_audit(spark, f"{scratch}/t", root=root)
+    assert rows(out) == rows(delivery_audit(spark, f"{scratch}/t")) and out.count() == 4
+    files = spark.read.parquet(current_versions(spark, root)["audited_files"])
+    assert files.count() == spark.read.parquet(before["audited_files"]).count() + 2

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from conftest import frame, ts
+import os
+
+from conftest import data_root, frame, rows, scanned_rows, ts
 from pyspark.sql import functions as F
 
 from tapflow.operators import reports as ops
 from tapflow.plans.reports import write_debt_report
-from tapflow.sinks import csv_report_sink
+from tapflow.sinks import csv_report_sink, current_versions
 from tapflow.sources import csv_report_source
 
 T = "a" * 66
@@ -155,3 +157,40 @@ def test_all_tenant_reports_one_file_each_with_its_total(spark, tables_dir, scra
         totals = [row[11] for row in lines[1:] if row[11] != ""]
         assert len(totals) == 1
         assert int(totals[0]) == sum(int(row[2]) for row in lines[1:])
+
+
+def test_one_tenants_reports_skip_most_row_groups(spark, scratch):
+    from tapflow.operators.reports import debt_auth_windows, debt_windows
+    from tapflow.plans import reports
+    from tapflow.sources import Tables, with_few_keys
+
+    tables_dir = os.path.join(data_root(), "sf0.1")
+    counts = {r["table_name"]: r["n"] for r in reports.arrange_for_reports(spark, tables_dir, scratch, files=16).collect()}
+    t = Tables(spark, tables_dir, current_versions(spark, scratch))
+    since = "2024-04-01 00:00:00"
+    taps = with_few_keys(t.tap, "tapid", debt_windows(t.pay_window, since, 11).select("open_tap"))
+    attempts = with_few_keys(t.auth_tx, "pay_window_id", debt_auth_windows(t.pay_window, since, 11).select("pwid"))
+    assert 0 < scanned_rows(taps) < counts["tap"] / 3 and 0 < scanned_rows(attempts) < counts["auth_tx"] / 3
+    for job in (reports.debt_report_daily, reports.debt_auth_report_daily):
+        assert rows(job(spark, tables_dir, 11, since, root=scratch)) == rows(job(spark, tables_dir, 11, since))
+
+
+def test_a_large_tenant_gets_several_ordered_files(spark, scratch, small_splits):
+    import csv
+    import glob
+
+    from tapflow.sinks import csv_report_sink_by
+
+    report = spark.range(9000, numPartitions=6).selectExpr("if(id % 3 = 0, 1L, id % 100) AS tenant", "id * 7919 % 9000 AS n", "'a,b' AS s")
+    csv_report_sink_by(report, f"{scratch}/out", "tenant", [(F.col("n"), "desc")])
+    expected = {}
+    for r in report.collect():
+        expected.setdefault(r["tenant"], []).append(r["n"])
+    for tenant, numbers in expected.items():
+        files, found = sorted(glob.glob(f"{scratch}/out/tenant={tenant}/part-*")), []
+        for file in files:
+            with open(file, encoding="utf-8") as lines:
+                header, *own = csv.reader(lines)
+            assert header == ["n", "s"]
+            found += [int(n) for n, _ in own]
+        assert found == sorted(numbers, reverse=True) and (tenant != 1 or len(files) > 2)

@@ -119,7 +119,7 @@ def test_clearing_check_reruns_without_new_rows_on_heartbeat(spark, scratch, tab
         pq.write_table(pq.read_table(os.path.join(tables_dir, f"{name}.parquet")), os.path.join(src, f"{name}.parquet"))
     checkpoint = f"{scratch}/ck"
     streaming.clearing_status_stream(spark, src, checkpoint=checkpoint, output=f"{scratch}/out",
-                                     trigger="1 second", heartbeat=True)
+                                     trigger="1 second")
     query = streaming.active_query(spark, "clearing_status_stream", checkpoint)
     assert query is not None
     try:
@@ -258,3 +258,13 @@ def test_tap_dedup_goes_on_after_a_file_without_rows(spark, scratch, tables_dir)
     assert streaming.tap_stream_dedup(spark, src, **where).count() == 0
     pq.write_table(table, f"{src}/tap.parquet/1.parquet")
     assert streaming.tap_stream_dedup(spark, src, **where).count() == len(set(table["tapid"].to_pylist()))
+
+
+def test_a_long_first_run_is_done_in_batches(spark, scratch, tables_dir):
+    os.makedirs(f"{scratch}/src")
+    for path, piece in _split(tables_dir, "auth_tx", f"{scratch}/src", parts=3):
+        pq.write_table(piece, path)
+    job = streaming.auth_outcome_stream
+    out = job(spark, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out", "auth_tx-*.parquet", batch_files=1)
+    assert {"0", "1", "2"} <= set(os.listdir(f"{scratch}/ck/commits"))
+    assert rows(out) == rows(job(spark, tables_dir))
