@@ -230,3 +230,46 @@ def terminal_uptime(tap: DataFrame) -> DataFrame:
         F.max("last").alias("last_tap"),
         (F.greatest(F.max("inner_gap"), F.max("outer_gap")) / F.lit(1e6)).alias("longest_gap_seconds"),
     )
+
+
+def tap_outages(tap: DataFrame, start, end, share: float = 0.5, min_lost: float = 5) -> DataFrame:
+    """Runs of hours with far fewer taps than the tenant had in the same hours of the four weeks before.
+
+    An hour is low if it has less than ``share`` of the average of those four; the first four
+    weeks of a tenant are not judged.  Taps are counted per tenant and hour first, so all
+    later steps work on one row per tenant and hour.
+    """
+    day, hour = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 HOUR")
+    start, end = F.lit(as_datetime(start)).cast("timestamp_ntz"), F.lit(as_datetime(end)).cast("timestamp_ntz")
+    clock_hour = F.to_date("server_dttm").cast("timestamp_ntz") + F.expr("make_dt_interval(0, hour(server_dttm))")
+    counts = (
+        tap.filter((F.col("server_dttm") >= start - 28 * day) & (F.col("server_dttm") < end))
+        .select("tapid", "oper_id", clock_hour.alias("at")).dropDuplicates(["tapid"])
+        .groupBy("oper_id", "at").agg(F.count("*").alias("n"))
+    )
+    first = tap.groupBy("oper_id").agg(F.min(clock_hour).alias("first"))
+    judged_from = F.greatest(start, F.col("first") + 28 * day)
+    judged = first.filter(judged_from < end).select(
+        "oper_id", F.explode(F.sequence(judged_from, end - hour, hour)).alias("at"), F.lit(0).alias("n"), F.lit(0).alias("before")
+    )
+    weeks = counts.select(
+        "oper_id", F.explode(F.array(*[F.col("at") + 7 * k * day for k in range(5)])).alias("later"), "at", "n"
+    )
+    now = F.col("later") == F.col("at")
+    hours = (
+        judged.withColumn("judged", F.lit(True))
+        .unionByName(weeks.select("oper_id", F.col("later").alias("at"), F.when(now, F.col("n")).otherwise(0).alias("n"),
+                                  F.when(now, 0).otherwise(F.col("n")).alias("before"), F.lit(False).alias("judged")))
+        .groupBy("oper_id", "at")
+        .agg(F.sum("n").alias("taps"), (F.sum("before") / 4).alias("expected"), F.bool_or("judged").alias("judged"))
+        .filter(F.col("judged") & (F.col("taps") < F.lit(share) * F.col("expected")))
+    )
+    place = F.row_number().over(Window.partitionBy("oper_id").orderBy("at"))
+    lost = F.col("expected") - F.col("taps")
+    return (
+        hours.withColumn("run", F.col("at") - place * hour)
+        .groupBy("oper_id", "run")
+        .agg(F.min("at").alias("start_hour"), F.count("*").alias("hours"), F.sum("taps").alias("taps"), F.sum("expected").alias("expected"))
+        .filter(lost >= min_lost)
+        .select("oper_id", "start_hour", "hours", "taps", "expected", lost.alias("lost"))
+    )

@@ -7,7 +7,7 @@ maximum of ``struct(dttm, is_removal)``, which combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import UNPAID_DEBT_STAGES, norm_token, stage_in, to_ts
@@ -83,14 +83,51 @@ def denylist_remove(stoplist_inc, transit_operator, tokens, oper_id: int, as_of)
     return _denylist_change(stoplist_inc, transit_operator, tokens, oper_id, as_of, REMOVED)
 
 
-def debt_cards_not_denylisted(pay_window: DataFrame, stoplist_inc: DataFrame, as_of) -> DataFrame:
-    """Cards owing money on unpaid windows that are not on their tenant's denylist."""
-    debt = pay_window.filter(
+def unpaid_windows(pay_window: DataFrame, as_of) -> DataFrame:
+    """Debt windows opened until ``as_of`` with something to settle."""
+    return pay_window.filter(
         (F.col("open_dttm") <= to_ts(as_of))
         & (F.col("amount_to_settle") > 0)
         & stage_in("stage", UNPAID_DEBT_STAGES)
     )
-    per_card = debt.groupBy("oper_id", norm_token("token").alias("token")).agg(
+
+
+def system_failure_debts(pay_window: DataFrame, auth_tx: DataFrame, stoplist_inc: DataFrame, as_of) -> DataFrame:
+    """Unpaid windows whose charges all failed temporarily, and whether their card can leave the denylist.
+
+    ``release`` is true for a listed card if every unpaid window of the card at that tenant is such a
+    window: then the payment system, not the card holder, caused all its debt.
+    """
+    charges = (
+        auth_tx.filter((F.col("timestmp") <= to_ts(as_of)) & F.upper("operation").isin("AUTH", "DEBT_RECOVERY"))
+        .groupBy(F.col("pay_window_id").alias("pwid"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("timestmp").alias("first_attempt"), F.max("timestmp").alias("last_attempt"),
+            F.max(F.struct("timestmp", "uuid", "resp_code")).alias("latest"),
+            (F.count_if(F.upper("resp_type") == "TEMP_FAIL") == F.count("*")).alias("failed"),
+        )
+    )
+    card = Window.partitionBy("oper_id", "token")
+    failed = F.coalesce("failed", F.lit(False))
+    windows = (
+        unpaid_windows(pay_window, as_of)
+        .select("pwid", "oper_id", norm_token("token").alias("token"), "currency", "amount_to_settle")
+        .join(charges, "pwid", "left")
+        .withColumn("all_failed", F.bool_and(failed).over(card))
+        .filter(failed)
+    )
+    listed = denylist_current(stoplist_inc, as_of).select("oper_id", "token", F.lit(True).alias("on_list"))
+    on_list = F.coalesce("on_list", F.lit(False))
+    return windows.join(listed, ["oper_id", "token"], "left").select(
+        "pwid", "oper_id", "token", "currency", "amount_to_settle", "attempts", "first_attempt", "last_attempt",
+        F.col("latest.resp_code").alias("last_code"), on_list.alias("listed"), (on_list & F.col("all_failed")).alias("release"),
+    )
+
+
+def debt_cards_not_denylisted(pay_window: DataFrame, stoplist_inc: DataFrame, as_of) -> DataFrame:
+    """Cards owing money on unpaid windows that are not on their tenant's denylist."""
+    per_card = unpaid_windows(pay_window, as_of).groupBy("oper_id", norm_token("token").alias("token")).agg(
         F.count("*").alias("debt_windows"),
         F.sum("amount_to_settle").alias("debt_amount"),
         F.min("open_dttm").alias("first_debt"),

@@ -90,3 +90,9 @@ def card_tap_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 def terminal_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per terminal and day: taps, active hours and the longest gap between taps."""
     return ops.terminal_uptime(Tables(spark, tables_dir).tap)
+
+
+def tap_outages(spark: SparkSession, tables_dir: str, start=dt.datetime(2024, 4, 1), end=dt.datetime(2024, 5, 1),
+                share: float = 0.5, min_lost: float = 5) -> DataFrame:
+    """Hours in which a tenant had far fewer taps than usual, and the taps lost."""
+    return ops.tap_outages(Tables(spark, tables_dir).tap, start, end, share, min_lost)

@@ -13,17 +13,22 @@ returned but current nowhere.
 from __future__ import annotations
 
 import logging
+import secrets
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapflow.functions.columns import ci_equals, norm_token
 from tapflow.operators import corrections as ops
+from tapflow.operators import erasure
 from tapflow.operators.denylist import denylist_current
 from tapflow.plans import defaults as d
 from tapflow.plans.versions import Change
+from tapflow.schemas import PART_COLUMNS
 from tapflow.session import stored_df
-from tapflow.sources import Tables
+from tapflow.sinks import all_versions
+from tapflow.sources import Tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -113,6 +118,44 @@ def check_backfill(before: DataFrame, after: DataFrame) -> None:
         raise RuntimeError("generated payment references collide")
 
 
+def card_erasure(spark: SparkSession, tables_dir: str, tokens, secret: str | None = None,
+                 root: str | None = None, on_current: bool = True) -> DataFrame:
+    """Take listed cards' identity out of all tables, in one commit; returns ``(table_name, record_key, pseudonym)``.
+
+    There is a row per changed row.  Pseudonyms depend on ``secret``; by default it is made up for the
+    run and forgotten, so nobody can link them to cards again.  Older versions that still hold the
+    cards are logged, for deletion.
+    """
+    change = Change(spark, tables_dir, root, on_current)
+    t, key = change.tables, (secret or secrets.token_hex(32)).encode()
+    if not isinstance(tokens, DataFrame):
+        tokens = spark.createDataFrame([(token,) for token in ops.clean_tokens(tokens)], "token string")
+    found, tables, parts = [], {}, {}
+    for name, record_key in erasure.CARD_TABLES.items():
+        table = t.read(name)
+        rows = erasure.rows_of_cards(table, tokens)
+        found.append(rows.select(
+            F.lit(name).alias("table_name"), (F.col(record_key) if record_key else F.lit(None)).cast("string").alias("record_key"),
+            erasure.pseudonym(norm_token("token"), key).alias("pseudonym"),
+        ))
+        if name in PART_COLUMNS:
+            column = PART_COLUMNS[name]
+            touched = [r[0] for r in rows.select(column).distinct().collect()]
+            if touched:
+                parts[name] = erasure.without_identity(table.filter(F.col(column).isin(touched)), tokens, key)
+        elif not rows.isEmpty():
+            tables[name] = erasure.without_identity(table, tokens, key)
+    erased = stored_df(reduce(DataFrame.unionByName, found), "erased_rows")
+    for row in erased.groupBy("table_name").count().collect():
+        log.info("%s: %d rows changed", row["table_name"], row["count"])
+    older = all_versions(spark, change.root)
+    for name in (*tables, *parts):
+        log.warning("older versions of %s hold erased cards: %s", name, sorted({table_path(tables_dir, name), *older.get(name, ())}))
+    if tables or parts:
+        change.replace_tables(tables, parts)
+    return erased
+
+
 def config_tables(t: Tables) -> dict[str, DataFrame]:
     """The three configuration tables: their newer versions if there are any."""
     if "operator_property" in t.versions:

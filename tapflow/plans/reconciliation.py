@@ -127,6 +127,12 @@ def debt_cards_not_denylisted(spark: SparkSession, tables_dir: str, as_of=d.AS_O
     return dl.debt_cards_not_denylisted(t.pay_window, t.stoplist_inc, as_of)
 
 
+def system_failure_debts(spark: SparkSession, tables_dir: str, as_of=d.AS_OF) -> DataFrame:
+    """Debts caused by temporary failures only, to charge again and to take cards off the denylist."""
+    t = Tables(spark, tables_dir)
+    return dl.system_failure_debts(t.pay_window, t.auth_tx, t.stoplist_inc, as_of)
+
+
 def settlement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from window opening to clearing, per tenant and business date."""
     t = Tables(spark, tables_dir)

@@ -29,16 +29,23 @@ class Change:
         current = commit(self.spark, self.root, versions, based_on=self.tables.versions)
         self.tables = Tables(self.spark, self.tables.location, current)
 
-    def replace_tables(self, tables: dict[str, DataFrame]) -> None:
-        """Store new versions of whole tables and switch to them together."""
-        self._commit({name: write_version(df, self.root, name) for name, df in tables.items()})
+    def replace_tables(self, tables: dict[str, DataFrame], parts: dict[str, DataFrame] | None = None) -> None:
+        """Store new versions of whole ``tables`` and of ``parts`` of others, and switch to all of them together.
+
+        The rows given for a table in ``parts`` are all rows of the parts that they belong to; its other
+        parts stay as they are.
+        """
+        versions = {name: write_version(df, self.root, name) for name, df in tables.items()}
+        for table, rows in (parts or {}).items():
+            part = rows.withColumn("part", F.col(PART_COLUMNS[table]).cast("string")).hint("rebalance", "part")
+            path = write_version(part, self.root, table, partition_by=["part"])
+            found = [name.partition("=")[2] for name in names_in(self.spark, path) if name.startswith("part=")]
+            versions |= {f"{table}@{value}": f"{path}/part={value}" for value in found}
+        self._commit(versions)
 
     def replace_parts(self, table: str, rows: DataFrame) -> None:
-        """Store ``rows`` as all rows of the parts of ``table`` that they belong to; other parts stay as they are."""
-        part = rows.withColumn("part", F.col(PART_COLUMNS[table]).cast("string")).hint("rebalance", "part")
-        path = write_version(part, self.root, table, partition_by=["part"])
-        found = [name.partition("=")[2] for name in names_in(self.spark, path) if name.startswith("part=")]
-        self._commit({f"{table}@{value}": f"{path}/part={value}" for value in found})
+        """Store ``rows`` as all rows of the parts of ``table`` that they belong to."""
+        self.replace_tables({}, {table: rows})
 
     def add_rows(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as additions to ``table``; returns them as written."""

@@ -114,4 +114,6 @@ TABLES: dict[str, StructType] = {
 }
 
 #: Columns whose values divide a table into parts that corrections replace one by one.
-PART_COLUMNS = {"pay_window": "oper_id", "card_token": "oper_id", "clearing_item": "business_date"}
+PART_COLUMNS = {
+    "pay_window": "oper_id", "card_token": "oper_id", "tap": "oper_id", "auth_tx": "oper_id", "clearing_item": "business_date",
+}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tapflow.sinks.csv_report import csv_line, csv_report_sink, csv_report_sink_by, publish_report
-from tapflow.sinks.snapshots import StaleVersionError, commit, current_versions, names_in, read_current, write_for_lookups, write_version
+from tapflow.sinks.snapshots import StaleVersionError, all_versions, commit, current_versions, names_in, read_current, write_for_lookups, write_version
 
 
 def log_archive_sink(lines: DataFrame, path: str, order_by: list[str]) -> str:
@@ -35,6 +35,7 @@ def kafka_sink(messages: DataFrame, bootstrap_servers: str, topic_prefix: str =
 __all__ = [
     "StaleVersionError",
     "kafka_sink",
+    "all_versions",
     "commit",
     "csv_line",
     "csv_report_sink",

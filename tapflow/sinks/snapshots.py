@@ -144,5 +144,15 @@ def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
     return _latest(spark, root)[1]
 
 
+def all_versions(spark: SparkSession, root: str) -> dict[str, set[str]]:
+    """The paths of all versions that were ever committed, by table."""
+    log, found = f"{root.rstrip('/')}/_commits", {}
+    if any(name.isdigit() for name in names_in(spark, log)):
+        for row in spark.read.text(f"{log}/[0-9]*").toLocalIterator():
+            for name, path in json.loads(row["value"])["tables"].items():
+                found.setdefault(re.split("[@+]", name)[0], set()).add(path)
+    return found
+
+
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(current_versions(spark, root)[table])

@@ -220,3 +220,35 @@ def test_onboarding_rejects_bad_pairs_and_lists_all_settings(spark, tables_dir,
     assert one[11] == one[46] and len(one[397]) == 1
     again = corrections.onboard_tenants(spark, tables_dir, [(46, 397)], root=scratch, on_current=True)
     assert again.filter("operator_id = 397").count() == len(one[11])
+
+
+def test_erased_cards_leave_no_trace_and_stay_linked(spark, tables_dir, scratch):
+    from tapflow.operators.erasure import CARD_TABLES
+    from tapflow.plans.corrections import card_erasure
+    from tapflow.plans.versions import Change
+    from tapflow.sources import Tables
+
+    before = Tables(spark, tables_dir)
+    listed = {r["token"].lower() for r in before.tap.filter("oper_id in (11, 13)").orderBy("tapid").limit(3).collect()}
+    erased = card_erasure(spark, tables_dir, [f" {t.upper()}\n" for t in listed] + ["unknown"], root=scratch).collect()
+    after = Change(spark, tables_dir, scratch).tables
+    names = {}
+    for table, key in CARD_TABLES.items():
+        old = before.read(table).collect()
+        new = after.read(table)
+        hit = [r for r in old if r["token"].lower() in listed]
+        found = [r for r in erased if r["table_name"] == table]
+        assert sorted(str(r["record_key"]) for r in found) == sorted(str(r[key]) if key else "None" for r in hit)
+        assert new.count() == len(old) and new.filter(F.lower("token").isin(list(listed))).count() == 0
+        own = new.filter(F.col("token").isin([r["pseudonym"] for r in found])).collect()
+        assert len(own) == len(hit)
+        assert all(r[c] is None for r in own for c in ("masked_pan", "par", "par_reader") if c in new.columns)
+        if key:
+            cards = {r[key]: r["token"].lower() for r in hit}
+            for r in own:
+                names.setdefault(cards[r[key]], set()).add(r["token"])
+        untouched = [c for c in new.columns if c not in ("token", "masked_pan", "par", "par_reader")]
+        assert rows(new.select(untouched)) == rows(before.read(table).select(untouched))
+    assert set(names) == listed and len(set().union(*names.values())) == len(listed)
+    assert all(len(n) == 66 for own in names.values() for n in own)
+    assert card_erasure(spark, tables_dir, ["unknown"], root=scratch).count() == 0
