@@ -3,13 +3,16 @@
 A rule names a host and the beginning of a path; it holds for that host, all its
 subdomains and every path that begins so.  The longest rule wins.
 
-A canonical key is the host with its labels reversed, ``#`` and the path, so everything a
-rule covers under one host is one range of keys, and the ranges of two rules are nested or
-apart.  Addresses take part once, whatever the number of rows that share them.  Each has one key
-for every domain above it that has rules.  Rules and addresses are sorted together within
-a domain.  The sweep carries the last rule opened with the stack of the rules around it;
-the innermost one on the stack that still covers the key decides.  A domain with very many
-addresses is dealt over several sweeps that all see its rules.
+A host's canonical key is its labels in reverse, each followed by a dot, so that all its
+subdomains are one range of keys; all paths with one beginning are a range as well.  Two such
+ranges are nested or apart.  A sweep goes through range starts, range ends and asked
+keys in order and keeps the stack of open ranges: a start adds one, an end takes one away, and
+what lies at a given height of the stack is the last range that was opened there.
+
+Addresses are swept twice, each once whatever the number of rows that share it: by host, which
+finds the hosts with rules that it belongs to, then by path among the rules of each of these.
+(One sweep would not do: below a host, the addresses with one beginning of the path are no range.)
+Many addresses are dealt over several sweeps that all see the rules.
 """
 
 from __future__ import annotations
@@ -20,10 +23,10 @@ from pyspark.sql import functions as F
 from tapflow.llm.words import named, unused_name
 from tapflow.session import stored_df
 
-#: Addresses of one domain in one sweep, about.
-SWEEP_ROWS = 10_000
-#: Parts in which a domain's addresses learn how many sweeps it has.
-PARTS = 64
+#: Addresses in one sweep, about; as many as there are rules, if these are more.
+SWEEP_ROWS = 1_000
+
+_START, _ASKED, _END = 0, 1, 2
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -39,42 +42,62 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _reversed(host: Column) -> Column:
-    return F.array_join(F.reverse(F.split(host, r"\.")), ".")
+def host_key(host: Column) -> Column:
+    """``a.example.net`` as ``net.example.a.``, which begins with the key of every domain above it."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _rule_stacks(rules: DataFrame) -> DataFrame:
-    """Per rule its domain, key and the stack of all rules whose ranges hold that key, itself last."""
-    known = (
-        rules.select(
-            F.translate(F.coalesce("host", F.lit("")), _UPPER, _LOWER).alias("host"),
-            F.coalesce("path", F.lit("")).alias("path"),
-            "verdict",
-        )
-        .filter(F.col("verdict").isNotNull())
-        .groupBy("host", "path")
+def _known_rules(rules: DataFrame) -> DataFrame:
+    """Each different rule once, with its host's key."""
+    host = F.translate(F.coalesce("host", F.lit("")), _UPPER, _LOWER)
+    return (
+        rules.filter(F.col("verdict").isNotNull())
+        .groupBy(host.alias("host"), F.coalesce("path", F.lit("")).alias("path"))
         .agg(F.min("verdict").alias("verdict"))
         .select(
-            _reversed(F.col("host")).alias("domain"),
+            host_key(F.col("host")).alias("host_key"),
             "path",
-            F.struct(
-                F.length("path").alias("depth"),
-                F.length(F.concat("host", "path")).alias("length"),
-                "path",
-                F.concat("host", "path").alias("rule"),
-                "verdict",
-            ).alias("entry"),
+            F.struct(F.length(F.concat("host", "path")).alias("length"), F.concat("host", "path").alias("rule"), "verdict").alias("entry"),
         )
     )
-    beginnings = known.select(
-        "domain",
-        F.col("path").alias("opened"),
-        F.explode(F.transform(F.sequence(F.lit(0), F.length("path")), lambda n: F.col("path").substr(F.lit(1), n))).alias("path"),
+
+
+def _sweep(ranges: DataFrame, asked: DataFrame, sweeps: int, innermost: bool) -> DataFrame:
+    """``host``, ``path`` and ``entry`` for the ranges that hold an asked key: all of them, or the innermost.
+
+    ``ranges`` has ``area``, ``prefix`` and ``entry``, ``asked`` has ``area``, ``prefix``,
+    ``host`` and ``path``.  Keys meet ranges of their own area only.
+    """
+    key = F.col("prefix").cast("binary")
+    both_ends = F.array(
+        F.struct(F.lit(_START).alias("kind"), key.alias("key")),
+        F.struct(F.lit(_END).alias("kind"), F.concat(key, F.unhex(F.lit("FF"))).alias("key")),  # no text holds this byte
+    )
+    edges = (
+        ranges.select("area", "entry", F.explode(both_ends).alias("edge"))
+        .select("area", "edge.*", "entry")
+        .withColumn("sweep", F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))))
     )
+    keys = asked.select(
+        "area",
+        F.lit(_ASKED).alias("kind"),
+        key.alias("key"),
+        F.pmod(F.xxhash64("host", "path"), F.lit(sweeps)).cast("int").alias("sweep"),
+        "host",
+        "path",
+    )
+    in_order = Window.partitionBy("area", "sweep").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.when(F.col("kind") == _START, 1).when(F.col("kind") == _END, -1).otherwise(0)
+    every_level = (F.col("kind") == _ASKED) & F.lit(not innermost)
+    at_level = Window.partitionBy("area", "sweep", "level").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        beginnings.join(known, ["domain", "path"])
-        .groupBy("domain", "opened")
-        .agg(F.array_sort(F.collect_list("entry")).alias("stack"))
+        edges.unionByName(keys, allowMissingColumns=True)
+        .withColumn("height", F.sum(change).over(in_order))
+        .filter((F.col("kind") != _END) & (F.col("height") > 0))
+        .withColumn("level", F.explode(F.sequence(F.when(every_level, F.lit(1).cast("long")).otherwise(F.col("height")), "height")))
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(at_level))
+        .filter(F.col("kind") == _ASKED)
+        .select("host", "path", "entry")
     )
 
 
@@ -93,48 +116,24 @@ def judge_urls(
         unused_name([*pages.columns, into], f"url_{n}") for n in ("host", "path", "of_host", "of_path", "won")
     )
     rows = pages.withColumns({host: url_host(F.col(url)), path: url_path(F.col(url))})
-    addresses = rows.select(F.col(host).alias("host"), F.col(path).alias("path")).distinct()
-    labels = F.split("host", r"\.")
-    keys = addresses.select(
-        "host",
-        "path",
-        F.explode(
-            F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(F.reverse(labels), 1, n), "."))
-        ).alias("domain"),
-    )
-    stacks = _rule_stacks(rules)
-    sweeps = (
-        keys.groupBy("domain")
-        .agg(F.ceil(F.count("*") / SWEEP_ROWS).cast("int").alias("sweeps"))
-        .join(stacks.select("domain").distinct(), "domain", "left_semi")
-    )
-    opened = stacks.join(sweeps, "domain").select(
-        "domain",
-        F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"),
-        F.col("opened").alias("key"),
-        "stack",
-        F.lit(None).cast("string").alias("host"),
-    )
-    place = F.xxhash64("host", "path")
-    spread = sweeps.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
-    asked = keys.withColumn("part", F.pmod(F.shiftright(place, 32), F.lit(PARTS)).cast("int")).join(spread, ["domain", "part"]).select(
-        "domain",
-        F.pmod(place, F.col("sweeps")).cast("int").alias("sweep"),
-        F.col("path").alias("key"),
-        F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"),
-        "host",
+    # Stored, as they are counted and then swept.
+    addresses = stored_df(rows.select(F.col(host).alias("host"), F.col(path).alias("path")).distinct(), "addresses")
+    known = _known_rules(rules)
+    sweeps = -(-addresses.count() // max(SWEEP_ROWS, known.count())) or 1
+    first_label = F.substring_index("prefix", ".", 1)
+    by_host = _sweep(
+        known.select(F.col("host_key").alias("prefix"), F.col("host_key").alias("entry")).distinct().withColumn("area", first_label),
+        addresses.withColumn("prefix", host_key(F.col("host"))).withColumn("area", first_label),
+        sweeps,
+        innermost=False,
     )
-    in_order = Window.partitionBy("domain", "sweep").orderBy("key", F.col("host").isNotNull())
-    covering = F.filter("open", lambda r: F.col("key").startswith(r["path"]))
-    decided = (
-        opened.unionByName(asked)
-        .withColumn("open", F.last("stack", ignorenulls=True).over(in_order))
-        .filter(F.col("host").isNotNull())
-        .select("host", F.col("key").alias("path"), F.try_element_at(covering, F.lit(-1)).alias("entry"))
-        .filter(F.col("entry").isNotNull())
-        .groupBy("host", "path")
-        .agg(F.max(F.struct("entry.length", "entry.rule", "entry.verdict")).alias("won"))
+    by_path = _sweep(
+        known.select(F.col("host_key").alias("area"), F.col("path").alias("prefix"), "entry"),
+        by_host.select(F.col("entry").alias("area"), F.col("path").alias("prefix"), "host", "path"),
+        sweeps,
+        innermost=True,
     )
+    decided = by_path.groupBy("host", "path").agg(F.max("entry").alias("won"))
     # Stored, so that Spark can split the join for an address that very many rows share.
     ruled = stored_df(decided.toDF(of_host, of_path, won), "ruled_addresses")
     return (
