@@ -11,20 +11,23 @@ Patterns of one length are searched together:
 * each of them is compared with the text word by word.
 
 The search walks many stretches of a batch of texts at the same time with numpy.
-Documents are neither shuffled nor cut.  Patterns are broadcast in blocks whose
-text is at most ``block_bytes``; a larger benchmark is searched block by block.
+Patterns are broadcast in blocks whose text is at most ``block_bytes``.  Where one block
+holds the benchmark, documents are neither stored nor shuffled.  For a larger one they are
+numbered and stored once; each block then stores only the hits of its own patterns, by row
+number, and the hits of all blocks are joined back in one go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapflow.llm.words import LOWER_WORDS, unused_name, utf8
+from tapflow.llm.words import LOWER_WORDS, named, unused_name, utf8
 from tapflow.session import stored_df
 
 WINDOW = 13
@@ -186,11 +189,8 @@ def _arrow_type() -> pa.DataType:
     return pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))])
 
 
-def _merged(blocks: list[Column]) -> Column:
-    """One result from those of several blocks of patterns."""
-    if len(blocks) == 1:
-        return blocks[0]
-    spans = F.array_sort(F.flatten(F.array(*[b["spans"] for b in blocks])))
+def _merged(n_words: Column, spans: Column, items: Column) -> Column:
+    """One result from the sorted hits of several blocks of patterns."""
     joined = F.aggregate(
         spans,
         F.expr("cast(array() as array<struct<start:int,end:int>>)"),
@@ -208,10 +208,10 @@ def _merged(blocks: list[Column]) -> Column:
         ).otherwise(F.concat(done, F.array(s))),
     )
     return F.struct(
-        blocks[0]["n_words"].alias("n_words"),
+        n_words.alias("n_words"),
         F.aggregate(joined, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
         joined.alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[b["items"] for b in blocks])))).alias("items"),
+        items.alias("items"),
     )
 
 
@@ -238,15 +238,30 @@ def benchmark_matches(
     items = benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(item_text).cast("binary").alias("t"))
     size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    names = [unused_name(documents.columns + [into], f"{into}_{b}") for b in range(blocks)]
-    found = documents
-    for b, name in enumerate(names):
-        block = items.filter(F.pmod(F.xxhash64("t"), F.lit(blocks)) == b) if blocks > 1 else items
-        search = spark.sparkContext.broadcast(BenchmarkSearch([(r.i, r.t) for r in block.collect()], window))
-        found = found.withColumn(name, _search_udf(search)(F.col(text)))
-        if blocks > 1:  # one block's tables at a time in a worker's memory
-            found = stored_df(found, "benchmark_matches")
-    return found.withColumn(into, _merged([F.col(n) for n in names])).drop(*names)
+
+    def search(block: DataFrame) -> Callable[[Column], Column]:
+        return _search_udf(spark.sparkContext.broadcast(BenchmarkSearch([(r.i, r.t) for r in block.collect()], window)))
+
+    if blocks == 1:
+        return documents.withColumn(into, search(items)(F.col(text)))
+    row, of_row, found = (unused_name([*documents.columns, into], f"{into}_{n}") for n in ("row", "of_row", "found"))
+    numbered = stored_df(documents.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    hits = []
+    for b in range(blocks):  # one block's tables at a time in a worker's memory
+        block = search(items.filter(F.pmod(F.xxhash64("t"), F.lit(blocks)) == b))
+        matched = numbered.select(F.col(row).alias(of_row), block(F.col(text)).alias(found)).select(of_row, f"{found}.*")
+        hits.append(stored_df(matched if b == 0 else matched.filter("n_hit > 0"), "benchmark_hits"))  # the first counts all words
+    by_row = (
+        reduce(DataFrame.unionByName, hits)
+        .groupBy(of_row)
+        .agg(
+            F.max("n_words").alias("n_words"),
+            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        )
+        .select(of_row, _merged(F.col("n_words"), F.col("spans"), F.col("items")).alias(into))
+    )
+    return numbered.join(by_row, F.col(row) == F.col(of_row)).select(*named(documents.columns), into)
 
 
 def is_contaminated(matches: Column, least_percent: int = 5) -> Column:

@@ -6,7 +6,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from tapflow.llm import decontamination
 from tapflow.llm.decontamination import benchmark_matches, is_contaminated
+from tapflow.session import stored_df
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -48,7 +50,7 @@ def test_stored_documents(spark, documents, tables_dir):
     assert any(r.benchmark_found.n_hit for r in rows)
 
 
-def test_short_items_odd_rows_and_blocks(spark, odd_documents):
+def test_short_items_odd_rows_and_blocks(spark, odd_documents, monkeypatch):
     texts = [r.text for r in odd_documents.collect()]
     items = [
         (1, "River STONE"), (2, "42"), (3, None), (4, ""), (None, "über 42"), (5, " ".join(texts[0].split()[5:30])),
@@ -57,8 +59,11 @@ def test_short_items_odd_rows_and_blocks(spark, odd_documents):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     whole = check(odd_documents, benchmark)
     assert odd_documents.columns + ["benchmark_found"] == whole[0].__fields__
+    stored = []
+    monkeypatch.setattr(decontamination, "stored_df", lambda df, job: stored.append(df.columns) or stored_df(df, job))
     by_block = check(odd_documents, benchmark, block_bytes=5_000)
     assert sorted(map(str, whole)) == sorted(map(str, by_block))
+    assert len(stored) > 10 and sum("text" in columns for columns in stored) == 1
 
 
 def test_no_items_and_no_documents(spark, odd_documents, no_documents):
