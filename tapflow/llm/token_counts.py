@@ -1,8 +1,9 @@
-"""Exact token counts at every prefix of a text that ends with a word.
+"""Exact token counts at every prefix of a text.
 
 The count after a piece of text is the count before it plus the piece's own tokens.
 Filling that table once per text answers how long a text is, where a budget ends and
-what a truncated text costs, all without encoding again.
+what a truncated text costs, all without encoding it again.  Inside the one piece where a budget
+ends, counts at each character come from the same kind of table over its tokens.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tapflow.llm.pieces import PIECE, Pieces
+from tapflow.llm.prefix_tokens import PrefixTokens
 
 COUNTS = "n_tokens long, tokens_after array<int>"
 
@@ -66,10 +68,35 @@ def pieces_within(tokens_after: Column, budget: int) -> Column:
     return F.size(F.filter(tokens_after, lambda n: n <= budget))
 
 
-@F.arrow_udf(StringType())
-def first_pieces(text: pa.Array, pieces: pa.Array) -> pa.Array:
-    """The text up to the end of its given number of leading pieces."""
-    cut = []
-    for t, n in zip(text.to_pylist(), pieces.to_pylist(), strict=True):
-        cut.append(None if t is None else "".join(m.group() for m in islice(PIECE.finditer(t), n)))
-    return pa.array(cut, pa.string())
+@cache
+def _prefixes(path: str) -> PrefixTokens:
+    return PrefixTokens(path)
+
+
+def text_within(text: Column, tokens_after: Column, budget: int, tokenizer: str) -> Column:
+    """The longest beginning of each text that has at most ``budget`` tokens, exact to the character.
+
+    ``tokens_after`` is the text's table from ``token_counts`` with the same ``tokenizer``.  It
+    names the piece in which the budget ends; only that piece is looked into, by the counts at
+    each of its characters (see ``PrefixTokens`` for what is never cut).  A null text gives null.
+    """
+
+    @F.arrow_udf(StringType())
+    def start(text: pa.Array, tokens_after: pa.Array) -> pa.Array:
+        cut = []
+        for t, after in zip(text.to_pylist(), tokens_after, strict=True):
+            if t is None:
+                cut.append(None)
+                continue
+            counts = after.values.to_numpy(zero_copy_only=False)
+            whole = int(np.searchsorted(counts, budget, "right"))
+            pieces, end = PIECE.finditer(t), 0
+            for piece in islice(pieces, whole):
+                end = piece.end()
+            if whole < len(counts):
+                used = int(counts[whole - 1]) if whole else 0
+                end += _prefixes(tokenizer).characters_within(next(pieces).group(), budget - used)
+            cut.append(t[:end])
+        return pa.array(cut, pa.string())
+
+    return start(text, tokens_after)

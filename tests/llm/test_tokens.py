@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from tapflow.llm.packing import assign, byte_level_encoding, pack_documents, token_ids
 from tapflow.llm.pieces import Pieces
-from tapflow.llm.token_counts import first_pieces, pieces_within, prefix_counts, token_counts
+from tapflow.llm.prefix_tokens import PrefixTokens
+from tapflow.llm.token_counts import pieces_within, prefix_counts, text_within, token_counts
 
 SCRAPS = (
     "a b É ß 's 're ' ’ 1 23 ă , . *** <|endoftext|> <|startoftext|> 中 文 İ Σ 🙂 _ - The ing ﬁ ½ ² x".split()
@@ -44,20 +45,40 @@ def test_millions_of_blanks_in_a_row(files):
         assert token_ids(text, files[1]).tolist() == byte.encode(text, add_special_tokens=False).ids
 
 
+def test_every_budget_against_encoding_every_beginning(files):
+    word, prefixes = Tokenizer.from_file(files[0]), PrefixTokens(files[0])
+    r = random.Random(5)
+    scraps = "中 文 字 漢 the ing river Stone É ß 1 23 , . *** 🙂 一 ă ' 's re ll".split() + [" ", "\n"]
+    for _ in range(400):
+        text = "".join(r.choice(scraps) for _ in range(r.randint(0, 12)))
+        counts = [len(word.encode(text[:i], add_special_tokens=False).ids) for i in range(len(text) + 1)]
+        for budget in range(max(counts) + 2):
+            assert prefixes.characters_within(text, budget) == max(i for i, n in enumerate(counts) if n <= budget)
+
+
+def test_special_tokens_are_never_cut(files):
+    prefixes = PrefixTokens(files[0])
+    assert [prefixes.characters_within("中<|endoftext|>a", n) for n in range(5)] == [0, 0, 1, 14, 15]
+
+
 def test_counts_and_budgets(files, odd_documents, no_documents, documents):
     word = Tokenizer.from_file(files[0])
 
     def length(text):
         return len(word.encode(text or "", add_special_tokens=False).ids)
 
-    for table in (odd_documents.filter("doc_id != 7 or doc_id is null"), documents.filter("doc_id < 200")):
+    for table in (odd_documents, documents.filter("doc_id < 200")):
         counted = token_counts(table, files[0], "counted")
-        kept = pieces_within(F.col("counted.tokens_after"), 25)
-        for r in counted.withColumn("start", first_pieces("text", kept)).collect():
+        after = F.col("counted.tokens_after")
+        cut = counted.withColumns({"whole": pieces_within(after, 25), "start": text_within(F.col("text"), after, 25, files[0])})
+        for r in cut.collect():
             assert r.counted.n_tokens == length(r.text)
-            if r.text and r.text.strip():
-                assert length(r.start) <= 25 and r.text.startswith(r.start)
-                assert len(r.start) == len(r.text) or length(r.text[: len(r.start) + 60]) > 25
+            assert r.whole == sum(n <= 25 for n in r.counted.tokens_after)
+            if r.text is None:
+                assert r.start is None
+                continue
+            assert length(r.start) <= 25 and r.text.startswith(r.start)
+            assert len(r.start) == len(r.text) or length(r.text[: len(r.start) + 1]) > 25
     assert token_counts(no_documents, files[0]).count() == 0
 
 
